@@ -68,3 +68,15 @@ def scan_csv_with_header(spark: SparkSession, pattern: str) -> DataFrame:
         spark.read.options(header="true", inferSchema="false", **_CSV_OPTIONS)
         .csv(pattern)
     )
+
+
+def stream_sales_csv(spark: SparkSession, uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Headerless sale CSV files arriving in folder ``uri``, as a stream with the
+    16 declared string columns. Each file is read once."""
+    reader = (
+        spark.readStream.schema(SALES_SCHEMA)
+        .options(header="false", enforceSchema="true", **_CSV_OPTIONS)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(uri)
