@@ -7,15 +7,21 @@ never sits in memory twice. The model is loaded once per task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType, FloatType, IntegerType, LongType, StructField, StructType,
 )
 
+# The functions here run in Python workers. Pickling them by value ships their
+# code with each task, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INPUT_SIZE = (416, 416)
 OUTPUT_ROWS_PER_BATCH = 8
 

@@ -8,16 +8,22 @@ can be quarantined and reported.
 
 from __future__ import annotations
 
+import sys
 import struct
 import zlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType, IntegerType, StringType, StructField, StructType,
 )
 
+# The functions here run in Python workers. Pickling them by value ships their
+# code with each task, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Spark's image struct: origin, height, width, nChannels, mode (OpenCV type
 # code) and data (pixels row by row, channels in BGR order).
 IMAGE_STRUCT = StructType([
