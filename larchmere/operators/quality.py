@@ -133,7 +133,8 @@ FROM s WHERE county <> upper(trim(county, ' '))
 DUPLICATE_TRANSACTION_REPORT_SQL = """
 SELECT transaction_id, count(*) AS rows,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM price_paid q WHERE q.transaction_id = p.transaction_id)) AS distinct_rows,
-       list_sort(list_distinct(list(record_status) FILTER (WHERE record_status IS NOT NULL))) AS statuses
+       coalesce(list_sort(list_distinct(list(record_status) FILTER (WHERE record_status IS NOT NULL))),
+                CAST([] AS VARCHAR[])) AS statuses
 FROM price_paid p GROUP BY transaction_id HAVING count(*) > 1
 """
 
