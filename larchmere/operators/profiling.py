@@ -153,6 +153,9 @@ def _exact_quartiles(wide: DataFrame, names: Sequence[str], summary) -> DataFram
             *[F.sum(F.when(v < _pick(lo[i], j), 1).otherwise(0)).alias(f"below{i}") for i in range(k)],
         )
         .withColumnRenamed("bv", "v")
+        # Small (a bracket's distinct values plus one row per column) and read
+        # twice below; written once to the shared folder instead of rescanning.
+        .checkpoint(eager=True)
     )
     below = counted.groupBy("j").agg(*[F.sum(f"below{i}").alias(f"below{i}") for i in range(k)])
     below = below.select("j", F.inline(F.array(*[
@@ -250,12 +253,18 @@ def describe(
             F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
         )
 
-    # The first pass yields one row of a few numbers per column; the second
-    # pass needs its brackets as constants.
+    # The first pass yields one row of a few numbers per column. The second
+    # pass needs its brackets as constants, and the per-column statistics are
+    # returned from these numbers rather than by running the pass again.
     summary = first.first()
-    base = first.select(F.inline(F.array(*[
-        struct_for(j, c, lambda c, x: F.lit(None).cast("double")) for j, c in enumerate(names)
-    ]))).drop("q0", "q1", "q2")
+    base = df.sparkSession.createDataFrame(
+        [
+            (j, labels[j], summary[f"{c}_n"], summary[f"{c}_mean"], summary[f"{c}_std"],
+             summary[f"{c}_min"], summary[f"{c}_max"])
+            for j, c in enumerate(names)
+        ],
+        "j int, column string, count bigint, mean double, std double, min double, max double",
+    )
     quartiles = _exact_quartiles(wide, names, summary)
     return base.join(quartiles, "j", "left").select(
         "column", "count", "mean", "std", "min",

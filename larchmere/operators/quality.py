@@ -47,25 +47,20 @@ def county_variant_audit(df: DataFrame) -> DataFrame:
     blanks removed, upper case), with their row count and whether the canonical
     spelling itself occurs.
 
-    The table is first reduced to one row per distinct county value, so the
-    self-join runs over spellings, not sale records.
+    One scan: the table is reduced to one row per distinct spelling, and the
+    spellings are then grouped by canonical form. A group holds the few
+    spellings of one county, however many rows they stand for.
     """
-    spellings = (
-        df.where(F.col("county").isNotNull())
-        .groupBy("county")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("canonical", F.upper(F.trim(F.col("county"))))
+    spellings = df.where(F.col("county").isNotNull()).groupBy("county").agg(F.count(F.lit(1)).alias("rows"))
+    canonical = F.upper(F.trim(F.col("county")))
+    groups = spellings.groupBy(canonical.alias("canonical")).agg(
+        F.collect_list(F.struct("county", "rows")).alias("spellings"),
+        F.max(F.col("county") == canonical).alias("canonical_exists"),
     )
-    existing = spellings.select(F.col("county").alias("canonical"), F.lit(True).alias("canonical_exists"))
     return (
-        spellings.where(F.col("county") != F.col("canonical"))
-        .join(existing, "canonical", "left")
-        .select(
-            "county",
-            "canonical",
-            "rows",
-            F.coalesce(F.col("canonical_exists"), F.lit(False)).alias("canonical_exists"),
-        )
+        groups.select("canonical", "canonical_exists", F.inline("spellings"))
+        .where(F.col("county") != F.col("canonical"))
+        .select("county", "canonical", "rows", "canonical_exists")
     )
 
 
