@@ -47,9 +47,10 @@ def monthly_chart_data(
 
 
 def yearly_chart_data(store: DataFrame, colors: DataFrame, first: int = 1995, last: int = 2018) -> DataFrame:
-    """Chart rows for the stored years ``first`` to ``last`` of a yearly store."""
+    """Chart rows for the stored years ``first`` to ``last`` of a yearly store;
+    the frame is the year. The year filter prunes store folders."""
     ranked = rerank(store.where(F.col("year").between(first, last)), ["year"])
     series = leaderboard_series(ranked, ["year"])
     return join_district_attributes(series, colors).select(
-        "year", "dot", "district", "count", "position", "offset", "color", "count_label"
+        F.col("year").alias("frame"), "dot", "district", "count", "position", "offset", "color", "count_label"
     )
