@@ -18,13 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larchmere.functions.dates import TRANSFER_DATE_SQL, period_label, period_start
+from larchmere.functions.dates import TRANSFER_DATE_SQL, period_label
 from larchmere.operators.sales import (
     DEFAULT_COUNTY,
     FIRST_YEAR,
     LAST_YEAR,
-    dated_sales,
     filter_period,
+    period_counts,
 )
 
 
@@ -50,16 +50,9 @@ def count_periods(
     last: int | None = LAST_YEAR,
     by_county: bool = False,
 ) -> DataFrame:
-    """Sale records per (period, district) of dated sales, ``period`` being the
-    first day of the year or month. With ``by_county`` the county is a key too."""
-    keys = [period_start("transfer_date", grain).alias("period")]
-    if by_county:
-        keys.insert(0, F.col("county"))
-    return (
-        dated_sales(sales, county, first, last)
-        .groupBy(*keys, "district")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    """Sale records per (period, district), ``period`` being the first day of the
+    year or month. With ``by_county`` the county is a key too."""
+    return period_counts(sales, grain, county, first, last, by_county)
 
 
 def top_districts_per_year(

@@ -123,6 +123,48 @@ def dated_sales(
     return out
 
 
+def period_counts(
+    df: DataFrame,
+    grain: str,
+    county: str | None = DEFAULT_COUNTY,
+    first: int | None = FIRST_YEAR,
+    last: int | None = LAST_YEAR,
+    by_county: bool = False,
+) -> DataFrame:
+    """Sale records per (period, district): ``period`` is the first day of the
+    transfer year or month, ``count`` the number of rows. One county (all when
+    None); with ``by_county`` the county is a key too. With a year range, null
+    dates and years outside it drop; without one, a null date is a group.
+
+    Each row's date is parsed once, only to validate it: a valid date's year or
+    month is its leading ``yyyy`` or ``yyyy-MM`` text, so rows are grouped by that
+    text and converted to a date after the aggregation, on one row per group.
+    With a range, the text bounds on the raw value decide the year exactly.
+    """
+    if grain not in ("year", "month"):
+        raise ValueError(f"grain must be 'year' or 'month', got {grain!r}")
+    if county is not None:
+        df = filter_county(df, county)
+    valid = parse_transfer_date("date_of_transfer").isNotNull()
+    head = F.substring("date_of_transfer", 1, 4 if grain == "year" else 7)
+    if first is not None and last is not None:
+        df = df.where(_year_text_bounds(first, last)).where(valid)
+        key = head
+    else:
+        key = F.when(valid, head)
+    keys = [key.alias("period_text")]
+    if by_county:
+        keys.insert(0, F.col("county"))
+    suffix = "-01-01" if grain == "year" else "-01"
+    counted = df.groupBy(*keys, "district").agg(F.count(F.lit(1)).alias("count"))
+    return counted.select(
+        *(["county"] if by_county else []),
+        F.to_date(F.concat(F.col("period_text"), F.lit(suffix))).alias("period"),
+        "district",
+        "count",
+    )
+
+
 def count_by_district(df: DataFrame, county: str = DEFAULT_COUNTY) -> DataFrame:
     """Every district of ``county`` with its number of sale records over all dates."""
     return filter_county(df, county).groupBy("district").agg(F.count(F.lit(1)).alias("count"))
@@ -130,21 +172,15 @@ def count_by_district(df: DataFrame, county: str = DEFAULT_COUNTY) -> DataFrame:
 
 def count_by_year_district(df: DataFrame, county: str = DEFAULT_COUNTY) -> DataFrame:
     """Sale records of ``county`` per transfer year and district; a null date is a group."""
-    return (
-        dated_sales(df, county, None, None)
-        .groupBy(F.year("transfer_date").alias("year"), "district")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select("year", F.col("year").cast("string").alias("dot"), "district", "count")
+    return period_counts(df, "year", county, None, None).select(
+        F.year("period").alias("year"), period_label("period", "year").alias("dot"), "district", "count"
     )
 
 
 def count_by_month_district(df: DataFrame, county: str = DEFAULT_COUNTY) -> DataFrame:
     """Sale records of ``county`` per calendar month and district; a null date is a group."""
-    return (
-        dated_sales(df, county, None, None)
-        .groupBy(period_start("transfer_date", "month").alias("period"), "district")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select("period", period_label("period", "month").alias("dot"), "district", "count")
+    return period_counts(df, "month", county, None, None).select(
+        "period", period_label("period", "month").alias("dot"), "district", "count"
     )
 
 
