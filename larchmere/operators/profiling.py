@@ -272,6 +272,15 @@ def describe(
     )
 
 
+def describe_numeric(df: DataFrame, exact: bool = True, exclude: Sequence[str] = ("row_id",)) -> DataFrame:
+    """:func:`describe` of every numeric column except the key columns in ``exclude``."""
+    numeric = [
+        f.name for f in df.schema.fields
+        if f.name not in exclude and f.dataType.typeName() in ("double", "float", "long", "integer", "short", "byte", "decimal")
+    ]
+    return describe(df, numeric, exact)
+
+
 # Reference queries in DuckDB SQL over a ``housing`` view.
 
 HOUSING_COLUMNS = (

@@ -154,13 +154,20 @@ def district_rank_history(
     )
 
 
+def preview_rows(df: DataFrame, order_by: Sequence, n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, numbered from 1 in ``row_num``,
+    values whole. A bounded top-n: Spark plans it as ``TakeOrderedAndProject``,
+    so each task keeps only n rows and only n rows are numbered."""
+    top = df.orderBy(*order_by).limit(n)
+    w = Window.partitionBy(F.lit(0)).orderBy(*order_by)
+    return top.select(F.row_number().over(w).cast("int").alias("row_num"), *df.columns)
+
+
 def preview_district_counts(counts: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of district counts by count descending, then district
-    (nulls last), numbered from 1. A bounded top-n: Spark plans it as
-    ``TakeOrderedAndProject``, so each task keeps only n rows."""
-    top = counts.orderBy(F.col("count").desc(), F.col("district").asc_nulls_last()).limit(n)
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col("count").desc(), F.col("district").asc_nulls_last())
-    return top.select(F.row_number().over(w).cast("int").alias("row_num"), "district", "count")
+    """The first ``n`` district counts by count descending, then district (nulls last)."""
+    return preview_rows(counts, [F.col("count").desc(), F.col("district").asc_nulls_last()], n).select(
+        "row_num", "district", "count"
+    )
 
 
 # Reference queries in DuckDB SQL over a ``price_paid`` view.

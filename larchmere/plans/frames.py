@@ -10,7 +10,7 @@ from larchmere.operators.frames import ModelLoader
 from larchmere.session import scratch_path
 from larchmere.sources import frames as frame_source
 from larchmere.sources.tables import read_table
-from larchmere.streaming.detection import start_detection
+from larchmere.streaming.detection import detect_stream
 
 
 def invalid_frame_files(spark: SparkSession, root: str) -> DataFrame:
@@ -64,5 +64,5 @@ def realtime_frame_detection(
     """Runs the detection stream over the landing files until those present are
     processed, then returns the appended detection table."""
     images = frame_source.read_frames(spark, landing, streaming=True)
-    start_detection(images, load_model, names, target, checkpoint).awaitTermination()
+    detect_stream(images, load_model, names, target, checkpoint).awaitTermination()
     return spark.read.parquet(target)

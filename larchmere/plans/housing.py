@@ -37,13 +37,11 @@ def count_non_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
-    df = _housing(spark, root)
-    return profiling.describe(df, _profiled_columns(df), exact=True)
+    return profiling.describe_numeric(_housing(spark, root), exact=True)
 
 
 def describe_numeric_approx(spark: SparkSession, root: str) -> DataFrame:
-    df = _housing(spark, root)
-    return profiling.describe(df, _profiled_columns(df), exact=False)
+    return profiling.describe_numeric(_housing(spark, root), exact=False)
 
 
 def shuffle_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -46,7 +46,7 @@ def detect(
     return labelled_detections(kept, names)
 
 
-def start_detection(
+def detect_stream(
     images: DataFrame,
     load_model: ModelLoader,
     names: DataFrame | None,

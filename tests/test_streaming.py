@@ -8,7 +8,7 @@ from larchmere.operators import ranking
 from larchmere.plans import detections
 from larchmere.sources.sales import stream_sales_csv
 from larchmere.sources.tables import read_table
-from larchmere.streaming.detection import start_detection
+from larchmere.streaming.detection import detect_stream
 from larchmere.sources.frames import read_frames
 from larchmere.streaming.leaderboard import read_leaderboard, start_monthly_leaderboard
 from tests.conftest import as_rows
@@ -81,10 +81,10 @@ def test_detection_stream_equals_batch_without_repeats(spark, sf, workdir):
     glob = landing + "/landing/frames/*/*/*.png"
     out, ckpt = os.path.join(workdir, "dets"), os.path.join(workdir, "ckpt")
     land(half)
-    start_detection(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
+    detect_stream(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
     land(set(paths) - half)
-    start_detection(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
-    start_detection(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
+    detect_stream(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
+    detect_stream(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
 
     streamed = spark.read.parquet(out)
     batch = detections.batch_detections(spark, sf)
