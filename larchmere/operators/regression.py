@@ -1,18 +1,19 @@
 """Linear regression of a label on numeric features.
 
 The clipped gradient-descent fit needs, at every step, the gradient of the
-summed squared error. For a line ``w x + b`` that gradient is linear in the
-five sums n, sum x, sum y, sum x^2 and sum x y, so one distributed aggregation
-computes them and every step then runs on the driver on five numbers: the
-data is read once, not once per step, and only coefficients reach the driver.
+summed squared error. For a linear model ``theta . z`` with ``z`` the features
+and a constant 1, that gradient is ``2 (Z^T Z theta - Z^T y)``: linear in the
+sums of ``z z^T`` and ``z y``. One distributed aggregation computes those few
+numbers and every step then runs on the driver on them: the data is read once,
+not once per step, and only coefficients and sums reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -62,51 +63,70 @@ def usable_pairs(
     return df.select(x.alias("x"), y.alias("y")).where(_present(F.col("x")) & _present(F.col("y")))
 
 
+def usable_rows(
+    df: DataFrame, features: Sequence[str], label: str, label_divisor: float = 1.0
+) -> DataFrame:
+    """Feature columns ``x0, x1, ...`` and ``y = label / label_divisor`` for rows
+    where every value is present."""
+    xs = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)]
+    y = (F.col(label).cast("double") / F.lit(float(label_divisor))).alias("y")
+    out = df.select(*xs, y)
+    keep = _present(F.col("y"))
+    for i in range(len(features)):
+        keep = keep & _present(F.col(f"x{i}"))
+    return out.where(keep)
+
+
 @dataclass(frozen=True)
 class Moments:
-    """The sufficient statistics of a least-squares line."""
+    """Sufficient statistics of a least-squares fit with an intercept: with
+    ``z = (x0, ..., x_{p-1}, 1)``, ``gram`` is the sum of ``z z^T`` and ``cross``
+    the sum of ``z y`` over the rows; ``n`` is the number of rows."""
 
     n: int
-    sx: float
-    sy: float
-    sxx: float
-    sxy: float
-
-
-def moments(pairs: DataFrame) -> Moments:
-    """One aggregation over ``(x, y)``; returns five numbers."""
-    r = pairs.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    ).first()
-    return Moments(int(r["n"]), r["sx"] or 0.0, r["sy"] or 0.0, r["sxx"] or 0.0, r["sxy"] or 0.0)
-
-
-def gradient(m: Moments, w: float, b: float) -> tuple[float, float]:
-    """Gradient of sum((w x + b - y)^2) with respect to (w, b)."""
-    return (
-        2.0 * (w * m.sxx + b * m.sx - m.sxy),
-        2.0 * (w * m.sx + b * m.n - m.sy),
-    )
+    gram: np.ndarray
+    cross: np.ndarray
+
+
+def moments(rows: DataFrame, features: Sequence[str] | None = None) -> Moments:
+    """One aggregation over ``rows`` (feature columns and ``y``; by default the
+    single feature ``x`` of :func:`usable_pairs`); returns (p + 1)^2 + p + 2
+    numbers, however many rows there are."""
+    names = list(features) if features is not None else ["x"]
+    z = [F.col(c) for c in names] + [F.lit(1.0)]
+    k = len(z)
+    sums = [F.count(F.lit(1)).alias("n")]
+    for i in range(k):
+        for j in range(i, k):
+            sums.append(F.sum(z[i] * z[j]).alias(f"g{i}_{j}"))
+        sums.append(F.sum(z[i] * F.col("y")).alias(f"c{i}"))
+    r = rows.agg(*sums).first()
+    gram = np.zeros((k, k))
+    cross = np.zeros(k)
+    for i in range(k):
+        for j in range(i, k):
+            gram[i, j] = gram[j, i] = r[f"g{i}_{j}"] or 0.0
+        cross[i] = r[f"c{i}"] or 0.0
+    return Moments(int(r["n"]), gram, cross)
+
+
+def gradient(m: Moments, theta: np.ndarray) -> np.ndarray:
+    """Gradient of sum((theta . z - y)^2) with respect to theta (weights, then intercept)."""
+    return 2.0 * (m.gram @ theta - m.cross)
 
 
 def clipped_steps(
     m: Moments, steps: int, learning_rate: float = LEARNING_RATE, clip_norm: float = CLIP_NORM
-) -> list[tuple[int, float, float, float]]:
-    """``(step, grad_norm, weight, intercept)`` after each step from (0, 0); a step
-    is ``theta -= learning_rate * g * clip_norm / max(|g|, clip_norm)``."""
-    w = b = 0.0
+) -> list[tuple[int, float, np.ndarray]]:
+    """``(step, grad_norm, theta)`` after each step from zero; a step is
+    ``theta -= learning_rate * g * clip_norm / max(|g|, clip_norm)``."""
+    theta = np.zeros(len(m.cross))
     trace = []
     for step in range(1, steps + 1):
-        gw, gb = gradient(m, w, b)
-        norm = math.hypot(gw, gb)
-        scale = learning_rate * clip_norm / max(norm, clip_norm)
-        w -= scale * gw
-        b -= scale * gb
-        trace.append((step, norm, w, b))
+        g = gradient(m, theta)
+        norm = float(np.sqrt(np.sum(g * g)))
+        theta = theta - learning_rate * g * (clip_norm / max(norm, clip_norm))
+        trace.append((step, norm, theta.copy()))
     return trace
 
 
@@ -114,26 +134,54 @@ def step_trace(
     spark: SparkSession, pairs: DataFrame, steps: int = 10,
     learning_rate: float = LEARNING_RATE, clip_norm: float = CLIP_NORM,
 ) -> DataFrame:
-    """One row per step: ``step, grad_norm, weight, intercept``."""
+    """One row per step of a one-feature fit: ``step, grad_norm, weight, intercept``."""
     schema = StructType([
         StructField("step", IntegerType()), StructField("grad_norm", DoubleType()),
         StructField("weight", DoubleType()), StructField("intercept", DoubleType()),
     ])
-    return spark.createDataFrame(clipped_steps(moments(pairs), steps, learning_rate, clip_norm), schema)
+    rows = [
+        (step, norm, float(theta[0]), float(theta[1]))
+        for step, norm, theta in clipped_steps(moments(pairs), steps, learning_rate, clip_norm)
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
+def fit_coefficients(
+    rows: DataFrame, features: Sequence[str] | None = None, steps: int = 100,
+    learning_rate: float = LEARNING_RATE, clip_norm: float = CLIP_NORM,
+) -> tuple[int, np.ndarray]:
+    """Rows used and ``theta`` (one weight per feature, then the intercept) after
+    ``steps`` clipped steps."""
+    m = moments(rows, features)
+    theta = clipped_steps(m, steps, learning_rate, clip_norm)[-1][2] if steps else np.zeros(len(m.cross))
+    return m.n, theta
 
 
 def fit_linear_clipped(
     spark: SparkSession, pairs: DataFrame, steps: int = 100,
     learning_rate: float = LEARNING_RATE, clip_norm: float = CLIP_NORM,
 ) -> DataFrame:
-    """One row: ``steps, rows_used, weight, intercept`` after ``steps`` steps."""
-    m = moments(pairs)
-    _, _, w, b = clipped_steps(m, steps, learning_rate, clip_norm)[-1] if steps else (0, 0.0, 0.0, 0.0)
+    """One row for a one-feature fit: ``steps, rows_used, weight, intercept``."""
+    n, theta = fit_coefficients(pairs, None, steps, learning_rate, clip_norm)
     schema = StructType([
         StructField("steps", IntegerType()), StructField("rows_used", LongType()),
         StructField("weight", DoubleType()), StructField("intercept", DoubleType()),
     ])
-    return spark.createDataFrame([(steps, m.n, w, b)], schema)
+    return spark.createDataFrame([(steps, n, float(theta[0]), float(theta[1]))], schema)
+
+
+def fit_linear_clipped_features(
+    spark: SparkSession, df: DataFrame, features: Sequence[str], label: str, steps: int = 100,
+    learning_rate: float = LEARNING_RATE, clip_norm: float = CLIP_NORM, label_divisor: float = 1.0,
+) -> DataFrame:
+    """A fit on any number of features: one row per coefficient, ``name``
+    (a feature, or ``intercept``) and ``value``, plus ``rows_used``."""
+    rows = usable_rows(df, features, label, label_divisor)
+    n, theta = fit_coefficients(rows, [f"x{i}" for i in range(len(features))], steps, learning_rate, clip_norm)
+    names = list(features) + ["intercept"]
+    return spark.createDataFrame(
+        [(name, float(v), n) for name, v in zip(names, theta)], "name string, value double, rows_used bigint"
+    )
 
 
 def fit_error(
@@ -143,12 +191,12 @@ def fit_error(
     """The fitted line after ``steps`` steps and its root mean squared error over
     the pairs, computed from the residuals in a second pass (not from the
     moments, which would cancel catastrophically for a good fit)."""
-    fit = fit_linear_clipped(spark, pairs, steps, learning_rate, clip_norm).first()
-    w, b = fit["weight"], fit["intercept"]
+    n, theta = fit_coefficients(pairs, None, steps, learning_rate, clip_norm)
+    w, b = float(theta[0]), float(theta[1])
     residual = F.lit(w) * F.col("x") + F.lit(b) - F.col("y")
     return pairs.agg(F.sqrt(F.avg(residual * residual)).alias("rmse")).select(
         F.lit(steps).cast("int").alias("steps"),
-        F.lit(fit["rows_used"]).cast("long").alias("rows_used"),
+        F.lit(n).cast("long").alias("rows_used"),
         F.lit(w).cast("double").alias("weight"),
         F.lit(b).cast("double").alias("intercept"),
         "rmse",

@@ -81,3 +81,23 @@ def test_fit_error_and_regression_agree(spark, sf):
 def test_assemble_and_select(spark, sf, duck):
     assert_same_rows(housing.assemble_features(spark, sf), duck, regression.ASSEMBLE_FEATURES_SQL)
     assert_same_rows(housing.select_features_label(spark, sf), duck, regression.SELECT_FEATURES_LABEL_SQL)
+
+
+def test_two_feature_steps_match_per_row_gradients(spark):
+    rng = np.random.default_rng(11)
+    x = rng.uniform(0, 3, (200, 2))
+    y = 2 * x[:, 0] - x[:, 1] + 0.5 + rng.normal(0, 0.05, 200)
+    rows = [(float(a), float(b), float(t)) for (a, b), t in zip(x, y)] + [(None, 1.0, 1.0), (1.0, float("nan"), 2.0)]
+    df = spark.createDataFrame(rows, "a double, b double, label double")
+    fit = {r.name: r.value for r in regression.fit_linear_clipped_features(
+        spark, df, ["a", "b"], "label", steps=5, learning_rate=1e-3, clip_norm=5.0).collect()}
+    theta = np.zeros(3)
+    z = np.column_stack([x, np.ones(200)])
+    for _ in range(5):
+        g = 2 * z.T @ (z @ theta - y)
+        theta = theta - 1e-3 * g * 5.0 / max(np.linalg.norm(g), 5.0)
+    assert np.allclose([fit["a"], fit["b"], fit["intercept"]], theta, rtol=1e-9)
+    long = {r.name: r.value for r in regression.fit_linear_clipped_features(
+        spark, df, ["a", "b"], "label", steps=20000, learning_rate=5e-4, clip_norm=1e9).collect()}
+    best = np.linalg.lstsq(z, y, rcond=None)[0]
+    assert np.allclose([long["a"], long["b"], long["intercept"]], best, rtol=1e-6)
