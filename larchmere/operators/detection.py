@@ -306,3 +306,60 @@ WITH names AS (
 SELECT p.frame_id, p.cand_idx, p.class_id, n.class_name
 FROM ({FILTER_CONFIDENCE_SQL}) p LEFT JOIN names n USING (class_id)
 """
+
+# Greedy suppression as a recursive walk over each frame's boxes in visiting
+# order, carrying the kept ranks; a box is kept unless an earlier kept box
+# overlaps it by more than 0.4 of the union.
+SUPPRESS_OVERLAPS_SQL = f"""
+WITH RECURSIVE boxes AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY frame_id ORDER BY confidence DESC, cand_idx) AS INTEGER) AS rn
+  FROM (SELECT DISTINCT * FROM ({_DECODED_SQL}))
+),
+earlier AS (
+  SELECT b.frame_id, b.rn,
+         list(a.rn) FILTER (WHERE a.rn IS NOT NULL AND
+           greatest(0, least(a."right", b."right") - greatest(a."left", b."left"))
+           * greatest(0, least(a.bottom, b.bottom) - greatest(a.top, b.top))
+           > 0.4 * (a.width * a.height + b.width * b.height
+                    - greatest(0, least(a."right", b."right") - greatest(a."left", b."left"))
+                    * greatest(0, least(a.bottom, b.bottom) - greatest(a.top, b.top)))) AS overlapping
+  FROM boxes b LEFT JOIN boxes a ON a.frame_id = b.frame_id AND a.rn < b.rn
+  GROUP BY b.frame_id, b.rn
+),
+walk(frame_id, rn, kept) AS (
+  SELECT frame_id, 1, [1] FROM boxes WHERE rn = 1
+  UNION ALL
+  SELECT w.frame_id, w.rn + 1,
+         CASE WHEN list_has_any(w.kept, coalesce(e.overlapping, [])) THEN w.kept ELSE list_append(w.kept, w.rn + 1) END
+  FROM walk w JOIN earlier e ON e.frame_id = w.frame_id AND e.rn = w.rn + 1
+),
+final AS (SELECT frame_id, arg_max(kept, rn) AS kept FROM walk GROUP BY frame_id)
+SELECT b.frame_id, b.cand_idx, b.class_id, b.confidence, b."left", b.top, b.width, b.height, b."right", b.bottom
+FROM boxes b JOIN final f ON f.frame_id = b.frame_id AND list_contains(f.kept, b.rn)
+"""
+
+_NAMES_SQL = """
+SELECT CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS class_id, unnest(parts) AS class_name
+FROM (SELECT string_split(regexp_replace(body, '\\n+$', ''), chr(10)) AS parts
+      FROM label_files WHERE name = 'model/detector.names')
+"""
+
+BATCH_DETECTIONS_SQL = f"""
+SELECT k.frame_id, k.cand_idx, k.class_id, n.class_name, k.confidence, k."left", k.top, k.width, k.height,
+       k."right", k.bottom, n.class_name || ':' || printf('%.2f', k.confidence) AS label
+FROM ({SUPPRESS_OVERLAPS_SQL}) k LEFT JOIN ({_NAMES_SQL}) n USING (class_id)
+"""
+
+DETECTION_LABEL_SQL = f"SELECT frame_id, cand_idx, label FROM ({BATCH_DETECTIONS_SQL})"
+
+DETECTIONS_PER_CLASS_SQL = f"""
+SELECT class_id, class_name, count(*) AS detections, count(DISTINCT frame_id) AS frames
+FROM ({BATCH_DETECTIONS_SQL}) GROUP BY class_id, class_name
+"""
+
+DETECTIONS_PER_CAMERA_CLASS_SQL = f"""
+SELECT f.camera_id, d.class_id, d.class_name, count(*) AS detections, count(DISTINCT d.frame_id) AS frames
+FROM ({BATCH_DETECTIONS_SQL}) d
+LEFT JOIN (SELECT DISTINCT ON (frame_id) frame_id, camera_id FROM frame_files) f USING (frame_id)
+GROUP BY f.camera_id, d.class_id, d.class_name
+"""

@@ -97,6 +97,11 @@ SQL_CASES = [
     ("decode_boxes", detection.DECODE_BOXES_SQL),
     ("join_class_names", detection.JOIN_CLASS_NAMES_SQL),
     ("scan_class_names", SCAN_CLASS_NAMES_SQL),
+    ("suppress_overlaps", detection.SUPPRESS_OVERLAPS_SQL),
+    ("batch_detections", detection.BATCH_DETECTIONS_SQL),
+    ("detection_label", detection.DETECTION_LABEL_SQL),
+    ("detections_per_class", detection.DETECTIONS_PER_CLASS_SQL),
+    ("detections_per_camera_class", detection.DETECTIONS_PER_CAMERA_CLASS_SQL),
 ]
 
 
