@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larchmere.functions.text import format_count
 from larchmere.operators.lookups import join_district_attributes
+from larchmere.operators.ranking import TOP_DISTRICTS_PER_MONTH_SQL, TOP_DISTRICTS_PER_YEAR_SQL
 from larchmere.sources.leaderboard_store import rerank
 
 
@@ -54,3 +55,36 @@ def yearly_chart_data(store: DataFrame, colors: DataFrame, first: int = 1995, la
     return join_district_attributes(series, colors).select(
         F.col("year").alias("frame"), "dot", "district", "count", "position", "offset", "color", "count_label"
     )
+
+
+# Reference queries in DuckDB SQL over ``price_paid`` and ``district_colors`` views.
+
+LEADERBOARD_SERIES_SQL = f"""
+SELECT year, district, count, rank,
+       CAST(count(*) OVER (PARTITION BY year) - rank AS INTEGER) AS position,
+       CAST(floor(max(count) OVER (PARTITION BY year) / 20) AS BIGINT) AS "offset",
+       format('{{:,}}', count) AS count_label
+FROM ({TOP_DISTRICTS_PER_YEAR_SQL})
+"""
+
+MONTHLY_LEADERBOARD_CHART_DATA_SQL = f"""
+SELECT CAST((year - 2008) * 12 + month - 1 AS INTEGER) AS frame, dot, t.district, count,
+       CAST(count(*) OVER (PARTITION BY year, month) - rank AS INTEGER) AS position,
+       CAST(floor(max(count) OVER (PARTITION BY year, month) / 20) AS BIGINT) AS "offset",
+       c.color, format('{{:,}}', count) AS count_label
+FROM ({TOP_DISTRICTS_PER_MONTH_SQL}) t LEFT JOIN district_colors c ON c.district = t.district
+WHERE year BETWEEN 2008 AND 2018
+"""
+
+YEARLY_LEADERBOARD_CHART_DATA_SQL = f"""
+SELECT year AS frame, dot, t.district, count,
+       CAST(count(*) OVER (PARTITION BY year) - rank AS INTEGER) AS position,
+       CAST(floor(max(count) OVER (PARTITION BY year) / 20) AS BIGINT) AS "offset",
+       c.color, format('{{:,}}', count) AS count_label
+FROM ({TOP_DISTRICTS_PER_YEAR_SQL}) t LEFT JOIN district_colors c ON c.district = t.district
+"""
+
+JOIN_DISTRICT_ATTRIBUTES_SQL = f"""
+SELECT year, month, t.district, count, rank, c.color
+FROM ({TOP_DISTRICTS_PER_MONTH_SQL}) t LEFT JOIN district_colors c ON c.district = t.district
+"""

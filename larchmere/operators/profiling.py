@@ -305,7 +305,7 @@ COUNT_NON_NULL_SQL = " UNION ALL ".join(
 )
 
 
-def _describe_sql(expr: str, label: str, source: str = "housing") -> str:
+def describe_sql(expr: str, label: str, source: str = "housing") -> str:
     v = f"(CASE WHEN NOT {nan_sql(expr)} THEN {expr} END)"
     return (
         f"SELECT '{label}' AS column, count({v}) AS count, avg({v}) AS mean, stddev_samp({v}) AS std, "
@@ -314,7 +314,7 @@ def _describe_sql(expr: str, label: str, source: str = "housing") -> str:
     )
 
 
-DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(_describe_sql(c, c) for c in HOUSING_COLUMNS[1:])
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(describe_sql(c, c) for c in HOUSING_COLUMNS[1:])
 
 SCALE_COLUMN_SQL = (
     "SELECT row_id, longitude, latitude, housing_median_age, total_rooms, total_bedrooms, population, "

@@ -233,3 +233,7 @@ SELECT row_num, district, count FROM (
   FROM (SELECT district, count(*) AS count FROM price_paid WHERE county = 'GREATER LONDON' GROUP BY district)
 ) WHERE row_num <= 20
 """
+
+MONTHLY_TOP5_BROWSE_SQL = f"""
+SELECT month, dot, district, count, rank FROM ({TOP_DISTRICTS_PER_MONTH_SQL}) WHERE year = 2018
+"""

@@ -238,8 +238,8 @@ ASSEMBLE_FEATURES_SQL = (
 
 # The clipped steps as a recursive query: each step recomputes the gradient
 # from the residuals of every usable row.
-HOUSING_GRADIENT_STEP_TRACE_SQL = f"""
-WITH RECURSIVE pairs AS ({_PAIRS_SQL}),
+_STEPS_SQL = """
+WITH RECURSIVE pairs AS ({pairs}),
 steps(step, grad_norm, weight, intercept) AS (
   SELECT 0, CAST(NULL AS DOUBLE), 0.0::DOUBLE, 0.0::DOUBLE
   UNION ALL
@@ -250,7 +250,24 @@ steps(step, grad_norm, weight, intercept) AS (
        LATERAL (SELECT gw, gb, sqrt(gw * gw + gb * gb) AS norm FROM (
          SELECT sum(2 * (s.weight * x + s.intercept - y) * x) AS gw,
                 sum(2 * (s.weight * x + s.intercept - y)) AS gb FROM pairs)) g
-  WHERE s.step < 10
+  WHERE s.step < {steps}
 )
-SELECT CAST(step AS INTEGER) AS step, grad_norm, weight, intercept FROM steps WHERE step > 0
 """
+
+HOUSING_GRADIENT_STEP_TRACE_SQL = (
+    _STEPS_SQL.format(pairs=_PAIRS_SQL, steps=10)
+    + "SELECT CAST(step AS INTEGER) AS step, grad_norm, weight, intercept FROM steps WHERE step > 0"
+)
+
+HOUSING_PRICE_REGRESSION_SQL = (
+    _STEPS_SQL.format(pairs=_PAIRS_SQL, steps=100)
+    + "SELECT 100 AS steps, (SELECT count(*) FROM pairs) AS rows_used, weight, intercept "
+    + "FROM steps WHERE step = 100"
+)
+
+HOUSING_FIT_ERROR_SQL = (
+    _STEPS_SQL.format(pairs=_PAIRS_SQL, steps=100)
+    + "SELECT 100 AS steps, count(*) AS rows_used, any_value(s.weight) AS weight, "
+    + "any_value(s.intercept) AS intercept, sqrt(avg(power(s.weight * x + s.intercept - y, 2))) AS rmse "
+    + "FROM pairs, (SELECT * FROM steps WHERE step = 100) s"
+)

@@ -107,3 +107,12 @@ def housing_profile_report(spark: SparkSession, csv_uri: str, seed: int = SEED)
         "stage", F.col("col").alias("column"), F.col("non_null").alias("count"),
         "mean", "std", "min", "q25", "q50", "q75", "max",
     )
+
+
+# Reference query in DuckDB SQL over a ``housing`` view.
+HOUSING_PROFILE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, * FROM ({profiling.describe_sql(expr, column)})"
+    for stage in ("raw", "scaled")
+    for column in profiling.HOUSING_COLUMNS[1:]
+    for expr in [f"{column} / 1000" if stage == "scaled" and column == LABEL else column]
+)

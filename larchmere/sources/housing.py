@@ -24,3 +24,8 @@ def scan_csv_inferred(spark: SparkSession, uri: str, sep: str = ",") -> DataFram
             for f in df.schema.fields
         ]
     )
+
+
+# Reference query in DuckDB SQL over a ``housing`` view: the rows a CSV round
+# trip returns.
+HOUSING_ROWS_SQL = "SELECT * FROM housing"

@@ -80,3 +80,8 @@ def stream_sales_csv(spark: SparkSession, uri: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(uri)
+
+
+# Reference query in DuckDB SQL over a ``price_paid`` view: the records as a
+# CSV round trip returns them, empty strings read as null.
+SALES_ROWS_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in SALES_COLUMNS) + " FROM price_paid"

@@ -82,3 +82,21 @@ def test_batch_labels_brute_force(spark, sf):
         assert r.label == f"{names[r.class_id]}:{r.confidence:.2f}"
         assert r.confidence > 0.5 and not math.isnan(r.confidence)
         assert (r.right, r.bottom) == (r.left + r.width, r.top + r.height)
+
+
+def test_series_and_colours_match_reference_sql(spark, sf, duck):
+    from larchmere.operators import charts as charts_sql
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(leaderboards.leaderboard_series(spark, sf), duck, charts_sql.LEADERBOARD_SERIES_SQL)
+    assert_same_rows(leaderboards.join_district_attributes(spark, sf), duck, charts_sql.JOIN_DISTRICT_ATTRIBUTES_SQL)
+
+
+def test_monthly_chart_matches_reference_sql(spark, sf, duck, workdir):
+    from larchmere.operators import charts as charts_sql
+    from tests.conftest import assert_same_rows
+
+    target = os.path.join(workdir, "monthly")
+    store.write_monthly_csv(ranking.top_districts_per_month(read_table(spark, sf, "price_paid")), target)
+    chart = leaderboards.monthly_leaderboard_chart_data(spark, target, read_table(spark, sf, "district_colors"))
+    assert_same_rows(chart, duck, charts_sql.MONTHLY_LEADERBOARD_CHART_DATA_SQL)

@@ -101,3 +101,8 @@ def test_two_feature_steps_match_per_row_gradients(spark):
         spark, df, ["a", "b"], "label", steps=20000, learning_rate=5e-4, clip_norm=1e9).collect()}
     best = np.linalg.lstsq(z, y, rcond=None)[0]
     assert np.allclose([long["a"], long["b"], long["intercept"]], best, rtol=1e-6)
+
+
+def test_fit_and_error_match_recursive_sql(spark, sf, duck):
+    assert_same_rows(housing.housing_fit_error(spark, sf), duck, regression.HOUSING_FIT_ERROR_SQL)
+    assert_same_rows(housing.housing_price_regression(spark, sf), duck, regression.HOUSING_PRICE_REGRESSION_SQL)
