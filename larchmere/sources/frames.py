@@ -37,12 +37,18 @@ IMAGE_STRUCT = StructType([
 IMAGE_SCHEMA = StructType([StructField("image", IMAGE_STRUCT, True)])
 
 
-def read_frames(spark: SparkSession, uri: str, streaming: bool = True) -> DataFrame:
+def read_frames(
+    spark: SparkSession, uri: str, streaming: bool = True, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Decoded images from the files at ``uri`` (a folder or glob): ``origin,
     height, width, n_channels, data``. As a stream, each new file is read once
-    (the source remembers the paths it has seen); invalid images are dropped."""
+    (the source remembers the paths it has seen) and ``max_files_per_trigger``
+    bounds a micro-batch; invalid images are dropped."""
     reader = spark.readStream if streaming else spark.read
-    images = reader.format("image").schema(IMAGE_SCHEMA).option("dropInvalid", True).load(uri)
+    reader = reader.format("image").schema(IMAGE_SCHEMA).option("dropInvalid", True)
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    images = reader.load(uri)
     return images.select(
         F.col("image.origin").alias("origin"),
         F.col("image.height").alias("height"),
