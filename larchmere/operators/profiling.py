@@ -78,9 +78,14 @@ def shuffle_rows(df: DataFrame, seed: int = 42) -> DataFrame:
     """
     key = "__shuffle_key"
     cols = df.columns
+    # Copies of one row are interchangeable, so a last tie-break by input
+    # position changes no result; it only lets the range sort split a row that
+    # is repeated very many times across partitions.
     ordered = (
         df.withColumn(key, shuffle_key(df, seed))
-        .orderBy(key, *cols)
+        .withColumn("__tie", F.monotonically_increasing_id())
+        .orderBy(key, *cols, "__tie")
+        .drop("__tie")
         .checkpoint(eager=True)
     )
     mid = F.monotonically_increasing_id()

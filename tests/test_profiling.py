@@ -118,3 +118,15 @@ def test_profile_report(spark, sf, workdir):
         factor = 1000.0 if c == "median_house_value" else 1.0
         for name in ("mean", "min", "q25", "q50", "q75", "max"):
             assert math.isclose(scaled[name] * factor, r[name], rel_tol=1e-9), (c, name)
+
+
+def test_shuffle_with_a_heavily_repeated_row(spark):
+    hot = spark.range(6000).select(F.lit(1).alias("k"), F.lit(2.0).alias("v"))
+    rest = spark.range(200).select(F.col("id").alias("k"), (F.col("id") * 0.5).alias("v"))
+    df = hot.unionByName(rest).repartition(5)
+    out = profiling.shuffle_rows(df, 9)
+    rows = out.collect()
+    assert sorted(r.shuffle_pos for r in rows) == list(range(6200))
+    assert as_rows([tuple(r)[:-1] for r in rows]) == as_rows(df.collect())
+    parts = out.select(F.spark_partition_id().alias("p")).where(F.col("p").isNotNull()).distinct().count()
+    assert parts > 1
