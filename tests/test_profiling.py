@@ -124,9 +124,14 @@ def test_shuffle_with_a_heavily_repeated_row(spark):
     hot = spark.range(6000).select(F.lit(1).alias("k"), F.lit(2.0).alias("v"))
     rest = spark.range(200).select(F.col("id").alias("k"), (F.col("id") * 0.5).alias("v"))
     df = hot.unionByName(rest).repartition(5)
-    out = profiling.shuffle_rows(df, 9)
-    rows = out.collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = profiling.shuffle_rows(df, 9)
+        rows = out.collect()
+        hot_parts = out.where("k = 1").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(r.shuffle_pos for r in rows) == list(range(6200))
     assert as_rows([tuple(r)[:-1] for r in rows]) == as_rows(df.collect())
-    parts = out.select(F.spark_partition_id().alias("p")).where(F.col("p").isNotNull()).distinct().count()
-    assert parts > 1
+    # The repeated row is spread over several sorted partitions.
+    assert hot_parts > 1
