@@ -237,26 +237,22 @@ def describe(
         aggs += [F.percentile_approx(c, list(QUARTILES), APPROX_ACCURACY).alias(f"{c}_q") for c in names]
     first = wide.agg(*aggs)
 
-    def struct_for(j: int, c: str, quartile) -> Column:
-        return F.struct(
-            F.lit(j).alias("j"),
-            F.lit(labels[j]).alias("column"),
-            F.col(f"{c}_n").alias("count"),
-            F.col(f"{c}_mean").alias("mean"),
-            F.col(f"{c}_std").alias("std"),
-            F.col(f"{c}_min").alias("min"),
-            *[quartile(c, x).alias(f"q{x}") for x in range(len(QUARTILES))],
-            F.col(f"{c}_max").alias("max"),
-        )
-
     if not exact:
         rows = first.select(F.inline(F.array(*[
-            struct_for(j, c, lambda c, x: F.col(f"{c}_q")[x]) for j, c in enumerate(names)
+            F.struct(
+                F.lit(labels[j]).alias("column"),
+                F.col(f"{c}_n").alias("count"),
+                F.col(f"{c}_mean").alias("mean"),
+                F.col(f"{c}_std").alias("std"),
+                F.col(f"{c}_min").alias("min"),
+                F.col(f"{c}_q")[0].alias("q25"),
+                F.col(f"{c}_q")[1].alias("q50"),
+                F.col(f"{c}_q")[2].alias("q75"),
+                F.col(f"{c}_max").alias("max"),
+            )
+            for j, c in enumerate(names)
         ])))
-        return rows.select(
-            "column", "count", "mean", "std", "min",
-            F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
-        )
+        return rows
 
     # The first pass yields one row of a few numbers per column. The second
     # pass needs its brackets as constants, and the per-column statistics are
