@@ -27,6 +27,8 @@ OUTPUT_ROWS_PER_BATCH = 8
 
 TENSOR_SCHEMA = StructType([
     StructField("frame_id", LongType()),
+    StructField("frame_w", IntegerType()),
+    StructField("frame_h", IntegerType()),
     StructField("tensor", ArrayType(FloatType())),
 ])
 
@@ -73,23 +75,22 @@ def frame_tensor(
     return np.ascontiguousarray(resized.transpose(2, 0, 1), dtype=np.float32)
 
 
-def _chunks(rows: list[dict], size: int) -> Iterator[pd.DataFrame]:
-    for start in range(0, len(rows), size):
-        yield pd.DataFrame(rows[start:start + size])
-
-
 def preprocess_frames(
     images: DataFrame, size: tuple[int, int] = INPUT_SIZE, scale: float = 1 / 255,
     mean: tuple[float, float, float] = (0.0, 0.0, 0.0), swap_rb: bool = True,
 ) -> DataFrame:
-    """``frame_id, tensor`` (3 x H x W floats, channel-first) per decoded frame.
+    """``frame_id, frame_w, frame_h, tensor`` per decoded frame: the original
+    size and the model input (3 x H x W floats, channel-first, flattened).
     ``images`` holds ``frame_id, height, width, n_channels, data``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
                 t = frame_tensor(r.data, r.height, r.width, r.n_channels, size, scale, mean, swap_rb)
-                out.append({"frame_id": int(r.frame_id), "tensor": t.ravel()})
+                out.append({
+                    "frame_id": int(r.frame_id), "frame_w": int(r.width), "frame_h": int(r.height),
+                    "tensor": t.ravel(),
+                })
                 if len(out) == OUTPUT_ROWS_PER_BATCH:
                     yield pd.DataFrame(out)
                     out = []

@@ -44,17 +44,13 @@ def landed_images(spark: SparkSession, landing: str) -> DataFrame:
 
 def preprocess_frames(spark: SparkSession, landing: str) -> DataFrame:
     """``frame_id, tensor`` of every decodable landing image."""
-    return frame_ops.preprocess_frames(landed_images(spark, landing))
+    return frame_ops.preprocess_frames(landed_images(spark, landing)).select("frame_id", "tensor")
 
 
 def score_frames(spark: SparkSession, landing: str, load_model: ModelLoader) -> DataFrame:
-    """Model output layers of every decodable landing image."""
-    images = landed_images(spark, landing)
-    tensors = frame_ops.preprocess_frames(images).join(
-        images.select("frame_id", images["width"].alias("frame_w"), images["height"].alias("frame_h")),
-        "frame_id",
-    )
-    return frame_ops.score_frames(tensors, load_model)
+    """Model output layers of every decodable landing image. Preprocessing and
+    scoring share one Python pass, so the tensors never travel back to the JVM."""
+    return frame_ops.score_images(landed_images(spark, landing), load_model)
 
 
 def realtime_frame_detection(

@@ -99,5 +99,7 @@ def test_channel_order_reaches_the_model(spark, workdir):
     scored = frame_jobs.score_frames(spark, workdir + "/*/*.png", load)
     scores = {r.frame_id: r.layers[0][0][5] for r in scored.collect()}
     assert abs(scores[1] - 200 / 255) < 1e-3 and abs(scores[2]) < 1e-6
-    fused = frame_ops.score_images(frame_jobs.landed_images(spark, workdir + "/*/*.png"), load)
-    assert {r.frame_id: r.layers[0][0][5] for r in fused.collect()} == scores
+    tensors = frame_ops.preprocess_frames(frame_jobs.landed_images(spark, workdir + "/*/*.png"))
+    separate = frame_ops.score_frames(tensors, load)
+    assert {r.frame_id: r.layers[0][0][5] for r in separate.collect()} == scores
+    assert {(r.frame_id, r.frame_w, r.frame_h) for r in separate.collect()} == {(1, 8, 6), (2, 8, 6)}
