@@ -10,6 +10,8 @@ from tests.pngs import png_bytes, solid_png
 
 
 def test_png_completeness():
+    # The broken files below are made up for the test: cut short, a flipped
+    # byte under a checksum, and random bytes.
     good = solid_png(1, 2, 3)
     assert frame_source.png_is_complete(good)
     assert not frame_source.png_is_complete(b"")
