@@ -80,9 +80,25 @@ def _year_text_bounds(first: int, last: int):
 
 
 def filter_year_range(df: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
-    """Rows whose transfer year lies in ``[first, last]``; null dates drop. Columns unchanged."""
-    year = F.year(parse_transfer_date("date_of_transfer"))
-    return df.where(_year_text_bounds(first, last)).where(year.between(first, last))
+    """Rows whose transfer year lies in ``[first, last]``; null dates drop. Columns unchanged.
+
+    A valid date's text starts with its year, so the text bounds decide the
+    year exactly once the date parses."""
+    valid = parse_transfer_date("date_of_transfer").isNotNull()
+    return df.where(_year_text_bounds(first, last)).where(valid)
+
+
+def filter_years(df: DataFrame, years) -> DataFrame:
+    """Rows whose transfer year is one of ``years`` (text prefixes that Parquet
+    and CSV scans can push down, then the strict parse). Columns unchanged."""
+    raw = F.col("date_of_transfer")
+    years = sorted(set(years))
+    if not years:
+        return df.where(F.lit(False))
+    prefix = raw.startswith(f"{years[0]:04d}-")
+    for y in years[1:]:
+        prefix = prefix | raw.startswith(f"{y:04d}-")
+    return df.where(prefix).where(parse_transfer_date("date_of_transfer").isNotNull())
 
 
 def filter_period(

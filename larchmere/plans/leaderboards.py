@@ -236,9 +236,7 @@ def refresh_yearly_leaderboard(
         .collect()
     ]
     if touched:
-        board = ranking.top_districts_per_year(all_sales, county, n, first, last).where(
-            F.col("year").isin(touched)
-        )
+        board = ranking.top_districts_per_year(sales.filter_years(all_sales, touched), county, n, first, last)
         store.write_yearly_csv(board, target, mode="overwrite", replace_partitions_only=True)
     stored = store.read_store(spark, target, monthly=False)
     return store.rerank(stored, ["year"]).select("year", "dot", "district", "count", "rank")
