@@ -36,11 +36,6 @@ def filter_county(df: DataFrame, county: str = DEFAULT_COUNTY) -> DataFrame:
     return df.where(F.col("county") == F.lit(county))
 
 
-def with_transfer_date(df: DataFrame, name: str = "transfer_date") -> DataFrame:
-    """Adds the strictly parsed transfer date (null for junk)."""
-    return df.withColumn(name, parse_transfer_date("date_of_transfer"))
-
-
 def parse_transfer_dates(df: DataFrame) -> DataFrame:
     """``transaction_id``, the raw ``date_of_transfer`` and its parsed ``transfer_date``."""
     return df.select(

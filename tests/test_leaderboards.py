@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from larchmere.operators import quality, ranking, sales
 from larchmere.plans import leaderboards
@@ -39,6 +38,17 @@ def test_quarantine_matches_reference_sql(spark, sf, duck):
     assert_same_rows(quality.quarantine_rows(read_table(spark, sf, "price_paid")), duck, quality.SALES_ROW_QUARANTINE_SQL)
 
 
+def test_quarantine_and_accepted_rows_partition_the_table(spark, sf, workdir):
+    pp = read_table(spark, sf, "price_paid")
+    target = workdir + "/quarantine"
+    quality.write_quarantine(pp, target)
+    side = spark.read.parquet(target)
+    accepted = quality.accepted_rows(pp)
+    assert side.count() + accepted.count() == pp.count()
+    assert as_rows(side.drop("reason").unionByName(accepted).collect()) == as_rows(pp.collect())
+    assert {r.reason for r in side.select("reason").distinct().collect()} == {"bad_date", "out_of_range"}
+
+
 def _sales(spark, rows):
     cols = ["transaction_id", "date_of_transfer", "district", "county"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
