@@ -70,14 +70,16 @@ def best_class_of(values: Column) -> tuple[Column, Column]:
 
 
 def scored_array(layers: Column) -> Column:
-    """Every candidate with ``cand_idx``, ``class_id``, ``confidence`` and ``values``."""
-    def score(c):
-        class_id, confidence = best_class_of(c["values"])
+    """Every candidate with ``cand_idx``, ``class_id``, ``confidence`` and ``values``.
+
+    The flattened position is the candidate number, so the layer and row need
+    not be carried here; one pass over the candidates scores them all."""
+    def score(v, i):
+        class_id, confidence = best_class_of(v)
         return F.struct(
-            c["cand_idx"].alias("cand_idx"), class_id.alias("class_id"),
-            confidence.alias("confidence"), c["values"].alias("values"),
+            i.alias("cand_idx"), class_id.alias("class_id"), confidence.alias("confidence"), v.alias("values")
         )
-    return F.transform(candidate_array(layers), score)
+    return F.transform(F.flatten(layers), score)
 
 
 def passing(c: Column, threshold: float = CONFIDENCE_THRESHOLD) -> Column:
