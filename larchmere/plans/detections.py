@@ -12,8 +12,11 @@ from larchmere.sources.tables import read_table
 NAMES_FILE = "model/detector.names"
 
 
-def _outputs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "model_outputs").select("frame_id", "frame_w", "frame_h", "layers")
+def _outputs(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+    """The detector's output per frame, spread over the cores when the table
+    scans into few tasks; and whether repeated frames are already dropped."""
+    outputs = read_table(spark, root, "model_outputs").select("frame_id", "frame_w", "frame_h", "layers")
+    return detection.spread_frames(outputs, spark.sparkContext.defaultParallelism)
 
 
 def class_names(spark: SparkSession, root: str, names_file: str = NAMES_FILE) -> DataFrame:
@@ -27,27 +30,33 @@ def scan_class_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return detection.flatten_candidates(_outputs(spark, root))
+    outputs, unique = _outputs(spark, root)
+    return detection.flatten_candidates(outputs, unique)
 
 
 def best_class(spark: SparkSession, root: str) -> DataFrame:
-    return detection.best_class(_outputs(spark, root))
+    outputs, unique = _outputs(spark, root)
+    return detection.best_class(outputs, unique)
 
 
 def filter_confidence(spark: SparkSession, root: str) -> DataFrame:
-    return detection.filter_confidence(_outputs(spark, root))
+    outputs, unique = _outputs(spark, root)
+    return detection.filter_confidence(outputs, unique_frames=unique)
 
 
 def decode_boxes(spark: SparkSession, root: str) -> DataFrame:
-    return detection.decode_boxes(_outputs(spark, root))
+    outputs, unique = _outputs(spark, root)
+    return detection.decode_boxes(outputs, unique_frames=unique)
 
 
 def suppress_overlaps(spark: SparkSession, root: str) -> DataFrame:
-    return detection.suppress_overlaps(_outputs(spark, root))
+    outputs, unique = _outputs(spark, root)
+    return detection.suppress_overlaps(outputs, unique_frames=unique)
 
 
 def join_class_names(spark: SparkSession, root: str, names_file: str = NAMES_FILE) -> DataFrame:
-    passing = detection.filter_confidence(_outputs(spark, root))
+    outputs, unique = _outputs(spark, root)
+    passing = detection.filter_confidence(outputs, unique_frames=unique)
     return detection.join_class_names(passing, class_names(spark, root, names_file)).select(
         "frame_id", "cand_idx", "class_id", "class_name"
     )
@@ -56,7 +65,8 @@ def join_class_names(spark: SparkSession, root: str, names_file: str = NAMES_FIL
 def batch_detections(spark: SparkSession, root: str, names_file: str | None = NAMES_FILE) -> DataFrame:
     """Kept, labelled boxes of every frame: best class, threshold, pixel boxes,
     suppression, class names and labels."""
-    kept = detection.suppress_overlaps(_outputs(spark, root))
+    outputs, unique = _outputs(spark, root)
+    kept = detection.suppress_overlaps(outputs, unique_frames=unique)
     names = class_names(spark, root, names_file) if names_file else None
     return detection.labelled_detections(kept, names)
 
