@@ -61,11 +61,12 @@ def scan_csv_with_header(spark: SparkSession, pattern: str) -> DataFrame:
     """Read every CSV file matched by ``pattern`` as one table.
 
     Column names come from the header line and every column is a string
-    (no inference), so files from different years union by name without a
-    type clash.
+    (no inference), so files from different years union without a type clash.
+    Every file's header is checked against the first one, so a file with its
+    columns in another order fails the read instead of shifting values.
     """
     return (
-        spark.read.options(header="true", inferSchema="false", **_CSV_OPTIONS)
+        spark.read.options(header="true", inferSchema="false", enforceSchema="false", **_CSV_OPTIONS)
         .csv(pattern)
     )
 

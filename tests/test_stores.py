@@ -108,3 +108,15 @@ def test_short_and_long_records(spark, workdir):
     assert rows[0][:3] == ("a", "b", "c") and all(v is None for v in rows[0][3:])
     assert list(rows[1]) == [str(i) for i in range(16)]
     assert rows[2][1] in ("", None)
+
+
+def test_header_files_with_other_column_order_fail(spark, workdir):
+    # Made-up files: the second one lists the same columns in another order.
+    os.makedirs(os.path.join(workdir, "h"))
+    cols = list(SALES_COLUMNS)
+    with open(os.path.join(workdir, "h", "a.csv"), "w") as f:
+        f.write(",".join(cols) + "\n" + ",".join(f"a{i}" for i in range(16)) + "\n")
+    with open(os.path.join(workdir, "h", "b.csv"), "w") as f:
+        f.write(",".join(reversed(cols)) + "\n" + ",".join(f"b{i}" for i in range(16)) + "\n")
+    with pytest.raises(Exception):
+        scan_csv_with_header(spark, os.path.join(workdir, "h", "*.csv")).collect()
