@@ -203,6 +203,21 @@ def fit_error(
     )
 
 
+def predictions(
+    pairs: DataFrame, steps: int = 100, learning_rate: float = LEARNING_RATE, clip_norm: float = CLIP_NORM,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Every usable row with the fitted line's ``prediction`` and ``residual``
+    (prediction minus y) after ``steps`` steps: the fit is one aggregation,
+    the predictions a projection that needs no shuffle."""
+    _, theta = fit_coefficients(pairs, None, steps, learning_rate, clip_norm)
+    w, b = float(theta[0]), float(theta[1])
+    prediction = F.lit(w) * F.col("x") + F.lit(b)
+    return pairs.select(
+        *keys, "x", "y", prediction.alias("prediction"), (prediction - F.col("y")).alias("residual")
+    )
+
+
 def least_squares(pairs: DataFrame) -> DataFrame:
     """Closed-form least-squares slope and intercept (null when x takes fewer
     than two distinct values), using Spark's numerically stable moments."""
@@ -271,3 +286,10 @@ HOUSING_FIT_ERROR_SQL = (
     + "any_value(s.intercept) AS intercept, sqrt(avg(power(s.weight * x + s.intercept - y, 2))) AS rmse "
     + "FROM pairs, (SELECT * FROM steps WHERE step = 100) s"
 )
+
+HOUSING_PRICE_PREDICTIONS_SQL = (
+    _STEPS_SQL.format(pairs=_PAIRS_SQL.replace("SELECT total_rooms AS x", "SELECT row_id, total_rooms AS x"),
+                      steps=100)
+    + "SELECT row_id, x, y, s.weight * x + s.intercept AS prediction, "
+    + "s.weight * x + s.intercept - y AS residual FROM pairs, (SELECT * FROM steps WHERE step = 100) s"
+)

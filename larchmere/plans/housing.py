@@ -68,6 +68,18 @@ def housing_fit_error(spark: SparkSession, root: str, steps: int = 100) -> DataF
     return regression.fit_error(spark, _pairs(_housing(spark, root)), steps)
 
 
+def housing_price_predictions(spark: SparkSession, root: str, steps: int = 100) -> DataFrame:
+    """Each usable housing row's value in thousands, the fitted line's
+    prediction after ``steps`` clipped steps, and the residual."""
+    df = _housing(spark, root)
+    x = F.col(FEATURE).cast("double")
+    y = F.col(LABEL).cast("double") / F.lit(float(LABEL_DIVISOR))
+    pairs = df.select("row_id", x.alias("x"), y.alias("y")).where(
+        x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y)
+    )
+    return regression.predictions(pairs, steps, keys=["row_id"])
+
+
 def housing_price_regression(spark: SparkSession, root: str, steps: int = 100, seed: int = SEED) -> DataFrame:
     """The profile job's preparation (seeded shuffle, label in thousands), then
     the clipped gradient-descent fit; returns the coefficients."""

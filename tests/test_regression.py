@@ -106,3 +106,7 @@ def test_two_feature_steps_match_per_row_gradients(spark):
 def test_fit_and_error_match_recursive_sql(spark, sf, duck):
     assert_same_rows(housing.housing_fit_error(spark, sf), duck, regression.HOUSING_FIT_ERROR_SQL)
     assert_same_rows(housing.housing_price_regression(spark, sf), duck, regression.HOUSING_PRICE_REGRESSION_SQL)
+
+
+def test_predictions_match_recursive_sql(spark, sf, duck):
+    assert_same_rows(housing.housing_price_predictions(spark, sf), duck, regression.HOUSING_PRICE_PREDICTIONS_SQL)
