@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larchmere.operators import charts, quality, ranking, sales
+from larchmere.operators import charts, lookups, quality, ranking, sales
 from larchmere.operators.sales import DEFAULT_COUNTY, FIRST_YEAR, LAST_YEAR
 from larchmere.session import scratch_path
 from larchmere.sources import leaderboard_store as store
@@ -101,11 +101,11 @@ def leaderboard_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_district_attributes(spark: SparkSession, root: str) -> DataFrame:
-    from larchmere.operators.lookups import join_district_attributes as attach
-
     board = ranking.top_districts_per_month(_sales(spark, root))
     colors = read_table(spark, root, "district_colors")
-    return attach(board, colors).select("year", "month", "district", "count", "rank", "color")
+    return lookups.join_district_attributes(board, colors).select(
+        "year", "month", "district", "count", "rank", "color"
+    )
 
 
 def county_variant_audit(spark: SparkSession, root: str) -> DataFrame:
