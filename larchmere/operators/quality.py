@@ -70,7 +70,9 @@ def duplicate_transactions(df: DataFrame) -> DataFrame:
 
     Two partial aggregations: whole rows first, so exact repeats collapse before
     any shuffle and a hot id spreads over many reducers by its distinct rows;
-    then per id.
+    then per id, on at most one row per id and map task. Shuffling the table by
+    id once would save the second (small) exchange but put a hot id's rows in
+    one task.
     """
     distinct_rows = df.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
