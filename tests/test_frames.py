@@ -105,3 +105,21 @@ def test_channel_order_reaches_the_model(spark, workdir):
     separate = frame_ops.score_frames(tensors, load)
     assert {r.frame_id: r.layers[0][0][5] for r in separate.collect()} == scores
     assert {(r.frame_id, r.frame_w, r.frame_h) for r in separate.collect()} == {(1, 8, 6), (2, 8, 6)}
+
+
+def test_frame_without_passing_candidates_gives_no_rows(spark, workdir):
+    from larchmere.streaming.detection import detect
+
+    _land(workdir, {"cam/0000000000000001.png": solid_png(9, 9, 9), "cam/0000000000000002.png": solid_png(1, 1, 1)})
+
+    def load():
+        def model(frames):
+            # Made-up model output: frame 1 has one confident box, frame 2 none.
+            return [[[[0.5, 0.5, 0.2, 0.2, 1.0, 0.9 if fid == 1 else 0.25, 0.1]]] for fid in frames["frame_id"]]
+        return model
+
+    names = spark.createDataFrame([(0, "cone"), (1, "van")], "class_id int, class_name string")
+    rows = detect(frame_jobs.landed_images(spark, workdir + "/*/*.png"), load, names).collect()
+    assert [(r.frame_id, r.class_name, r.label) for r in rows] == [(1, "cone", "cone:0.90")]
+    # 8 x 6 frame: width trunc(1.6) = 1, left trunc(4 - 0.5) = 3; height 1, top trunc(3 - 0.5) = 2.
+    assert (rows[0].left, rows[0].top, rows[0].width, rows[0].height) == (3, 2, 1, 1)
