@@ -102,3 +102,12 @@ def test_preview_keeps_values_whole(spark):
     assert [(r.row_num, r.district) for r in rows] == [(1, "B"), (2, None)]
     assert ranking.preview_district_counts(counts, 20).count() == 3
     assert long_name in [r.district for r in ranking.preview_district_counts(counts, 20).collect()]
+
+
+def test_command_line_runs_a_table_job(spark, sf, workdir, capsys):
+    from larchmere.__main__ import main, table_jobs
+
+    assert {"top_districts_per_year", "batch_detections", "describe_numeric"} <= set(table_jobs())
+    out = workdir + "/cli"
+    main(["district_sale_counts", sf, "--out", out])
+    assert spark.read.parquet(out).count() == leaderboards.district_sale_counts(spark, sf).count()
