@@ -8,11 +8,14 @@ first pass computes counts, moments and approximate quantiles just below and
 above each wanted rank (an approximate quantile's rank is off by at most
 n / accuracy). The second pass counts the values under each bracket and keeps
 only the distinct values inside it; ranking those few values locates the exact
-order statistics. A guard fails the job if a bracket ever misses its rank.
+order statistics. Per-column totals are checked first, and a column whose
+bracket missed its rank (the error bound says it cannot) is recounted over its
+whole range.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +29,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 BRACKET_ACCURACY = 10_000
 APPROX_ACCURACY = 10_000
 WHOLE_RANGE_ROWS = 8 * BRACKET_ACCURACY
+# Half-width of a bracket, in sketch errors.
+BRACKET_MARGIN = 2.0
 
 
 def present(df: DataFrame, name: str) -> Column:
@@ -126,6 +131,51 @@ def _pick(values: Sequence, j: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("double") for v in values]), j + 1)
 
 
+def _bracket_counts(wide: DataFrame, names: Sequence[str], lo, hi) -> tuple[DataFrame, list[Column]]:
+    """One pass over the values: per column, how many lie under each bracket,
+    and the distinct values inside any bracket with their multiplicity.
+    Returns the checkpointed counts and the per-quartile bracket tests."""
+    k = len(QUARTILES)
+    j, v = F.col("j"), F.col("v")
+    inside = [(v >= _pick(lo[i], j)) & (v <= _pick(hi[i], j)) for i in range(k)]
+    any_inside = inside[0]
+    for cond in inside[1:]:
+        any_inside = any_inside | cond
+    counted = (
+        _long(wide, names)
+        .groupBy(j, F.when(any_inside, v).alias("bv"))
+        .agg(
+            F.count(F.lit(1)).alias("cnt"),
+            *[F.sum(F.when(v < _pick(lo[i], j), 1).otherwise(0)).alias(f"below{i}") for i in range(k)],
+        )
+        .withColumnRenamed("bv", "v")
+        # Small (a bracket's distinct values plus one row per column) and read
+        # more than once; written once to the shared folder instead of rescanning.
+        .checkpoint(eager=True)
+    )
+    return counted, inside
+
+
+def _missed_columns(counted: DataFrame, inside: list[Column], pos) -> list[int]:
+    """Columns with a quartile whose ranks do not fall inside its bracket."""
+    k = len(QUARTILES)
+    totals = counted.groupBy("j").agg(
+        *[F.sum(f"below{i}").alias(f"below{i}") for i in range(k)],
+        *[F.sum(F.when(F.col("v").isNotNull() & inside[i], F.col("cnt")).otherwise(0)).alias(f"in{i}")
+          for i in range(k)],
+    ).collect()
+    missed = set()
+    for r in totals:
+        x = r["j"]
+        for i in range(k):
+            if pos[i][x] is None:
+                continue
+            below, held = r[f"below{i}"], r[f"in{i}"]
+            if below > math.floor(pos[i][x]) or below + held <= math.ceil(pos[i][x]):
+                missed.add(x)
+    return sorted(missed)
+
+
 def _exact_quartiles(wide: DataFrame, names: Sequence[str], summary) -> DataFrame:
     """``(j, q0, q1, q2)``: exact quartiles of each wide column, from the
     bracketing quantiles and counts in ``summary`` (the first pass's one row)."""
@@ -143,25 +193,19 @@ def _exact_quartiles(wide: DataFrame, names: Sequence[str], summary) -> DataFram
             for i in range(k):
                 lo[i][x], hi[i][x] = br[2 * i], br[2 * i + 1]
 
+    pos = [[p * (m - 1) if m else None for m in n] for p in QUARTILES]
+    counted, inside = _bracket_counts(wide, names, lo, hi)
+    # The brackets hold the wanted ranks by the sketch's error bound. Check it
+    # on the few per-column totals anyway, and recount a column over its whole
+    # range if a bracket ever misses, rather than return a wrong quartile.
+    missed = _missed_columns(counted, inside, pos)
+    if missed:
+        for x in missed:
+            for i in range(k):
+                lo[i][x], hi[i][x] = float("-inf"), float("inf")
+        counted, inside = _bracket_counts(wide, names, lo, hi)
+
     j, v = F.col("j"), F.col("v")
-    inside = [(v >= _pick(lo[i], j)) & (v <= _pick(hi[i], j)) for i in range(k)]
-    any_inside = inside[0]
-    for cond in inside[1:]:
-        any_inside = any_inside | cond
-    # One pass: per column, how many values lie under each bracket, and the
-    # distinct values inside any bracket with their multiplicity.
-    counted = (
-        _long(wide, names)
-        .groupBy(j, F.when(any_inside, v).alias("bv"))
-        .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            *[F.sum(F.when(v < _pick(lo[i], j), 1).otherwise(0)).alias(f"below{i}") for i in range(k)],
-        )
-        .withColumnRenamed("bv", "v")
-        # Small (a bracket's distinct values plus one row per column) and read
-        # twice below; written once to the shared folder instead of rescanning.
-        .checkpoint(eager=True)
-    )
     below = counted.groupBy("j").agg(*[F.sum(f"below{i}").alias(f"below{i}") for i in range(k)])
     below = below.select("j", F.inline(F.array(*[
         F.struct(F.lit(i).alias("i"), F.col(f"below{i}").alias("below")) for i in range(k)
@@ -172,10 +216,8 @@ def _exact_quartiles(wide: DataFrame, names: Sequence[str], summary) -> DataFram
         ]))
     ).where("hit")
 
-    pos = [[p * (m - 1) if m else None for m in n] for p in QUARTILES]
     i = F.col("i")
     position = F.element_at(F.array(*[_pick(pos[q], j) for q in range(k)]), i + 1)
-    r_lo, r_hi = F.floor(position), F.ceil(position)
     w = Window.partitionBy("j", "i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = F.col("below") + F.sum("cnt").over(w)
     ranked = in_bracket.join(below, ["j", "i"]).withColumn("cum", cum).withColumn("pos", position)
@@ -185,7 +227,7 @@ def _exact_quartiles(wide: DataFrame, names: Sequence[str], summary) -> DataFram
         F.first("pos").alias("pos"),
         F.min(F.col("below")).alias("below"),
     )
-    # The approximate brackets always hold the wanted ranks; fail loudly if not.
+    # Checked above; a miss here would mean the counts changed between passes.
     checked = found.withColumn(
         "v_hi",
         F.when(
@@ -228,7 +270,7 @@ def describe(
             F.max(c).alias(f"{c}_max"),
         ]
     if exact:
-        delta = 2.0 / BRACKET_ACCURACY
+        delta = BRACKET_MARGIN / BRACKET_ACCURACY
         probs = []
         for p in QUARTILES:
             probs += [max(0.0, p - delta), min(1.0, p + delta)]

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from larchmere.operators import profiling
@@ -51,6 +52,21 @@ def test_exact_quartiles_through_brackets(spark, data_dir, monkeypatch):
             assert math.isclose(got[c][name], x, rel_tol=1e-12, abs_tol=1e-12), (c, name)
 
 
+def test_missed_brackets_are_recounted(spark, data_dir, monkeypatch):
+    # Zero-width brackets from a coarse sketch miss their ranks; the columns
+    # concerned must be recounted over their whole range, still exactly.
+    monkeypatch.setattr(profiling, "WHOLE_RANGE_ROWS", 0)
+    monkeypatch.setattr(profiling, "BRACKET_ACCURACY", 20)
+    monkeypatch.setattr(profiling, "BRACKET_MARGIN", 0.0)
+    df = read_table(spark, f"{data_dir}/sf0.01", "housing")
+    cols = [c for c in df.columns if c != "row_id"]
+    got = {r.column: r for r in profiling.describe(df, cols).collect()}
+    pdf = df.toPandas()
+    for c in cols:
+        q = np.quantile(pdf[c].dropna().to_numpy(), [0.25, 0.5, 0.75])
+        assert [got[c].q25, got[c].q50, got[c].q75] == pytest.approx(list(q), rel=1e-12), c
+
+
 def test_approximate_quartiles_are_close_in_rank(spark, sf):
     df = read_table(spark, sf, "housing")
     pdf = df.toPandas()
