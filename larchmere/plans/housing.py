@@ -93,16 +93,17 @@ def housing_profile_report(spark: SparkSession, csv_uri: str, seed: int = SEED)
     seeded random reordering with the label divided by 1,000 (``scaled``).
 
     Non-missing values are counted first; they are the ``count`` column. No
-    statistic depends on row order, so both stages come from one pass over the
-    reordered rows: every column once, plus the rescaled label.
+    statistic depends on row order, so the reordering (``random_order`` with
+    ``seed``) would change nothing but cost a shuffle of the table in each pass;
+    both stages come from the same passes over the rows as read: every column
+    once, plus the rescaled label.
     """
     raw = scan_csv_inferred(spark, csv_uri)
     non_null = profiling.count_non_null(raw)
     cols = _profiled_columns(raw)
-    shuffled = profiling.random_order(raw, seed)
     labels = {f"raw:{c}": F.col(c) for c in cols}
     labels[f"scaled:{LABEL}"] = F.col(LABEL).cast("double") / F.lit(float(LABEL_DIVISOR))
-    stats = profiling.describe(shuffled, labels, exact=True)
+    stats = profiling.describe(raw, labels, exact=True)
     stage_col = F.split(F.col("column"), ":", 2)
     split = stats.select(
         stage_col[0].alias("stage"), stage_col[1].alias("col"),
