@@ -89,3 +89,34 @@ def test_suppression_matches_greedy_loop(spark, bs):
     packed = df.groupBy("frame_id").agg(F.collect_list(F.struct(*df.columns[1:])).alias("boxes"))
     got = sorted(r.cand_idx for r in packed.select(F.inline(detection.suppressed_array(F.col("boxes")))).collect())
     assert got == sorted(b["cand_idx"] for b in _greedy(rows))
+
+
+values = st.lists(
+    st.one_of(st.none(), st.just(float("nan")), st.integers(-50, 50).map(float),
+              st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False)),
+    min_size=0, max_size=60)
+
+
+@SETTINGS
+@given(values, st.integers(1, 5))
+def test_describe_matches_pandas(spark, xs, parts):
+    import numpy as np
+    import pandas as pd
+
+    from larchmere.operators.profiling import describe
+
+    df = spark.createDataFrame([(x,) for x in xs] or [(None,)], "x double").repartition(parts)
+    r = describe(df, ["x"]).first()
+    s = pd.Series([x for x in xs if x is not None], dtype="float64").dropna()
+    assert r["count"] == len(s)
+    if len(s) == 0:
+        assert r.mean is None and r.q50 is None and r["min"] is None
+        return
+    assert r["min"] == s.min() and r["max"] == s.max()
+    assert np.isclose(r.mean, s.mean(), rtol=1e-9, atol=1e-6)
+    if len(s) > 1:
+        assert np.isclose(r.std, s.std(), rtol=1e-6, atol=1e-6)
+    else:
+        assert r.std is None
+    q = s.quantile([0.25, 0.5, 0.75]).tolist()
+    assert np.allclose([r.q25, r.q50, r.q75], q, rtol=1e-12, atol=1e-9)
