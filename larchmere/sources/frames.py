@@ -38,14 +38,25 @@ IMAGE_SCHEMA = StructType([StructField("image", IMAGE_STRUCT, True)])
 
 
 def read_frames(
-    spark: SparkSession, uri: str, streaming: bool = True, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    uri: str,
+    streaming: bool = True,
+    max_files_per_trigger: int | None = None,
+    file_pattern: str | None = "*.png",
+    recursive: bool = True,
 ) -> DataFrame:
-    """Decoded images from the files at ``uri`` (a folder or glob): ``origin,
-    height, width, n_channels, data``. As a stream, each new file is read once
-    (the source remembers the paths it has seen) and ``max_files_per_trigger``
+    """Decoded images from the files at ``uri``: ``origin, height, width,
+    n_channels, data``. Files are found in every subfolder (cameras nest
+    retries and backfills at any depth) when ``recursive``, and only names
+    matching ``file_pattern``. As a stream, each new file is read once (the
+    source remembers the paths it has seen) and ``max_files_per_trigger``
     bounds a micro-batch; invalid images are dropped."""
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("image").schema(IMAGE_SCHEMA).option("dropInvalid", True)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     images = reader.load(uri)

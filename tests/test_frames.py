@@ -123,3 +123,11 @@ def test_frame_without_passing_candidates_gives_no_rows(spark, workdir):
     assert [(r.frame_id, r.class_name, r.label) for r in rows] == [(1, "cone", "cone:0.90")]
     # 8 x 6 frame: width trunc(1.6) = 1, left trunc(4 - 0.5) = 3; height 1, top trunc(3 - 0.5) = 2.
     assert (rows[0].left, rows[0].top, rows[0].width, rows[0].height) == (3, 2, 1, 1)
+
+
+def test_frames_in_nested_folders_are_found(spark, workdir):
+    deep = "cam/2026-03-03/retry/backfill/retry/0000000000000005.png"
+    _land(workdir, {"cam/0000000000000004.png": solid_png(1, 2, 3), deep: solid_png(4, 5, 6),
+                    "cam/notes.txt": b"made-up note, not an image"})
+    got = sorted(r.origin.split("/")[-1] for r in frame_source.read_frames(spark, workdir, streaming=False).collect())
+    assert got == ["0000000000000004.png", "0000000000000005.png"]

@@ -78,7 +78,7 @@ def test_detection_stream_equals_batch_without_repeats(spark, sf, workdir):
 
     names = detections.class_names(spark, sf)
     loader = _stored_outputs(f"{sf}/model_outputs.parquet")
-    glob = landing + "/landing/frames/*/*/*.png"
+    glob = landing + "/landing/frames"
     out, ckpt = os.path.join(workdir, "dets"), os.path.join(workdir, "ckpt")
     land(half)
     detect_stream(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
