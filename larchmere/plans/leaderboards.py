@@ -22,6 +22,11 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_paid")
 
 
+def _write_tasks(spark: SparkSession, periods: int) -> int:
+    """Tasks writing a store: one per period at most, no more than the cluster runs at once."""
+    return max(1, min(periods, spark.sparkContext.defaultParallelism))
+
+
 # Jobs over the Parquet tables of a dataset folder.
 
 
@@ -131,14 +136,16 @@ def sales_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def write_yearly_csv(spark: SparkSession, root: str) -> DataFrame:
     """Stores the yearly leaderboard in a fresh folder and reads the store back."""
     target = scratch_path(spark, "yearly-leaderboard")
-    store.write_yearly_csv(ranking.top_districts_per_year(_sales(spark, root)), target)
+    board = ranking.top_districts_per_year(_sales(spark, root))
+    store.write_yearly_csv(board, target, parallelism=_write_tasks(spark, LAST_YEAR - FIRST_YEAR + 1))
     return store.read_store(spark, target, monthly=False).select("year", "dot", "district", "count")
 
 
 def write_monthly_csv(spark: SparkSession, root: str) -> DataFrame:
     """Stores the monthly leaderboard in a fresh folder and reads the store back."""
     target = scratch_path(spark, "monthly-leaderboard")
-    store.write_monthly_csv(ranking.top_districts_per_month(_sales(spark, root)), target)
+    board = ranking.top_districts_per_month(_sales(spark, root))
+    store.write_monthly_csv(board, target, parallelism=_write_tasks(spark, 12 * (LAST_YEAR - FIRST_YEAR + 1)))
     return store.read_store(spark, target, monthly=True).select("year", "month", "dot", "district", "count")
 
 
@@ -158,7 +165,7 @@ def yearly_district_leaderboard(
     the top ``n`` districts of ``county`` per year under ``target`` (which must
     not exist) and returns the store read back with ``year`` and ``rank``."""
     board = ranking.top_districts_per_year(scan_sales_csv(spark, sales_uri), county, n, first, last)
-    store.write_yearly_csv(board, target)
+    store.write_yearly_csv(board, target, parallelism=_write_tasks(spark, last - first + 1))
     stored = store.read_store(spark, target, monthly=False)
     return store.rerank(stored, ["year"]).select("year", "dot", "district", "count", "rank")
 
@@ -176,7 +183,7 @@ def monthly_district_leaderboard(
     month under ``target/year=YYYY/month=MM`` (one file each) and returns the
     store read back with ``year``, ``month`` and ``rank``."""
     board = ranking.top_districts_per_month(scan_sales_csv(spark, sales_uri), county, n, first, last)
-    store.write_monthly_csv(board, target)
+    store.write_monthly_csv(board, target, parallelism=_write_tasks(spark, 12 * (last - first + 1)))
     stored = store.read_store(spark, target, monthly=True)
     return store.rerank(stored, ["year", "month"]).select(
         "year", F.col("month").cast("int").alias("month"), "dot", "district", "count", "rank"
@@ -237,6 +244,9 @@ def refresh_yearly_leaderboard(
     ]
     if touched:
         board = ranking.top_districts_per_year(sales.filter_years(all_sales, touched), county, n, first, last)
-        store.write_yearly_csv(board, target, mode="overwrite", replace_partitions_only=True)
+        store.write_yearly_csv(
+            board, target, mode="overwrite", replace_partitions_only=True,
+            parallelism=_write_tasks(spark, len(touched)),
+        )
     stored = store.read_store(spark, target, monthly=False)
     return store.rerank(stored, ["year"]).select("year", "dot", "district", "count", "rank")

@@ -120,3 +120,12 @@ def test_header_files_with_other_column_order_fail(spark, workdir):
         f.write(",".join(reversed(cols)) + "\n" + ",".join(f"b{i}" for i in range(16)) + "\n")
     with pytest.raises(Exception):
         scan_csv_with_header(spark, os.path.join(workdir, "h", "*.csv")).collect()
+
+
+def test_periods_are_written_by_several_tasks(spark, sf, workdir):
+    board = ranking.top_districts_per_year(read_table(spark, sf, "price_paid"))
+    target = os.path.join(workdir, "yearly")
+    store.write_yearly_csv(board, target, parallelism=4)
+    writers = {os.path.basename(p).split("-")[1] for p in _data_files(target)}
+    assert len(writers) > 1
+    assert len(_data_files(target)) == board.select("year").distinct().count()
