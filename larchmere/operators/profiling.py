@@ -6,10 +6,11 @@ Missing means null or NaN throughout, as in pandas.
 Exact quartiles are found without holding a column's values in one task. The
 first pass computes counts, moments and approximate quantiles just below and
 above each wanted rank (an approximate quantile's rank is off by at most
-n / accuracy). The second pass counts the values under each bracket and keeps
-only the distinct values inside it; ranking those few values locates the exact
-order statistics. Per-column totals are checked first, and a column whose
-bracket missed its rank (the error bound says it cannot) is recounted over its
+n / accuracy), with more quantiles cutting each bracket into slices. The
+second pass counts the values under each bracket and keeps only the distinct
+values inside it. A few totals per slice, read on the driver, locate the
+slices holding the wanted ranks; only their values are ranked. A column whose
+bracket missed a rank (the error bound says none can) is recounted over its
 whole range.
 """
 
@@ -29,8 +30,10 @@ QUARTILES = (0.25, 0.5, 0.75)
 BRACKET_ACCURACY = 10_000
 APPROX_ACCURACY = 10_000
 WHOLE_RANGE_ROWS = 8 * BRACKET_ACCURACY
-# Half-width of a bracket, in sketch errors.
+# Half-width of a bracket, in sketch errors, and the slices a bracket is cut
+# into so that only the slices holding the wanted ranks are sorted.
 BRACKET_MARGIN = 2.0
+SUB_BUCKETS = 16
 
 
 def present(df: DataFrame, name: str) -> Column:
@@ -156,87 +159,114 @@ def _bracket_counts(wide: DataFrame, names: Sequence[str], lo, hi) -> tuple[Data
     return counted, inside
 
 
-def _missed_columns(counted: DataFrame, inside: list[Column], pos) -> list[int]:
-    """Columns with a quartile whose ranks do not fall inside its bracket."""
+def _sub_bucket(bounds: list, j: Column, v: Column) -> Column:
+    """Index of the slice of a bracket holding ``v``: the last boundary not
+    above ``v``, the top slice closed. ``bounds[x]`` are column x's ascending
+    boundaries."""
+    arr = F.element_at(F.array(*[F.array(*[F.lit(float(b)) for b in bx]) for bx in bounds]), j + 1)
+    return F.least(F.size(F.filter(arr, lambda b: b <= v)) - 1, F.size(arr) - 2)
+
+
+def _in_brackets(counted: DataFrame, inside: list[Column], bounds) -> DataFrame:
+    """``(j, i, sub, v, cnt)``: each distinct bracket value under each quartile
+    whose bracket holds it, with its slice of that bracket."""
+    j, v = F.col("j"), F.col("v")
+    k = len(QUARTILES)
+    per_quartile = F.array(*[
+        F.struct(F.lit(i).alias("i"), inside[i].alias("hit"), _sub_bucket(bounds[i], j, v).alias("sub"))
+        for i in range(k)
+    ])
+    return counted.where(v.isNotNull()).select("j", "v", "cnt", F.inline(per_quartile)).where("hit").drop("hit")
+
+
+def _locate(counted: DataFrame, in_bracket: DataFrame, pos) -> tuple[dict, list[int]]:
+    """For every (column, quartile): the slices holding its two ranks and the
+    count of values before the first of them; and the columns whose bracket
+    missed a rank (the sketch's error bound says none can). Reads only a few
+    totals per column."""
     k = len(QUARTILES)
-    totals = counted.groupBy("j").agg(
-        *[F.sum(f"below{i}").alias(f"below{i}") for i in range(k)],
-        *[F.sum(F.when(F.col("v").isNotNull() & inside[i], F.col("cnt")).otherwise(0)).alias(f"in{i}")
-          for i in range(k)],
-    ).collect()
-    missed = set()
-    for r in totals:
-        x = r["j"]
+    below = {r["j"]: r for r in counted.groupBy("j").agg(
+        *[F.sum(f"below{i}").alias(f"below{i}") for i in range(k)]).collect()}
+    slices: dict = {}
+    for r in in_bracket.groupBy("j", "i", "sub").agg(F.sum("cnt").alias("cnt")).collect():
+        slices.setdefault((r["j"], r["i"]), {})[r["sub"]] = r["cnt"]
+    chosen, missed = {}, set()
+    for x, row in below.items():
         for i in range(k):
             if pos[i][x] is None:
                 continue
-            below, held = r[f"below{i}"], r[f"in{i}"]
-            if below > math.floor(pos[i][x]) or below + held <= math.ceil(pos[i][x]):
+            r_lo, r_hi = math.floor(pos[i][x]), math.ceil(pos[i][x])
+            start = row[f"below{i}"]
+            found = {}
+            for sub, cnt in sorted(slices.get((x, i), {}).items()):
+                for name, rank in (("lo", r_lo), ("hi", r_hi)):
+                    if name not in found and start <= rank < start + cnt:
+                        found[name] = (sub, start)
+                start += cnt
+            if "lo" not in found or "hi" not in found:
                 missed.add(x)
-    return sorted(missed)
+            else:
+                chosen[(x, i)] = (found["lo"][0], found["hi"][0], found["lo"][1])
+    return chosen, sorted(missed)
 
 
 def _exact_quartiles(wide: DataFrame, names: Sequence[str], summary) -> DataFrame:
     """``(j, q0, q1, q2)``: exact quartiles of each wide column, from the
-    bracketing quantiles and counts in ``summary`` (the first pass's one row)."""
+    bracketing quantiles and counts in ``summary`` (the first pass's one row).
+
+    Each bracket is cut into slices at approximate quantiles of the first
+    pass. The per-slice counts locate the slices holding the wanted ranks, so
+    only the values of those slices are ranked."""
     k = len(QUARTILES)
     n = [summary[f"{c}_n"] for c in names]
     # Below WHOLE_RANGE_ROWS values a column's bracket is its whole range: the
     # approximate rank error is then under a few ranks and could miss, while
     # ranking every value is cheap. Above it the error margin is at least
     # four ranks on each side.
-    lo = [[float("-inf")] * len(names) for _ in range(k)]
-    hi = [[float("inf")] * len(names) for _ in range(k)]
+    whole = [float("-inf"), float("inf")]
+    bounds = [[list(whole) for _ in names] for _ in range(k)]
     for x, c in enumerate(names):
         br = summary[f"{c}_br"]
         if br is not None and n[x] >= WHOLE_RANGE_ROWS:
             for i in range(k):
-                lo[i][x], hi[i][x] = br[2 * i], br[2 * i + 1]
+                bounds[i][x] = list(br[i * (SUB_BUCKETS + 1):(i + 1) * (SUB_BUCKETS + 1)])
 
     pos = [[p * (m - 1) if m else None for m in n] for p in QUARTILES]
-    counted, inside = _bracket_counts(wide, names, lo, hi)
-    # The brackets hold the wanted ranks by the sketch's error bound. Check it
-    # on the few per-column totals anyway, and recount a column over its whole
-    # range if a bracket ever misses, rather than return a wrong quartile.
-    missed = _missed_columns(counted, inside, pos)
+
+    def count_and_locate():
+        lo = [[b[0] for b in bounds[i]] for i in range(k)]
+        hi = [[b[-1] for b in bounds[i]] for i in range(k)]
+        counted, inside = _bracket_counts(wide, names, lo, hi)
+        in_bracket = _in_brackets(counted, inside, bounds)
+        return (in_bracket, *_locate(counted, in_bracket, pos))
+
+    in_bracket, chosen, missed = count_and_locate()
     if missed:
+        # The brackets hold the wanted ranks by the sketch's error bound; if one
+        # ever misses, its column is recounted over its whole range rather than
+        # a wrong quartile returned.
         for x in missed:
             for i in range(k):
-                lo[i][x], hi[i][x] = float("-inf"), float("inf")
-        counted, inside = _bracket_counts(wide, names, lo, hi)
+                bounds[i][x] = list(whole)
+        in_bracket, chosen, missed = count_and_locate()
 
-    j, v = F.col("j"), F.col("v")
-    below = counted.groupBy("j").agg(*[F.sum(f"below{i}").alias(f"below{i}") for i in range(k)])
-    below = below.select("j", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f"below{i}").alias("below")) for i in range(k)
-    ])))
-    in_bracket = counted.where(v.isNotNull()).select(
-        "j", "v", "cnt", F.inline(F.array(*[
-            F.struct(F.lit(i).alias("i"), inside[i].alias("hit")) for i in range(k)
-        ]))
-    ).where("hit")
-
-    i = F.col("i")
-    position = F.element_at(F.array(*[_pick(pos[q], j) for q in range(k)]), i + 1)
+    targets = wide.sparkSession.createDataFrame(
+        [(x, i, lo_sub, hi_sub, before, float(pos[i][x])) for (x, i), (lo_sub, hi_sub, before) in chosen.items()],
+        "j int, i int, sub_lo int, sub_hi int, before bigint, pos double",
+    )
+    # One row per column and quartile: a bounded broadcast.
+    ranked = in_bracket.join(F.broadcast(targets), ["j", "i"]).where(
+        F.col("sub").between(F.col("sub_lo"), F.col("sub_hi"))
+    )
     w = Window.partitionBy("j", "i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = F.col("below") + F.sum("cnt").over(w)
-    ranked = in_bracket.join(below, ["j", "i"]).withColumn("cum", cum).withColumn("pos", position)
+    ranked = ranked.withColumn("cum", F.col("before") + F.sum("cnt").over(w))
     found = ranked.groupBy("j", "i").agg(
         F.min(F.when(F.col("cum") > F.floor("pos"), F.col("v"))).alias("v_lo"),
         F.min(F.when(F.col("cum") > F.ceil("pos"), F.col("v"))).alias("v_hi"),
         F.first("pos").alias("pos"),
-        F.min(F.col("below")).alias("below"),
-    )
-    # Checked above; a miss here would mean the counts changed between passes.
-    checked = found.withColumn(
-        "v_hi",
-        F.when(
-            F.col("v_lo").isNull() | F.col("v_hi").isNull() | (F.col("below") > F.floor("pos")),
-            F.raise_error(F.lit("quartile bracket missed its rank")),
-        ).otherwise(F.col("v_hi")),
     )
     q = F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))
-    per_quartile = checked.select("j", "i", q.alias("q"))
+    per_quartile = found.select("j", "i", q.alias("q"))
     return per_quartile.groupBy("j").pivot("i", list(range(k))).agg(F.first("q")).select(
         "j", *[F.col(str(x)).alias(f"q{x}") for x in range(k)]
     )
@@ -273,7 +303,7 @@ def describe(
         delta = BRACKET_MARGIN / BRACKET_ACCURACY
         probs = []
         for p in QUARTILES:
-            probs += [max(0.0, p - delta), min(1.0, p + delta)]
+            probs += [min(1.0, max(0.0, p - delta + 2 * delta * s / SUB_BUCKETS)) for s in range(SUB_BUCKETS + 1)]
         aggs += [F.percentile_approx(c, probs, BRACKET_ACCURACY).alias(f"{c}_br") for c in names]
     else:
         aggs += [F.percentile_approx(c, list(QUARTILES), APPROX_ACCURACY).alias(f"{c}_q") for c in names]

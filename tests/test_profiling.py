@@ -52,6 +52,16 @@ def test_exact_quartiles_through_brackets(spark, data_dir, monkeypatch):
             assert math.isclose(got[c][name], x, rel_tol=1e-12, abs_tol=1e-12), (c, name)
 
 
+def test_sliced_brackets_with_many_repeated_values(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "WHOLE_RANGE_ROWS", 0)
+    monkeypatch.setattr(profiling, "BRACKET_ACCURACY", 100)
+    rng = np.random.default_rng(4)
+    xs = np.concatenate([rng.integers(0, 7, 3000), rng.normal(3, 2, 500)]).astype(float)
+    df = spark.createDataFrame([(float(x),) for x in xs], "x double").repartition(6)
+    r = profiling.describe(df, ["x"]).first()
+    assert [r.q25, r.q50, r.q75] == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.75])), rel=1e-12)
+
+
 def test_missed_brackets_are_recounted(spark, data_dir, monkeypatch):
     # Zero-width brackets from a coarse sketch miss their ranks; the columns
     # concerned must be recounted over their whole range, still exactly.
