@@ -179,34 +179,50 @@ def _in_brackets(counted: DataFrame, inside: list[Column], bounds) -> DataFrame:
     return counted.where(v.isNotNull()).select("j", "v", "cnt", F.inline(per_quartile)).where("hit").drop("hit")
 
 
-def _locate(counted: DataFrame, in_bracket: DataFrame, pos) -> tuple[dict, list[int]]:
+def _locate(counted: DataFrame, inside: list[Column], bounds, pos) -> tuple[dict, list[int]]:
     """For every (column, quartile): the slices holding its two ranks and the
     count of values before the first of them; and the columns whose bracket
-    missed a rank (the sketch's error bound says none can). Reads only a few
-    totals per column."""
+    missed a rank (the sketch's error bound says none can). One small job
+    reads a few totals per column and slice."""
     k = len(QUARTILES)
-    below = {r["j"]: r for r in counted.groupBy("j").agg(
-        *[F.sum(f"below{i}").alias(f"below{i}") for i in range(k)]).collect()}
+    j, v = F.col("j"), F.col("v")
+    per_quartile = F.array(*[
+        F.struct(
+            F.lit(i).alias("i"),
+            F.coalesce(inside[i], F.lit(False)).alias("hit"),
+            _sub_bucket(bounds[i], j, v).alias("sub"),
+            F.col(f"below{i}").alias("below"),
+        )
+        for i in range(k)
+    ])
+    totals = (
+        counted.select("j", "cnt", F.inline(per_quartile))
+        .groupBy("j", "i", F.when(F.col("hit"), F.col("sub")).alias("sub"))
+        .agg(F.sum(F.when(F.col("hit"), F.col("cnt")).otherwise(0)).alias("cnt"), F.sum("below").alias("below"))
+        .collect()
+    )
+    below: dict = {}
     slices: dict = {}
-    for r in in_bracket.groupBy("j", "i", "sub").agg(F.sum("cnt").alias("cnt")).collect():
-        slices.setdefault((r["j"], r["i"]), {})[r["sub"]] = r["cnt"]
+    for r in totals:
+        key = (r["j"], r["i"])
+        below[key] = below.get(key, 0) + r["below"]
+        if r["sub"] is not None:
+            slices.setdefault(key, {})[r["sub"]] = r["cnt"]
     chosen, missed = {}, set()
-    for x, row in below.items():
-        for i in range(k):
-            if pos[i][x] is None:
-                continue
-            r_lo, r_hi = math.floor(pos[i][x]), math.ceil(pos[i][x])
-            start = row[f"below{i}"]
-            found = {}
-            for sub, cnt in sorted(slices.get((x, i), {}).items()):
-                for name, rank in (("lo", r_lo), ("hi", r_hi)):
-                    if name not in found and start <= rank < start + cnt:
-                        found[name] = (sub, start)
-                start += cnt
-            if "lo" not in found or "hi" not in found:
-                missed.add(x)
-            else:
-                chosen[(x, i)] = (found["lo"][0], found["hi"][0], found["lo"][1])
+    for (x, i), start in below.items():
+        if pos[i][x] is None:
+            continue
+        r_lo, r_hi = math.floor(pos[i][x]), math.ceil(pos[i][x])
+        found = {}
+        for sub, cnt in sorted(slices.get((x, i), {}).items()):
+            for name, rank in (("lo", r_lo), ("hi", r_hi)):
+                if name not in found and start <= rank < start + cnt:
+                    found[name] = (sub, start)
+            start += cnt
+        if "lo" not in found or "hi" not in found:
+            missed.add(x)
+        else:
+            chosen[(x, i)] = (found["lo"][0], found["hi"][0], found["lo"][1])
     return chosen, sorted(missed)
 
 
@@ -238,7 +254,7 @@ def _exact_quartiles(wide: DataFrame, names: Sequence[str], summary) -> DataFram
         hi = [[b[-1] for b in bounds[i]] for i in range(k)]
         counted, inside = _bracket_counts(wide, names, lo, hi)
         in_bracket = _in_brackets(counted, inside, bounds)
-        return (in_bracket, *_locate(counted, in_bracket, pos))
+        return (in_bracket, *_locate(counted, inside, bounds, pos))
 
     in_bracket, chosen, missed = count_and_locate()
     if missed:
