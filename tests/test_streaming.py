@@ -84,6 +84,8 @@ def test_detection_stream_equals_batch_without_repeats(spark, sf, workdir):
     detect_stream(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
     land(set(paths) - half)
     detect_stream(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
+    # A file delivered again (same path, newer time) and a restart add nothing.
+    land(paths[:2])
     detect_stream(read_frames(spark, glob), loader, names, out, ckpt).awaitTermination()
 
     streamed = spark.read.parquet(out)
