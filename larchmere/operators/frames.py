@@ -66,7 +66,9 @@ def frame_tensor(
 ) -> np.ndarray:
     """The model input of one decoded frame (BGR bytes, row by row): resized,
     red and blue swapped, mean subtracted, scaled, channel-first float32."""
-    image = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)[:, :, :3]
+    image = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
+    # Gray frames repeat their one plane; an alpha plane is dropped.
+    image = np.repeat(image, 3, axis=2) if channels == 1 else image[:, :, :3]
     out_w, out_h = size
     resized = resize_bilinear(image, out_h, out_w)
     if swap_rb:

@@ -131,3 +131,12 @@ def test_frames_in_nested_folders_are_found(spark, workdir):
                     "cam/notes.txt": b"made-up note, not an image"})
     got = sorted(r.origin.split("/")[-1] for r in frame_source.read_frames(spark, workdir, streaming=False).collect())
     assert got == ["0000000000000004.png", "0000000000000005.png"]
+
+
+def test_gray_and_alpha_frames_give_three_planes():
+    gray = bytes([51] * (4 * 5))
+    t = frame_ops.frame_tensor(gray, 4, 5, 1, size=(6, 3))
+    assert t.shape == (3, 3, 6) and np.allclose(t, 0.2)
+    bgra = bytes([0, 51, 255, 7] * (2 * 2))
+    t = frame_ops.frame_tensor(bgra, 2, 2, 4, size=(2, 2))
+    assert np.allclose(t[0], 1.0) and np.allclose(t[1], 0.2) and np.allclose(t[2], 0.0)
