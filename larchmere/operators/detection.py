@@ -37,12 +37,6 @@ from larchmere.operators.lookups import join_required
 CONFIDENCE_THRESHOLD = 0.5
 IOU_THRESHOLD = 0.4
 
-KEPT_COLUMNS = (
-    "frame_id", "cand_idx", "class_id", "confidence",
-    "left", "top", "width", "height", "right", "bottom",
-)
-
-
 # Column functions over one frame's arrays.
 
 
