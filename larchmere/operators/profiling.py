@@ -163,6 +163,9 @@ def _sub_bucket(bounds: list, j: Column, v: Column) -> Column:
     """Index of the slice of a bracket holding ``v``: the last boundary not
     above ``v``, the top slice closed. ``bounds[x]`` are column x's ascending
     boundaries."""
+    if all(len(bx) == 2 for bx in bounds):
+        # Every bracket is one slice (small columns): no search needed.
+        return F.lit(0)
     arr = F.element_at(F.array(*[F.array(*[F.lit(float(b)) for b in bx]) for bx in bounds]), j + 1)
     return F.least(F.size(F.filter(arr, lambda b: b <= v)) - 1, F.size(arr) - 2)
 
