@@ -158,3 +158,15 @@ def test_repeated_frames_count_once_on_both_paths(spark, sf):
     assert as_rows(detection.suppress_overlaps(wide).collect()) == once
     assert as_rows(detection.suppress_overlaps(narrow, unique_frames=True).collect()) == once
     assert as_rows(detection.best_class(wide).collect()) == as_rows(detection.best_class(narrow, True).collect())
+
+
+def test_scan_class_names_from_files(spark, workdir):
+    from larchmere.sources.class_names import scan_class_names
+
+    with open(f"{workdir}/a.names", "w", newline="") as f:
+        f.write("cat\ndog\n\n")
+    with open(f"{workdir}/b.names", "w", newline="") as f:
+        f.write("x\r\ny\r\n")
+    rows = sorted((r.name.rsplit("/", 1)[1], r.class_id, r.class_name)
+                  for r in scan_class_names(spark, f"{workdir}/*.names").collect())
+    assert rows == [("a.names", 0, "cat"), ("a.names", 1, "dog"), ("b.names", 0, "x\r"), ("b.names", 1, "y\r")]
