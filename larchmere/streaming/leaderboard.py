@@ -4,9 +4,11 @@ The stream keeps one running count per (month, district) in the state store,
 so a late record for an earlier month updates that month. Each trigger emits
 the full count table, which holds one row per month and district and so does
 not grow with the number of records, and the leaderboard is re-ranked from it
-and written over the previous version. Counts live in the checkpointed state,
-so a restart neither loses nor double counts records, and replaying a trigger
-rewrites the same leaderboard.
+and published in a new folder per trigger (``epoch=N``); readers take the
+latest. Counts live in the checkpointed state, so a restart neither loses nor
+double counts records, and replaying a trigger rewrites only that trigger's
+own folder with the same board. Earlier boards stay until their owner expires
+them.
 """
 
 from __future__ import annotations
@@ -50,7 +52,9 @@ def start_monthly_leaderboard(
     counts = count_periods(sales, "month", county, first, last)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        monthly_leaderboard(batch, n).write.mode("overwrite").parquet(target)
+        # Each trigger publishes a complete board in its own folder; a replayed
+        # trigger rewrites only the folder this stream made for that trigger.
+        monthly_leaderboard(batch, n).write.mode("overwrite").parquet(f"{target}/epoch={epoch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -65,5 +69,8 @@ def start_monthly_leaderboard(
 
 
 def read_leaderboard(spark: SparkSession, target: str) -> DataFrame:
-    """The latest published leaderboard."""
-    return spark.read.parquet(target)
+    """The latest published leaderboard: the board of the last trigger. Only the
+    folder names are read to find it."""
+    boards = spark.read.parquet(target)
+    latest = boards.agg(F.max("epoch")).first()[0]
+    return boards.where(F.col("epoch") == latest).drop("epoch")
