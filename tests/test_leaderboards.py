@@ -111,3 +111,16 @@ def test_command_line_runs_a_table_job(spark, sf, workdir, capsys):
     out = workdir + "/cli"
     main(["district_sale_counts", sf, "--out", out])
     assert spark.read.parquet(out).count() == leaderboards.district_sale_counts(spark, sf).count()
+
+
+def test_filter_years_keeps_exactly_those_years(spark, sf):
+    from pyspark.sql import functions as F
+
+    from larchmere.functions.dates import parse_transfer_date
+
+    pp = read_table(spark, sf, "price_paid")
+    got = sales.filter_years(pp, [2012, 2010, 2012])
+    expected = pp.where(F.year(parse_transfer_date("date_of_transfer")).isin(2010, 2012))
+    assert as_rows(got.collect()) == as_rows(expected.collect())
+    assert sales.filter_years(pp, []).count() == 0
+    assert "StringStartsWith(date_of_transfer,2010-)" in plan_text(got)
