@@ -34,7 +34,7 @@ def table_jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     jobs = table_jobs()
     parser = argparse.ArgumentParser(prog="python -m larchmere", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(jobs))
+    parser.add_argument("job", choices=sorted(jobs), metavar="JOB", help="one of: " + ", ".join(sorted(jobs)))
     parser.add_argument("root", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
