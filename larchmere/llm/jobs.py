@@ -15,6 +15,7 @@ from larchmere.llm.decontamination import find_contamination
 from larchmere.llm.licenses import scan_licenses
 from larchmere.llm.packing import pack_documents
 from larchmere.llm.token_counts import count_tokens, read_tokenizer
+from larchmere.llm.toxicity import score_toxicity, train_toxicity
 from larchmere.llm.url_filter import UrlRule, judge_urls
 from larchmere.sources.tables import read_table
 
@@ -56,3 +57,13 @@ def license_statements(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Documents packed into training sequences of at most 4,096 tokens."""
     return pack_documents(spark, read_table(spark, root, "documents"), read_tokenizer("word_bpe_49k.json"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity. One document in five, by the checksum of its
+    id, is held out: its label is never trained on."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

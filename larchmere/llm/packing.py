@@ -10,25 +10,25 @@ Pieces find their place by their rank among those of equal length.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larchmere.llm.words import blocks
+from larchmere.llm.token_counts import byte_symbols
+from larchmere.llm.words import SPACED, WordScanner, blocks, utf8
 from larchmere.session import scratch_path
 
 CAPACITY = 4096
 # Token ids kept for words seen before; past this many, the memory is emptied.
 _REMEMBERED = 1 << 19
 _ENCODED_TOGETHER = 200
-# A full stop or comma between a letter and white space is a token of its own.
-_STOP_AFTER_LETTER = re.compile(rb"(?<=[a-z])([.,])(?![^ \n])")
 # Pieces ranked together; the number of ranking groups grows with the corpus.
 _RANKED_TOGETHER = 50_000
 
@@ -108,81 +108,110 @@ def plan_places(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[
     return places
 
 
-def _word_encoder(tokenizer_json: str):
-    """Token ids of single words, as one array and each word's number of ids.
+class WordEncoder:
+    """Token ids of words, exactly as the tokenizer gives them.
 
-    Words of letters only are encoded many at a time, since each ends in the
-    one token that carries the end-of-word mark; the library's cost per call
-    is far above its cost per word. Groups that don't come out so, and all
-    other words, are encoded one by one.
+    The library's cost per call, and that of its normalizer, are far above its
+    cost per word. Words of lower-case letters need no normalizing, and each
+    ends in the one token that carries the end-of-word mark, so many of them
+    are encoded in one call. Other words go through the whole tokenizer.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    mark = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
-    vocab = tokenizer.get_vocab()
-    ends_word = np.zeros(max(vocab.values()) + 1, bool)
-    ends_word[[i for token, i in vocab.items() if mark and token.endswith(mark)]] = True
-
-    def ids_of(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        length, parts, apart = np.zeros(len(words), np.int64), [], []
-        letters = [k for k, w in enumerate(words) if w.isalpha()]
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        mark, vocab = json.loads(tokenizer_json)["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocab.items() if mark and token.endswith(mark)]] = True
+        self.symbols = dict(enumerate(byte_symbols())) | {0x20: " "}
+
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in encoded]
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and each word's number of ids."""
+        texts = [w.decode() for w in words]
+        simple = [t.isalpha() and (t.isascii() or is_normalized("NFC", t) and t == t.lower()) for t in texts]
+        letters = np.flatnonzero(simple)
         groups = [letters[a : a + _ENCODED_TOGETHER] for a in range(0, len(letters), _ENCODED_TOGETHER)]
-        for group, ids in zip(groups, ids_of([" ".join([words[k] for k in g]) for g in groups]), strict=True):
-            last = np.flatnonzero(ends_word[ids])
+        lines = [b" ".join([words[k] for k in g]).lower().decode("latin-1").translate(self.symbols) for g in groups]
+        length, apart = np.zeros(len(words), np.int64), [np.flatnonzero(~np.array(simple, bool))]
+        order, found = [], []
+        for group, e in zip(groups, self.plain.encode_batch_fast(lines, add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, np.uint32)
+            last = np.flatnonzero(self.ends_word[ids])
             if len(last) == len(group):
                 length[group] = np.diff(last, prepend=-1)
-                parts.append((group, ids))
+                order.append(group)
+                found.append(ids)
             else:
-                apart += group
-        apart += [k for k, w in enumerate(words) if not w.isalpha()]
-        for k, ids in zip(apart, ids_of([words[k] for k in apart]), strict=True):
-            length[k] = len(ids)
-            parts.append(([k], ids))
-        flat, first = np.empty(int(length.sum()), np.uint32), np.cumsum(length) - length
-        for group, ids in parts:
-            n = length[group]
-            flat[np.repeat(first[group] - np.cumsum(n) + n, n) + np.arange(len(ids))] = ids
-        return flat, length
+                apart.append(group)
+        order.append(np.concatenate(apart))
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([texts[k] for k in order[-1]], add_special_tokens=False)]
+        length[order[-1]] = np.fromiter(map(len, ids), np.int64, len(ids))
+        found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+        return ragged_take(np.concatenate(found), length[np.concatenate(order)], np.argsort(np.concatenate(order))), length
 
-    return encode
 
+def ragged_take(flat: np.ndarray, length: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The rows ``which`` of a ragged array, end to end."""
+    n = length[which]
+    first = (np.cumsum(length) - length)[which]
+    return flat[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
-def _encoder(tokenizer_json: str):
+
+class TextEncoder:
     """Token ids of whole texts. No token of this vocabulary crosses white
-    space, so each word between white space is encoded once and remembered."""
-    encode_words = _word_encoder(tokenizer_json)
-    index: dict[bytes, int] = {}
-    flat, first, length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def encode(texts: list[bytes], end_token: int) -> list[np.ndarray]:
-        nonlocal flat, first, length
-        if len(index) > _REMEMBERED:
-            index.clear()
-            flat, first, length = flat[:0], first[:0], length[:0]
-        # Lower case saves repeats, but could turn other text into a special string.
-        words = [_STOP_AFTER_LETTER.sub(rb" \1", t if b"<|" in t else t.lower()).split() for t in texts]
-        new = list({w for ws in words for w in ws}.difference(index))
-        if new:
-            index.update(zip(new, range(len(index), len(index) + len(new)), strict=True))
-            ids, n = encode_words([w.decode() for w in new])
-            first = np.concatenate((first, len(flat) + np.cumsum(n) - n))
-            length, flat = np.concatenate((length, n)), np.concatenate((flat, ids))
-        out = []
-        for ws in words:
-            at = np.fromiter(map(index.__getitem__, ws), np.int64, len(ws))
-            n = length[at]
-            ends = np.cumsum(n)
-            ids = np.full(int(ends[-1]) + 1 if len(ws) else 1, end_token, np.uint32)
-            ids[:-1] = flat[np.repeat(first[at] - ends + n, n) + np.arange(len(ids) - 1)]
-            out.append(ids)
+    space, so each distinct word is encoded once and remembered by its hash."""
+
+    def __init__(self, tokenizer_json: str, end_token: int):
+        self.words, self.scan, self.end_token = WordEncoder(tokenizer_json), WordScanner(SPACED), end_token
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.first, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
+
+    def _learn(self, data: bytes, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        if len(self.known) > _REMEMBERED:
+            self.forget()
+            new[:] = True
+        ids, n = self.words([data[a:b] for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)])
+        known = np.concatenate((self.known, hashes[new]))
+        order = np.argsort(known, kind="stable")
+        self.first = np.concatenate((self.first, len(self.flat) + np.cumsum(n) - n))[order]
+        self.known, self.length, self.flat = known[order], np.concatenate((self.length, n))[order], np.concatenate((self.flat, ids))
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        data, offsets = utf8(texts)
+        start, end = self.scan.bounds(data, offsets)
+        # A full stop or comma after a letter, before white space, is a token of its own.
+        last, before = data[end - 1], data[end - 2] | 0x20
+        stop = ((last == 0x2E) | (last == 0x2C)) & (end - start > 1) & (before >= 0x61) & (before <= 0x7A)
+        at = np.flatnonzero(stop)
+        start, end = np.insert(start, at + 1, end[at] - 1), np.insert(end, at, end[at] - 1)
+        hashes, where, which = np.unique(self.scan.hashes(data, start, end), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        self._learn(raw, hashes, start[where], end[where])
+        word = np.searchsorted(self.known, hashes)[which]
+        n = self.length[word]
+        ends = np.concatenate(([0], np.cumsum(n)))
+        ids = self.flat[np.repeat(self.first[word] - ends[:-1], n) + np.arange(ends[-1])]
+        cuts = ends[np.searchsorted(start, offsets)].tolist()
+        end_token = np.array([self.end_token], np.uint32)
+        out = [np.concatenate((ids[a:b], end_token)) for a, b in zip(cuts, cuts[1:], strict=False)]
+        if b"<|" in raw:  # a special string may be one token, but only as it is written
+            for k, t in enumerate(texts.to_pylist()):
+                if t and "<|" in t:
+                    out[k] = np.concatenate((self.words.whole([t])[0], end_token))
         return out
 
-    return encode
-
 
 def tokenize_pieces(docs: DataFrame, tokenizer_json: str, end_token: int = 1, capacity: int = CAPACITY,
                     keep_ids: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,11 +219,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, end_token: int = 1, ca
     ``capacity``: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32`` and,
     with ``keep_ids``, the ``ids`` themselves."""
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_json)
-        for batch in blocks(batches, "text", 1 << 20):
+        encode = TextEncoder(tokenizer_json, end_token)
+        for batch in blocks(batches, "text"):
             rows = [
                 (k, a // capacity, a, ids[a : a + capacity])
-                for k, ids in enumerate(encode([(t or "").encode() for t in batch.column("text").to_pylist()], end_token))
+                for k, ids in enumerate(encode(batch.column("text")))
                 for a in range(0, len(ids), capacity)
             ]
             owner, piece, start, ids = zip(*rows, strict=True) if rows else ([], [], [], [])

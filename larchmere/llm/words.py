@@ -87,6 +87,11 @@ class WordScanner:
 
     def __call__(self, texts: pa.Array) -> Words:
         data, offsets = utf8(texts)
+        start, end = self.bounds(data, offsets)
+        return Words(data, start, end, self.hashes(data, start, end), np.searchsorted(start, offsets))
+
+    def bounds(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words of texts that begin at ``offsets`` start and end."""
         inside = self.inside[data]
         joined = inside[1:] & inside[:-1]  # this byte and the next are one word
         inner = offsets[(offsets > 0) & (offsets < len(data))]
@@ -94,10 +99,9 @@ class WordScanner:
         start, end = inside.copy(), inside.copy()
         start[1:] &= ~joined
         end[:-1] &= ~joined
-        start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
-        return Words(data, start, end, self._hashes(data, start, end), np.searchsorted(start, offsets))
+        return np.flatnonzero(start), np.flatnonzero(end) + 1
 
-    def _hashes(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def hashes(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         out, a = np.empty(len(start), np.uint64), 0
         while a < len(start):
             base = start[a]
