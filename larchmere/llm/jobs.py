@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from larchmere.llm.decontamination import find_contamination
 from larchmere.llm.licenses import scan_licenses
+from larchmere.llm.near_duplicates import near_duplicates
 from larchmere.llm.packing import pack_documents
+from larchmere.llm.passages import repeated_passages
 from larchmere.llm.token_counts import count_tokens, read_tokenizer
 from larchmere.llm.toxicity import score_toxicity, train_toxicity
 from larchmere.llm.url_filter import UrlRule, judge_urls
@@ -67,3 +69,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = train_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies each document belongs to."""
+    return near_duplicates(spark, read_table(spark, root, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that stand, perhaps edited, in an earlier document too."""
+    return repeated_passages(spark, read_table(spark, root, "documents"))
