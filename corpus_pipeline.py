@@ -40,7 +40,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     passages = repeated_passages(spark, docs)
     cut = cut_passages(docs, passages.select("doc_id", "start", "end"))
     emptied = passages.select("doc_id").distinct().withColumn("_cut", F.lit(True))
-    kept = cut.join(emptied, "doc_id", "left").where(r"_cut IS NULL OR text RLIKE '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]'")
+    has_words = F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")
+    kept = cut.join(emptied, "doc_id", "left").where(F.col("_cut").isNull() | has_words)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
