@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larchmere.llm.linking import components, repeated_values, stored
@@ -100,6 +100,19 @@ def _with_hubs(shared: DataFrame, percent: int) -> DataFrame:
     return rows.join(hubs, ["shingle", "band"]).where("hub.set_id != set_id").select(*_pairs("hub.set_id", "set_id"))
 
 
+def _slots_apart(a: str, b: str) -> Column:
+    """In how many slots two signatures differ."""
+    return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(_SIGNATURE_WORDS))
+
+
+def plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that their sizes and signatures don't rule out."""
+    known = texts.select("set_id", "n", "signature")
+    both = pairs.join(known.toDF("a", "n_a", "bits_a"), "a").join(known.toDF("b", "n_b", "bits_b"), "b")
+    most_apart = (F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent)
+    return both.where(_slots_apart("bits_a", "bits_b") <= most_apart + 1e-6).select("a", "b")
+
+
 def verified_links(spark: SparkSession, docs: DataFrame, texts: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
     """The ``pairs`` of set ids whose whole sets are similar enough. ``texts``
     gives one text of each set; only those in pairs are read again."""
@@ -143,7 +156,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = MIN_PER
 
     first = _with_hubs(shared, percent).union(
         members.where("leader != set_id").select(*_pairs("leader", "set_id"))).distinct()
-    first = stored(spark, first, "pairs")
+    first = stored(spark, plausible(first, texts, percent), "pairs")
     links = verified_links(spark, docs, texts, first, percent, width)
     parts = stored(spark, components(spark, links), "components")
 
@@ -156,7 +169,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = MIN_PER
                    .join(texts.select("set_id", "signature"), "set_id"), "open-shingles")
     # Bounds that every similar pair keeps: on sizes, on places in the prefix, and on signatures.
     a, b = open_.alias("a"), open_.alias("b")
-    apart = sum(F.bit_count(F.col("a.signature")[k].bitwiseXOR(F.col("b.signature")[k])) for k in range(_SIGNATURE_WORDS))
+    apart = _slots_apart("a.signature", "b.signature")
     need = (F.col("a.n") + F.col("b.n")) * percent / (100 + percent)
     most = F.least("a.position", "b.position") + F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
     second = (

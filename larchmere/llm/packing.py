@@ -9,7 +9,7 @@ Pieces find their place by their rank among those of equal length.
 
 from __future__ import annotations
 
-import json
+import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
@@ -27,7 +27,7 @@ from larchmere.session import scratch_path
 
 CAPACITY = 4096
 # Token ids kept for words seen before; past this many, the memory is emptied.
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 18
 _ENCODED_TOGETHER = 200
 # Pieces ranked together; the number of ranking groups grows with the corpus.
 _RANKED_TOGETHER = 50_000
@@ -121,10 +121,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import WhitespaceSplit
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = WhitespaceSplit()
-        mark, vocab = json.loads(tokenizer_json)["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        mark, vocab = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.items() if mark and token.endswith(mark)]] = True
         self.symbols = dict(enumerate(byte_symbols())) | {0x20: " "}
@@ -220,7 +221,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, end_token: int = 1, ca
     with ``keep_ids``, the ``ids`` themselves."""
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = TextEncoder(tokenizer_json, end_token)
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", 1 << 20):
             rows = [
                 (k, a // capacity, a, ids[a : a + capacity])
                 for k, ids in enumerate(encode(batch.column("text")))
