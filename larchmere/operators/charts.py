@@ -4,9 +4,10 @@ driver-side frame per period."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larchmere.functions.dates import month_from_index, period_label
 from larchmere.functions.text import format_count
 from larchmere.operators.lookups import join_district_attributes
 from larchmere.operators.ranking import TOP_DISTRICTS_PER_MONTH_SQL, TOP_DISTRICTS_PER_YEAR_SQL
@@ -35,10 +36,11 @@ def monthly_chart_data(
     Frame i is month (i mod 12) + 1 of year base_year + i div 12. The year
     filter prunes store folders; a district without a colour fails the job.
     """
-    frame = (F.col("year") - base_year) * 12 + F.col("month").cast("int") - 1
+    month = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
+    frame = F.months_between(month, month_from_index(F.lit(0), base_year))
     last_year = base_year + (months - 1) // 12
     window_rows = store.where(F.col("year").between(base_year, last_year)).where(
-        frame.between(0, months - 1)
+        month.between(month_from_index(F.lit(0), base_year), month_from_index(F.lit(months - 1), base_year))
     )
     ranked = rerank(window_rows.withColumn("frame", frame.cast("int")), ["frame"])
     series = leaderboard_series(ranked, ["frame"])
@@ -47,6 +49,18 @@ def monthly_chart_data(
     )
 
 
+def frame_coverage(spark: SparkSession, store: DataFrame, base_year: int = 2008, months: int = 132) -> DataFrame:
+    """The month that each of ``months`` frames shows and how many rows the
+    monthly ``store`` holds for it, so that gaps show before charting."""
+    month = month_from_index("frame", base_year)
+    frames = spark.range(months).select(F.col("id").cast("int").alias("frame")).select(
+        "frame", F.year(month).alias("year"), F.date_format(month, "MM").alias("month"), period_label(month, "month").alias("dot"))
+    stored = store.groupBy(F.col("year").cast("int").alias("year"), F.format_string("%02d", F.col("month").cast("int")).alias("month")).agg(
+        F.count("*").alias("stored_rows"))
+    return frames.join(stored, ["year", "month"], "left").select(
+        "frame", "year", "month", "dot", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"))
+
+
 def yearly_chart_data(store: DataFrame, colors: DataFrame, first: int = 1995, last: int = 2018) -> DataFrame:
     """Chart rows for the stored years ``first`` to ``last`` of a yearly store;
     the frame is the year. The year filter prunes store folders."""

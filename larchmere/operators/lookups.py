@@ -1,11 +1,8 @@
 """Dimension lookups that must not lose rows.
 
 A leaderboard row without a colour, or a detection without a class name, is an
-error rather than a silently dropped row: the lookup is a left join and a miss
-raises when the row is produced.
-
-A dimension is broadcast only after its size is checked; a larger one takes
-the shuffle join instead.
+error rather than a silently dropped row: the lookup is a left join, and a row
+that finds nothing fails the job whichever columns are then used.
 """
 
 from __future__ import annotations
@@ -15,20 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds at most ``rows`` rows; reads at most ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows,
-    otherwise unchanged (the planner then shuffles both sides)."""
-    return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
-
 
 def join_required(
     df: DataFrame,
@@ -36,7 +19,6 @@ def join_required(
     on: Sequence[str],
     attribute: str,
     what: str,
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-joins ``dim`` on ``on`` and fails the job when a row finds no
     ``attribute`` (a null key never matches). ``dim`` keys must be unique and its
@@ -44,22 +26,17 @@ def join_required(
     keys = list(on)
     found = "__found"
     right = dim.select(*keys, F.col(attribute), F.lit(True).alias(found))
-    joined = df.join(sized_broadcast(right, max_rows), keys, "left")
+    joined = df.join(right, keys, "left")
     key_text = F.concat_ws(", ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
-    # The check sits in a projection of the attribute: a filter on the right
-    # side would let the optimizer turn the outer join into an inner one.
-    checked = F.when(
-        F.col(found).isNull(), F.raise_error(F.concat(F.lit(f"no {what} for key: "), key_text))
-    ).otherwise(F.col(attribute))
-    return joined.withColumn(attribute, checked).drop(found)
+    # As a condition, the check stays in the plan when no column of ``dim`` is used.
+    missing = F.raise_error(F.concat(F.lit(f"no {what} for key: "), key_text)).cast("boolean")
+    return joined.where(F.when(F.col(found).isNull(), missing).otherwise(F.lit(True))).drop(found)
 
 
-def join_district_attributes(
-    df: DataFrame, dim: DataFrame, attribute: str = "color", max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def join_district_attributes(df: DataFrame, dim: DataFrame, attribute: str = "color") -> DataFrame:
     """Attaches a per-district attribute (a colour) by exact district name.
 
     Names are not normalised: ``MARLOWE`` and ``CITY OF MARLOWE`` are separate
     keys. A district missing from ``dim``, or a null district, fails the job.
     """
-    return join_required(df, dim, ["district"], attribute, "district " + attribute, max_rows)
+    return join_required(df, dim, ["district"], attribute, "district " + attribute)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from larchmere.functions.dates import TRANSFER_DATE_SQL, parse_transfer_date
 from larchmere.functions.text import format_count
-from larchmere.operators.lookups import sized_broadcast
 from larchmere.operators.sales import FIRST_YEAR, LAST_YEAR
 from larchmere.sources.sales import SALES_COLUMNS
 
@@ -95,7 +94,7 @@ def district_lookup_gaps(df: DataFrame, colors: DataFrame) -> DataFrame:
         F.sum("n").alias("rows"), F.count("county").alias("counties")
     )
     keys = colors.select("district").distinct()
-    return per_district.join(sized_broadcast(keys), "district", "left_anti").select(
+    return per_district.join(keys, "district", "left_anti").select(
         "district", "rows", "counties"
     )
 

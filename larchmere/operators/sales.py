@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larchmere.sources.sales import SALES_COLUMNS
 from larchmere.functions.dates import (
     TRANSFER_DATE_SQL,
     parse_transfer_date,
@@ -208,6 +209,39 @@ def count_by_county_year(df: DataFrame) -> DataFrame:
     )
 
 
+def current_sales(sales: DataFrame) -> DataFrame:
+    """One row per sale after its change and deletion records.
+
+    A sale is a transaction id with an addition record and no deletion record;
+    its change record stands for it if there is one. Of several different
+    records the greatest counts, compared column by column.
+    """
+    row = F.struct(*sales.columns)
+    latest = sales.groupBy("transaction_id").agg(
+        F.max(F.when(F.col("record_status") == "A", row)).alias("added"),
+        F.max(F.when(F.col("record_status") == "C", row)).alias("changed"),
+        F.max(F.col("record_status") == "D").alias("deleted"),
+    )
+    kept = latest.where(F.col("added").isNotNull() & ~F.coalesce("deleted", F.lit(False)))
+    return kept.select(F.coalesce("changed", "added").alias("sale")).select("sale.*")
+
+
+def net_district_counts(
+    sales: DataFrame, county: str = DEFAULT_COUNTY, grain: str = "month", first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
+    """Per period and district of one county: ``raw_count``, its sale records of
+    every kind, and ``net_count``, its sales after changes and deletions."""
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        day = parse_transfer_date("date_of_transfer")
+        dated = rows.where(F.col("county") == county).withColumn("day", day).where(F.year("day").between(first, last))
+        return dated.groupBy(F.trunc("day", grain).alias("period"), "district").agg(F.count("*").alias(name))
+
+    both = counts(sales, "raw_count").withColumn("net_count", F.lit(0).cast("long")).unionByName(
+        counts(current_sales(sales), "net_count").withColumn("raw_count", F.lit(0).cast("long")))
+    summed = both.groupBy("period", "district").agg(F.sum("raw_count").alias("raw_count"), F.sum("net_count").alias("net_count"))
+    return summed.where("raw_count > 0").select("period", period_label("period", grain).alias("dot"), "district", "raw_count", "net_count")
+
+
 # Reference queries in DuckDB SQL over a ``price_paid`` view.
 
 FILTER_COUNTY_SQL = "SELECT * FROM price_paid WHERE county = 'GREATER LONDON'"
@@ -257,3 +291,25 @@ COUNTY_YEAR_SALE_COUNTS_SQL = f"""
 SELECT county, CAST(year({TRANSFER_DATE_SQL}) AS INTEGER) AS year, count(*) AS count
 FROM price_paid GROUP BY ALL
 """
+
+NET_DISTRICT_COUNTS_SQL = f"""
+WITH marked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id, record_status
+    ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in SALES_COLUMNS)}) AS nth,
+    bool_or(record_status = 'A') OVER w AS added, bool_or(record_status = 'D') OVER w AS deleted,
+    bool_or(record_status = 'C') OVER w AS changed
+  FROM price_paid WINDOW w AS (PARTITION BY transaction_id)
+), net AS (
+  SELECT * FROM marked WHERE nth = 1 AND added AND NOT coalesce(deleted, false)
+    AND record_status = CASE WHEN changed THEN 'C' ELSE 'A' END
+), raw_counts AS (
+  SELECT date_trunc('month', {TRANSFER_DATE_SQL})::DATE AS period, district, count(*) AS n FROM price_paid
+  WHERE county = 'GREATER LONDON' AND year({TRANSFER_DATE_SQL}) BETWEEN 1995 AND 2018 GROUP BY ALL
+), net_counts AS (
+  SELECT date_trunc('month', {TRANSFER_DATE_SQL})::DATE AS period, district, count(*) AS n FROM net
+  WHERE county = 'GREATER LONDON' AND year({TRANSFER_DATE_SQL}) BETWEEN 1995 AND 2018 GROUP BY ALL
+)
+SELECT r.period, strftime(r.period, '%m/%Y') AS dot, r.district, r.n AS raw_count, coalesce(c.n, 0) AS net_count
+FROM raw_counts r LEFT JOIN net_counts c ON r.period = c.period AND r.district IS NOT DISTINCT FROM c.district
+"""

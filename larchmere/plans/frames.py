@@ -37,9 +37,17 @@ def ingest_frames(spark: SparkSession, landing: str, target: str, checkpoint: st
 
 
 def landed_images(spark: SparkSession, landing: str) -> DataFrame:
-    """Decoded landing images (batch) with the frame id from each file name."""
+    """Decoded landing images (batch) with the frame id from each file name.
+    :func:`unnumbered_images` lists those whose name holds none."""
     images = frame_source.read_frames(spark, landing, streaming=False)
-    return images.withColumn("frame_id", frame_source.frame_id_from_path("origin"))
+    return images.withColumn("frame_id", frame_source.frame_id_from_path("origin")).where("frame_id IS NOT NULL")
+
+
+def unnumbered_images(spark: SparkSession, landing: str) -> DataFrame:
+    """``origin`` of the landing images that no job processes because their name
+    holds no frame id, to be set aside and renamed."""
+    images = frame_source.read_frames(spark, landing, streaming=False).select("origin")
+    return images.where(frame_source.frame_id_from_path("origin").isNull())
 
 
 def preprocess_frames(spark: SparkSession, landing: str) -> DataFrame:

@@ -92,33 +92,20 @@ def housing_profile_report(spark: SparkSession, csv_uri: str, seed: int = SEED)
     """Profiles housing CSV (header, inferred types) as read (``raw``) and after a
     seeded random reordering with the label divided by 1,000 (``scaled``).
 
-    Non-missing values are counted first; they are the ``count`` column. No
-    statistic depends on row order, so the reordering (``random_order`` with
-    ``seed``) would change nothing but cost a shuffle of the table in each pass;
-    both stages come from the same passes over the rows as read: every column
-    once, plus the rescaled label.
+    The non-missing values are counted before anything else; they are the
+    ``count`` column. The reordered rows are stored once for the profile's passes.
     """
     raw = scan_csv_inferred(spark, csv_uri)
-    non_null = profiling.count_non_null(raw)
-    cols = _profiled_columns(raw)
-    labels = {f"raw:{c}": F.col(c) for c in cols}
-    labels[f"scaled:{LABEL}"] = F.col(LABEL).cast("double") / F.lit(float(LABEL_DIVISOR))
-    stats = profiling.describe(raw, labels, exact=True)
-    stage_col = F.split(F.col("column"), ":", 2)
-    split = stats.select(
-        stage_col[0].alias("stage"), stage_col[1].alias("col"),
-        "mean", "std", "min", "q25", "q50", "q75", "max",
-    )
-    # Columns other than the label have the same statistics in both stages.
-    stages = F.when(
-        (F.col("stage") == "raw") & (F.col("col") != LABEL), F.array(F.lit("raw"), F.lit("scaled"))
-    ).otherwise(F.array(F.col("stage")))
-    both = split.select(
-        F.explode(stages).alias("stage_out"), "col", "mean", "std", "min", "q25", "q50", "q75", "max"
-    ).withColumnRenamed("stage_out", "stage")
-    return both.join(non_null.withColumnRenamed("column", "col"), "col").select(
-        "stage", F.col("col").alias("column"), F.col("non_null").alias("count"),
-        "mean", "std", "min", "q25", "q50", "q75", "max",
+    counted = profiling.count_non_null(raw)
+    non_null = spark.createDataFrame(counted.collect(), counted.schema)  # one row per column
+    prepared = profiling.scale_column(profiling.random_order(raw, seed), LABEL, LABEL_DIVISOR).checkpoint()
+    stages = [
+        profiling.describe(rows, {c: F.col(c).cast("double") for c in _profiled_columns(rows)}, exact=True)
+        .withColumn("stage", F.lit(stage))
+        for stage, rows in (("raw", raw), ("scaled", prepared))
+    ]
+    return stages[0].unionByName(stages[1]).drop("count").join(non_null, "column").select(
+        "stage", "column", F.col("non_null").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max",
     )
 
 

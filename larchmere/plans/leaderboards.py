@@ -250,3 +250,13 @@ def refresh_yearly_leaderboard(
         )
     stored = store.read_store(spark, target, monthly=False)
     return store.rerank(stored, ["year"]).select("year", "dot", "district", "count", "rank")
+
+
+def month_from_index(spark: SparkSession, store_uri: str, base_year: int = 2008, months: int = 132) -> DataFrame:
+    """The month of each animation frame and the rows a monthly store holds for it."""
+    return charts.frame_coverage(spark, store.read_store(spark, store_uri, monthly=True), base_year, months)
+
+
+def net_district_sale_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly district counts after changes and deletions, next to the raw counts."""
+    return sales.net_district_counts(read_table(spark, root, "price_paid"))

@@ -42,13 +42,13 @@ def read_frames(
     uri: str,
     streaming: bool = True,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = "*.png",
+    file_pattern: str | None = None,
     recursive: bool = True,
 ) -> DataFrame:
     """Decoded images from the files at ``uri``: ``origin, height, width,
     n_channels, data``. Files are found in every subfolder (cameras nest
-    retries and backfills at any depth) when ``recursive``, and only names
-    matching ``file_pattern``. As a stream, each new file is read once (the
+    retries and backfills at any depth) when ``recursive``; ``file_pattern``
+    restricts their names. As a stream, each new file is read once (the
     source remembers the paths it has seen) and ``max_files_per_trigger``
     bounds a micro-batch; invalid images are dropped."""
     reader = spark.readStream if streaming else spark.read
@@ -57,6 +57,8 @@ def read_frames(
         reader = reader.option("recursiveFileLookup", "true")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
+    if streaming:  # else files a week older than the newest one seen are passed over
+        reader = reader.option("maxFileAge", "36500d")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     images = reader.load(uri)
@@ -71,9 +73,9 @@ def read_frames(
 
 def frame_id_from_path(path: Column | str) -> Column:
     """The frame number a landing file name carries: the hexadecimal digits
-    before ``.png``."""
+    before its suffix; null without any."""
     c = F.col(path) if isinstance(path, str) else path
-    digits = F.regexp_extract(c, r"([0-9A-Fa-f]+)\.png$", 1)
+    digits = F.regexp_extract(c, r"([0-9A-Fa-f]+)\.[^./]*$", 1)
     return F.when(digits != "", F.conv(digits, 16, 10).cast("long"))
 
 

@@ -38,9 +38,17 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # A quote inside a quoted value is written twice, and a backslash is an
+    # ordinary character. A line break always ends a record, so that large
+    # files can be split between tasks.
+    "escape": '"',
     "multiLine": "false",
 }
 
+# Files count as new however old their timestamp is; by default a stream
+# passes over files a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def scan_sales_csv(spark: SparkSession, uri: str) -> DataFrame:
     """Read headerless sale CSV into the 16 declared string columns.
@@ -76,7 +84,7 @@ def stream_sales_csv(spark: SparkSession, uri: str, max_files_per_trigger: int |
     16 declared string columns. Each file is read once."""
     reader = (
         spark.readStream.schema(SALES_SCHEMA)
-        .options(header="false", enforceSchema="true", **_CSV_OPTIONS)
+        .options(header="false", enforceSchema="true", maxFileAge=MAX_FILE_AGE, **_CSV_OPTIONS)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

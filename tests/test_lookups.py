@@ -1,7 +1,6 @@
 import pytest
 
-from larchmere.operators.lookups import has_at_most, join_district_attributes, sized_broadcast
-from tests.conftest import plan_text
+from larchmere.operators.lookups import join_district_attributes
 
 
 def test_attaches_colour_by_exact_name(spark):
@@ -19,11 +18,8 @@ def test_missing_colour_fails(spark, district):
         join_district_attributes(board, colors).collect()
 
 
-def test_broadcast_only_below_the_row_limit(spark):
-    small = spark.range(5)
-    assert has_at_most(small, 5) and not has_at_most(small, 4)
-    big = spark.range(100)
-    joined = spark.range(1000).join(sized_broadcast(big, max_rows=10), "id")
-    assert "BroadcastHashJoin" not in plan_text(joined) or "AdaptiveSparkPlan" in plan_text(joined)
-    joined_small = spark.range(1000).join(sized_broadcast(small, max_rows=10), "id")
-    assert "Broadcast" in plan_text(joined_small)
+def test_missing_colour_fails_without_the_colour_column(spark):
+    board = spark.createDataFrame([("MARLOWE", 3), ("Marlowe", 1)], "district string, count bigint")
+    colors = spark.createDataFrame([("MARLOWE", "#000001")], "district string, color string")
+    with pytest.raises(Exception, match="no district color"):
+        join_district_attributes(board, colors).count()
