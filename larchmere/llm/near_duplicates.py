@@ -31,6 +31,10 @@ _COUNTED_TOGETHER = 1 << 22
 _MOST_COMMON = 1 << 18
 # Words of the signature that rules out most pairs before their sets are read.
 _SIGNATURE_WORDS = 8
+# Sets with more shingles than this also have a wider one, which tells them
+# apart where 512 slots can't.
+_WIDE_FROM = 400
+_WIDE_WORDS = 128
 
 
 def common_shingles(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -55,24 +59,31 @@ def common_shingles(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     return counted.orderBy(F.desc("n"), "shingle").limit(_MOST_COMMON).select("shingle")
 
 
+def _parities(shingles: np.ndarray, words: int) -> np.ndarray:
+    """The parity of the number of shingles in each of ``64 * words`` slots."""
+    slots = (shingles >> np.uint64(40)).astype(np.int64) % (64 * words)
+    return np.packbits(np.bincount(slots, minlength=64 * words).astype(np.uint8) & 1).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, common: np.ndarray, percent: int, width: int = SHINGLE_WORDS, whole: np.ndarray | None = None) -> DataFrame:
     """Each document's shingle set: ``set_id`` (a hash of the set; null if it
     is empty), its size ``n``, its prefix in the common order and its
     ``signature``: the parity of the number of shingles in each of 512 slots,
-    so that two sets differ in at least as many shingles as slots. With
+    so that two sets differ in at least as many shingles as slots. Large sets
+    have a ``wide`` signature too. With
     ``whole``, only texts whose ``text_id`` passes that filter, and whole sets."""
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = WordScanner(SPACED)
         for batch in blocks(batches, "text"):
             if whole is not None:
                 batch = batch.filter(pa.array(passes(whole, batch.column("text_id").to_numpy().view(np.uint64))))
-            ids, sizes, shingles, parities = [], [], [], []
+            ids, sizes, shingles, parities, wide = [], [], [], [], []
             for found in text_shingles(scan(batch.column("text")), width):
                 own = np.unique(found)
                 ids.append(int(mix(mix(own).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0]) if len(own) else None)
                 sizes.append(len(own))
-                slots = (own >> np.uint64(40)).astype(np.int64) % (64 * _SIGNATURE_WORDS)
-                parities.append(np.packbits(np.bincount(slots, minlength=64 * _SIGNATURE_WORDS).astype(np.uint8) & 1))
+                parities.append(_parities(own, _SIGNATURE_WORDS))
+                wide.append(_parities(own, _WIDE_WORDS) if len(own) > _WIDE_FROM and whole is None else None)
                 if whole is None:
                     own = own[np.argsort(passes(common, own), kind="stable")][: len(own) - -(-percent * len(own) // 100) + 1]
                 shingles.append(own.view(np.int64))
@@ -83,10 +94,11 @@ def shingle_sets(docs: DataFrame, common: np.ndarray, percent: int, width: int =
                 "set_id": pa.array(ids, pa.int64()), "n": pa.array(sizes, pa.int64()), "shingles": lists,
                 "signature": pa.ListArray.from_arrays(
                     pa.array(np.arange(len(ids) + 1) * _SIGNATURE_WORDS, pa.int32()),
-                    pa.array(np.concatenate([*parities, np.zeros(0, np.uint8)]).view(np.int64)))})
+                    pa.array(np.concatenate([*parities, np.zeros(0, np.int64)]))),
+                "wide": pa.array(wide, pa.list_(pa.int64()))})
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(build, f"key {kind}, text_id long, set_id long, n long, shingles array<long>, signature array<long>")
+    return docs.mapInArrow(build, f"key {kind}, text_id long, set_id long, n long, shingles array<long>, signature array<long>, wide array<long>")
 
 
 def _with_hubs(shared: DataFrame, percent: int) -> DataFrame:
@@ -107,10 +119,13 @@ def _slots_apart(a: str, b: str) -> Column:
 
 def plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` that their sizes and signatures don't rule out."""
-    known = texts.select("set_id", "n", "signature")
-    both = pairs.join(known.toDF("a", "n_a", "bits_a"), "a").join(known.toDF("b", "n_b", "bits_b"), "b")
-    most_apart = (F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent)
-    return both.where(_slots_apart("bits_a", "bits_b") <= most_apart + 1e-6).select("a", "b")
+    known = texts.select("set_id", "n", "signature", "wide")
+    both = pairs.join(known.toDF("a", "n_a", "bits_a", "wide_a"), "a").join(known.toDF("b", "n_b", "bits_b", "wide_b"), "b")
+    most_apart = (F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent) + 1e-6
+    differing = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return both.where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                      & (_slots_apart("bits_a", "bits_b") <= most_apart)
+                      & (F.coalesce(differing, F.lit(0)) <= most_apart)).select("a", "b")
 
 
 def verified_links(spark: SparkSession, docs: DataFrame, texts: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
@@ -143,7 +158,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = MIN_PER
     docs = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
     sets = stored(spark, shingle_sets(docs, hash_filter(common_shingles(docs, width)), percent, width), "prefixes")
     full = sets.where("n > 0").withColumn("prefix_id", F.xxhash64("shingles"))
-    texts = full.groupBy("set_id", "n", "prefix_id").agg(F.min("text_id").alias("text_id"), F.min("signature").alias("signature"))
+    texts = full.groupBy("set_id", "n", "prefix_id").agg(F.min("text_id").alias("text_id"), F.min("signature").alias("signature"), F.min("wide").alias("wide"))
     texts = stored(spark, texts, "set-texts")
 
     # One group for each prefix and size, named by its least set.
@@ -177,7 +192,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = MIN_PER
                & (apart <= F.col("a.n") + F.col("b.n") - 2 * need + 1e-6))
         .select(*_pairs("a.set_id", "b.set_id")).distinct().join(first, ["a", "b"], "left_anti")
     )
-    second = stored(spark, second, "pairs")
+    second = stored(spark, plausible(second, texts, percent), "pairs")
     links = links.union(verified_links(spark, docs, texts, second, percent, width))
     parts = stored(spark, components(spark, links), "components")
 
