@@ -87,11 +87,11 @@ def test_sales_csv_round_trip_keeps_values(spark, workdir):
     ]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SALES_COLUMNS))
     path = os.path.join(workdir, "sales")
-    df.write.options(header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
+    df.write.options(header="false", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
     assert as_rows(scan_sales_csv(spark, path).collect()) == as_rows(rows)
     with_header = os.path.join(workdir, "with_header")
     df.repartition(2).write.options(
-        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(with_header)
     back = scan_csv_with_header(spark, with_header + "/part-*.csv")
     assert back.columns == list(SALES_COLUMNS)
@@ -129,3 +129,12 @@ def test_periods_are_written_by_several_tasks(spark, sf, workdir):
     writers = {os.path.basename(p).split("-")[1] for p in _data_files(target)}
     assert len(writers) > 1
     assert len(_data_files(target)) == board.select("year").distinct().count()
+
+
+def test_standard_quoting_is_read_exactly(spark, workdir):
+    # A made-up record: a doubled quote, a comma and a trailing backslash inside quotes.
+    path = os.path.join(workdir, "quoted.csv")
+    with open(path, "w") as file:
+        file.write('id,1,2018-01-01,,D,N,F,"THE ""OLD"" MILL, 2","UNIT\\",,,,DIST,COUNTY,A,A\n')
+    row = scan_sales_csv(spark, path).first()
+    assert (row.paon, row.saon, row.district, row.county) == ('THE "OLD" MILL, 2', "UNIT\\", "DIST", "COUNTY")
