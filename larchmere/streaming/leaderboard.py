@@ -4,15 +4,17 @@ The stream keeps one running count per (month, district) in the state store,
 so a late record for an earlier month updates that month. Each trigger emits
 the full count table, which holds one row per month and district and so does
 not grow with the number of records, and the leaderboard is re-ranked from it
-and published in a new folder per trigger (``epoch=N``); readers take the
-latest. Counts live in the checkpointed state, so a restart neither loses nor
-double counts records, and replaying a trigger rewrites only that trigger's
-own folder with the same board. Earlier boards stay until their owner expires
-them.
+and written to a new folder below ``boards``. Once that is done, a row in the
+table ``published`` names the folder, and readers take the latest one named, so
+they never see half a board. Counts live in the checkpointed state, so a restart
+neither loses nor double counts records; a replayed trigger publishes the same
+board again. Earlier boards stay until their owner expires them.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,9 +54,11 @@ def start_monthly_leaderboard(
     counts = count_periods(sales, "month", county, first, last)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # Each trigger publishes a complete board in its own folder; a replayed
-        # trigger rewrites only the folder this stream made for that trigger.
-        monthly_leaderboard(batch, n).write.mode("overwrite").parquet(f"{target}/epoch={epoch_id}")
+        folder = uuid4().hex
+        monthly_leaderboard(batch, n).write.parquet(f"{target}/boards/{folder}")
+        # One row is one file, which appears whole or not at all.
+        named = batch.sparkSession.createDataFrame([(epoch_id, folder)], "epoch long, folder string")
+        named.coalesce(1).write.mode("append").parquet(f"{target}/published")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -69,8 +73,6 @@ def start_monthly_leaderboard(
 
 
 def read_leaderboard(spark: SparkSession, target: str) -> DataFrame:
-    """The latest published leaderboard: the board of the last trigger. Only the
-    folder names are read to find it."""
-    boards = spark.read.parquet(target)
-    latest = boards.agg(F.max("epoch")).first()[0]
-    return boards.where(F.col("epoch") == latest).drop("epoch")
+    """The latest published leaderboard: the board of the last finished trigger."""
+    latest = spark.read.parquet(f"{target}/published").agg(F.max_by("folder", "epoch")).first()[0]
+    return spark.read.parquet(f"{target}/boards/{latest}")

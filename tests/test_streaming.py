@@ -48,6 +48,10 @@ def test_stream_leaderboard_equals_batch_and_survives_restart(spark, sf, workdir
     start_monthly_leaderboard(stream_sales_csv(spark, incoming, 2), target, ckpt).awaitTermination()
     assert as_rows(read_leaderboard(spark, target).collect()) == expected
 
+    # A newer board whose write has not finished is not read.
+    read_leaderboard(spark, target).limit(1).write.parquet(os.path.join(target, "boards", "unfinished"))
+    assert as_rows(read_leaderboard(spark, target).collect()) == expected
+
 
 def _stored_outputs(path):
     def load():
