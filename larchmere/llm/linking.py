@@ -20,9 +20,14 @@ def stored(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+def repeated_values(rows: DataFrame, column: str, spread_by: str | None = None) -> DataFrame:
     """The rows whose value in ``column`` occurs again. All columns are longs
-    without nulls, and rows with equal values lie together in the result."""
+    without nulls, and rows with equal values lie together in the result.
+
+    With ``spread_by``, tasks take ranges of both columns, so that a value of
+    very many rows is shared out. The first and the last row of each task stay
+    then, whether or not their value occurs again.
+    """
     names = rows.columns
 
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,9 +37,9 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
         def again(part: list[np.ndarray], after: np.ndarray) -> pa.RecordBatch:
             value, same = part[sought], np.zeros(len(part[0]) + 1, bool)
-            same[0] = value[0] == before
+            same[0] = value[0] == before or bool(spread_by) and before is None
             same[1:-1] = value[1:] == value[:-1]
-            same[-1] = value[-1] in after
+            same[-1] = value[-1] in after or bool(spread_by) and not len(after)
             return pa.record_batch([p[same[:-1] | same[1:]] for p in part], names)
 
         for batch in batches:
@@ -46,7 +51,8 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
         if len(held[0]):
             yield again(held, held[0][:0])
 
-    return rows.repartition(column).sortWithinPartitions(column).mapInArrow(repeated, rows.schema)
+    dealt = rows.repartitionByRange(column, spread_by) if spread_by else rows.repartition(column)
+    return dealt.sortWithinPartitions(column).mapInArrow(repeated, rows.schema)
 
 
 def _to_least(links: DataFrame) -> DataFrame:

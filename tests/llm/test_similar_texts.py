@@ -2,7 +2,7 @@ import random
 import re
 
 from larchmere.llm.decontamination import find_contamination
-from larchmere.llm.linking import components
+from larchmere.llm.linking import components, repeated_values
 from larchmere.llm.near_duplicates import near_duplicates
 from larchmere.llm.passages import chain, cut_passages, repeated_passages
 
@@ -22,6 +22,15 @@ def test_components_of_a_path_a_star_and_a_pair(spark):
     assert got == {i: 0 for i in range(21)} | {100 + i: 100 for i in range(9)} | {50: 50, 51: 50}
 
 
+def test_repeated_values_are_kept_however_rows_are_dealt(spark):
+    rows = [(k % 50 if k < 3000 else k, k) for k in range(4000)] + [(7, k) for k in range(5000, 15000)]
+    table = spark.createDataFrame(rows, "value long, key long").repartition(5)
+    again = {r for r in rows if r[0] < 50}
+    assert sorted(map(tuple, repeated_values(table, "value").collect())) == sorted(again)
+    spread = list(map(tuple, repeated_values(table, "value", "key").collect()))
+    assert len(set(spread)) == len(spread) and again <= set(spread) <= set(rows)
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     texts = {100 + i: " ".join(_edited(_words(120, i % 4), i % 7 / 100, i)) for i in range(60)}
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
