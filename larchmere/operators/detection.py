@@ -150,25 +150,9 @@ def distinct_frames(outputs: DataFrame) -> DataFrame:
     return outputs.dropDuplicates(["frame_id"])
 
 
-def spread_frames(outputs: DataFrame, min_partitions: int) -> tuple[DataFrame, bool]:
-    """Frames ready for the per-frame expressions, and whether repeated frames
-    are already dropped.
-
-    A large table scans into many tasks and is used as it is; repeats are
-    dropped later from the small per-candidate results. When the scan yields
-    fewer than ``min_partitions`` tasks (a few large row groups), the frames are
-    hash-partitioned by id so the array work spreads over the cores, and the
-    repeats are dropped on the way without another exchange.
-    """
-    if outputs.rdd.getNumPartitions() >= min_partitions:
-        return outputs, False
-    return outputs.repartition(min_partitions, "frame_id").dropDuplicates(["frame_id"]), True
-
-
-def flatten_candidates(outputs: DataFrame, unique_frames: bool = False) -> DataFrame:
+def flatten_candidates(outputs: DataFrame) -> DataFrame:
     """One row per candidate: ``frame_id, layer, row, cand_idx, values``."""
-    frames = outputs if unique_frames else distinct_frames(outputs)
-    return frames.select(
+    return distinct_frames(outputs).select(
         "frame_id", F.inline(candidate_array(F.col("layers")))
     ).select(
         "frame_id", F.col("layer").cast("int").alias("layer"), F.col("row").cast("int").alias("row"),
@@ -176,28 +160,26 @@ def flatten_candidates(outputs: DataFrame, unique_frames: bool = False) -> DataF
     )
 
 
-def _per_candidate(rows: DataFrame, unique_frames: bool) -> DataFrame:
+def _per_candidate(rows: DataFrame) -> DataFrame:
     # Repeated frames give identical candidate rows; the small per-candidate
     # result is deduplicated instead of the large layer arrays.
-    return rows if unique_frames else rows.dropDuplicates(["frame_id", "cand_idx"])
+    return rows.dropDuplicates(["frame_id", "cand_idx"])
 
 
-def best_class(outputs: DataFrame, unique_frames: bool = False) -> DataFrame:
+def best_class(outputs: DataFrame) -> DataFrame:
     """Every candidate's best class and confidence."""
     rows = outputs.select("frame_id", F.inline(scored_array(F.col("layers")))).select(
         "frame_id", F.col("cand_idx").cast("int").alias("cand_idx"), "class_id", "confidence"
     )
-    return _per_candidate(rows, unique_frames)
+    return _per_candidate(rows)
 
 
-def filter_confidence(
-    outputs: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, unique_frames: bool = False
-) -> DataFrame:
+def filter_confidence(outputs: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """The candidates whose confidence passes ``threshold``."""
     rows = outputs.select("frame_id", F.inline(passing_array(F.col("layers"), threshold))).select(
         "frame_id", F.col("cand_idx").cast("int").alias("cand_idx"), "class_id", "confidence"
     )
-    return _per_candidate(rows, unique_frames)
+    return _per_candidate(rows)
 
 
 def _cast_kept(df: DataFrame) -> DataFrame:
@@ -207,13 +189,11 @@ def _cast_kept(df: DataFrame) -> DataFrame:
     )
 
 
-def decode_boxes(
-    outputs: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, unique_frames: bool = False
-) -> DataFrame:
+def decode_boxes(outputs: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Passing candidates with their pixel boxes on the original frame."""
     boxes = decoded_array(F.col("layers"), F.col("frame_w"), F.col("frame_h"), threshold)
     rows = outputs.select("frame_id", F.inline(boxes))
-    return _per_candidate(_cast_kept(rows), unique_frames)
+    return _per_candidate(_cast_kept(rows))
 
 
 def kept_boxes(
@@ -226,11 +206,10 @@ def kept_boxes(
 
 
 def suppress_overlaps(
-    outputs: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, iou_threshold: float = IOU_THRESHOLD,
-    unique_frames: bool = False,
+    outputs: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, iou_threshold: float = IOU_THRESHOLD
 ) -> DataFrame:
     """Kept boxes of every frame, repeated frames counted once."""
-    return _per_candidate(kept_boxes(outputs, threshold, iou_threshold), unique_frames)
+    return _per_candidate(kept_boxes(outputs, threshold, iou_threshold))
 
 
 def join_class_names(df: DataFrame, names: DataFrame) -> DataFrame:

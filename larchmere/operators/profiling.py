@@ -3,15 +3,13 @@ seeded shuffles and rescaling.
 
 Missing means null or NaN throughout, as in pandas.
 
-Exact quartiles are found without holding a column's values in one task. The
-first pass computes counts, moments and approximate quantiles just below and
-above each wanted rank (an approximate quantile's rank is off by at most
-n / accuracy), with more quantiles cutting each bracket into slices. The
-second pass counts the values under each bracket and keeps only the distinct
-values inside it. A few totals per slice, read on the driver, locate the
-slices holding the wanted ranks; only their values are ranked. A column whose
-bracket missed a rank (the error bound says none can) is recounted over its
-whole range.
+Exact quartiles are found without holding a column's values in one task, by
+the same three passes whatever the table's size. The first computes counts,
+moments and approximate quantiles around each wanted rank, which cut the column
+into slices, thin ones near the rank. The second counts the values of each slice
+and so finds the slices that hold the wanted ranks. The third ranks the values
+of those slices only. The slices cover the whole column, so an inexact quantile
+makes a wider slice be ranked, never a wrong quartile.
 """
 
 from __future__ import annotations
@@ -25,15 +23,10 @@ from pyspark.sql.types import DoubleType, FloatType
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Relative rank error of the bracketing quantiles; brackets are two errors wide
-# on each side.
-BRACKET_ACCURACY = 10_000
 APPROX_ACCURACY = 10_000
-WHOLE_RANGE_ROWS = 8 * BRACKET_ACCURACY
-# Half-width of a bracket, in sketch errors, and the slices a bracket is cut
-# into so that only the slices holding the wanted ranks are sorted.
-BRACKET_MARGIN = 2.0
-SUB_BUCKETS = 16
+# Where slices are cut, in rank errors (n / APPROX_ACCURACY) to both sides of
+# each wanted rank.
+SLICE_CUTS = (0, 1, 2, 16, 128, 1024)
 
 
 def present(df: DataFrame, name: str) -> Column:
@@ -122,172 +115,86 @@ def _stat_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select(*out)
 
 
-def _long(wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``(j, v)``: one row per present value of each wide column ``c<j>``."""
-    return wide.select(
-        F.inline(F.array(*[F.struct(F.lit(j).alias("j"), F.col(c).alias("v")) for j, c in enumerate(names)]))
-    ).where(F.col("v").isNotNull())
+def _cut_probabilities() -> list[float]:
+    """Where to cut slices around each quartile, as many for each, ascending."""
+    cuts = sorted({side * cut / APPROX_ACCURACY for cut in SLICE_CUTS for side in (-1, 1)})
+    return [min(1.0, max(0.0, p + cut)) for p in QUARTILES for cut in cuts]
 
 
-def _pick(values: Sequence, j: Column) -> Column:
-    """``values[j]`` for a column index ``j``, as a literal lookup."""
-    return F.element_at(F.array(*[F.lit(v).cast("double") for v in values]), j + 1)
+def _slice_of(v: Column, cuts: Sequence[float]) -> Column:
+    """How many of the ascending ``cuts`` are not above ``v``."""
+    number = F.when(v < cuts[0], 0)
+    for k, cut in enumerate(cuts[1:], 1):
+        number = number.when(v < cut, k)
+    return number.otherwise(len(cuts))
 
 
-def _bracket_counts(wide: DataFrame, names: Sequence[str], lo, hi) -> tuple[DataFrame, list[Column]]:
-    """One pass over the values: per column, how many lie under each bracket,
-    and the distinct values inside any bracket with their multiplicity.
-    Returns the checkpointed counts and the per-quartile bracket tests."""
-    k = len(QUARTILES)
-    j, v = F.col("j"), F.col("v")
-    inside = [(v >= _pick(lo[i], j)) & (v <= _pick(hi[i], j)) for i in range(k)]
-    any_inside = inside[0]
-    for cond in inside[1:]:
-        any_inside = any_inside | cond
-    counted = (
-        _long(wide, names)
-        .groupBy(j, F.when(any_inside, v).alias("bv"))
-        .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            *[F.sum(F.when(v < _pick(lo[i], j), 1).otherwise(0)).alias(f"below{i}") for i in range(k)],
-        )
-        .withColumnRenamed("bv", "v")
-        # Small (a bracket's distinct values plus one row per column) and read
-        # more than once; written once to the shared folder instead of rescanning.
-        .checkpoint(eager=True)
-    )
-    return counted, inside
-
-
-def _sub_bucket(bounds: list, j: Column, v: Column) -> Column:
-    """Index of the slice of a bracket holding ``v``: the last boundary not
-    above ``v``, the top slice closed. ``bounds[x]`` are column x's ascending
-    boundaries."""
-    if all(len(bx) == 2 for bx in bounds):
-        # Every bracket is one slice (small columns): no search needed.
-        return F.lit(0)
-    arr = F.element_at(F.array(*[F.array(*[F.lit(float(b)) for b in bx]) for bx in bounds]), j + 1)
-    return F.least(F.size(F.filter(arr, lambda b: b <= v)) - 1, F.size(arr) - 2)
-
-
-def _in_brackets(counted: DataFrame, inside: list[Column], bounds) -> DataFrame:
-    """``(j, i, sub, v, cnt)``: each distinct bracket value under each quartile
-    whose bracket holds it, with its slice of that bracket."""
-    j, v = F.col("j"), F.col("v")
-    k = len(QUARTILES)
-    per_quartile = F.array(*[
-        F.struct(F.lit(i).alias("i"), inside[i].alias("hit"), _sub_bucket(bounds[i], j, v).alias("sub"))
-        for i in range(k)
-    ])
-    return counted.where(v.isNotNull()).select("j", "v", "cnt", F.inline(per_quartile)).where("hit").drop("hit")
-
-
-def _locate(counted: DataFrame, inside: list[Column], bounds, pos) -> tuple[dict, list[int]]:
-    """For every (column, quartile): the slices holding its two ranks and the
-    count of values before the first of them; and the columns whose bracket
-    missed a rank (the sketch's error bound says none can). One small job
-    reads a few totals per column and slice."""
-    k = len(QUARTILES)
-    j, v = F.col("j"), F.col("v")
-    per_quartile = F.array(*[
+def _locate(wide: DataFrame, cuts: Mapping[int, Sequence], ranks: Mapping) -> dict:
+    """For every (column, quartile): the values between which its two ``ranks``
+    lie (from the first up to but not including the second; None without a
+    bound), and how many values lie before. The driver reads one total per slice."""
+    quartiles = range(len(QUARTILES))
+    numbered = [
         F.struct(
-            F.lit(i).alias("i"),
-            F.coalesce(inside[i], F.lit(False)).alias("hit"),
-            _sub_bucket(bounds[i], j, v).alias("sub"),
-            F.col(f"below{i}").alias("below"),
+            F.lit(x).alias("j"), F.col(f"c{x}").isNotNull().alias("held"),
+            *[_slice_of(F.col(f"c{x}"), cuts[x][i]).alias(f"s{i}") for i in quartiles],
         )
-        for i in range(k)
-    ])
-    totals = (
-        counted.select("j", "cnt", F.inline(per_quartile))
-        .groupBy("j", "i", F.when(F.col("hit"), F.col("sub")).alias("sub"))
-        .agg(F.sum(F.when(F.col("hit"), F.col("cnt")).otherwise(0)).alias("cnt"), F.sum("below").alias("below"))
-        .collect()
-    )
-    below: dict = {}
-    slices: dict = {}
+        for x in cuts
+    ]
+    slices = [f"s{i}" for i in quartiles]
+    totals = wide.select(F.inline(F.array(*numbered))).where("held").groupBy("j", *slices).count().collect()
+    sizes: dict = {}
     for r in totals:
-        key = (r["j"], r["i"])
-        below[key] = below.get(key, 0) + r["below"]
-        if r["sub"] is not None:
-            slices.setdefault(key, {})[r["sub"]] = r["cnt"]
-    chosen, missed = {}, set()
-    for (x, i), start in below.items():
-        if pos[i][x] is None:
-            continue
-        r_lo, r_hi = math.floor(pos[i][x]), math.ceil(pos[i][x])
-        found = {}
-        for sub, cnt in sorted(slices.get((x, i), {}).items()):
-            for name, rank in (("lo", r_lo), ("hi", r_hi)):
-                if name not in found and start <= rank < start + cnt:
-                    found[name] = (sub, start)
-            start += cnt
-        if "lo" not in found or "hi" not in found:
-            missed.add(x)
-        else:
-            chosen[(x, i)] = (found["lo"][0], found["hi"][0], found["lo"][1])
-    return chosen, sorted(missed)
+        for i in quartiles:
+            per_slice = sizes.setdefault((r["j"], i), {})
+            per_slice[r[f"s{i}"]] = per_slice.get(r[f"s{i}"], 0) + r["count"]
+    found = {}
+    for (x, i), per_slice in sizes.items():
+        start, held = 0, []
+        for number, size in sorted(per_slice.items()):
+            if start <= math.ceil(ranks[x, i]) and start + size > math.floor(ranks[x, i]):
+                held.append((number, start))
+            start += size
+        bounds = [None, *cuts[x][i], None]
+        found[x, i] = (bounds[held[0][0]], bounds[held[-1][0] + 1], held[0][1])
+    return found
 
 
 def _exact_quartiles(wide: DataFrame, names: Sequence[str], summary) -> DataFrame:
-    """``(j, q0, q1, q2)``: exact quartiles of each wide column, from the
-    bracketing quantiles and counts in ``summary`` (the first pass's one row).
-
-    Each bracket is cut into slices at approximate quantiles of the first
-    pass. The per-slice counts locate the slices holding the wanted ranks, so
-    only the values of those slices are ranked."""
+    """``(j, q0, q1, q2)``: exact quartiles of each wide column, from the counts
+    and approximate quantiles in ``summary`` (the first pass's one row)."""
     k = len(QUARTILES)
-    n = [summary[f"{c}_n"] for c in names]
-    # Below WHOLE_RANGE_ROWS values a column's bracket is its whole range: the
-    # approximate rank error is then under a few ranks and could miss, while
-    # ranking every value is cheap. Above it the error margin is at least
-    # four ranks on each side.
-    whole = [float("-inf"), float("inf")]
-    bounds = [[list(whole) for _ in names] for _ in range(k)]
-    for x, c in enumerate(names):
-        br = summary[f"{c}_br"]
-        if br is not None and n[x] >= WHOLE_RANGE_ROWS:
-            for i in range(k):
-                bounds[i][x] = list(br[i * (SUB_BUCKETS + 1):(i + 1) * (SUB_BUCKETS + 1)])
-
-    pos = [[p * (m - 1) if m else None for m in n] for p in QUARTILES]
-
-    def count_and_locate():
-        lo = [[b[0] for b in bounds[i]] for i in range(k)]
-        hi = [[b[-1] for b in bounds[i]] for i in range(k)]
-        counted, inside = _bracket_counts(wide, names, lo, hi)
-        in_bracket = _in_brackets(counted, inside, bounds)
-        return (in_bracket, *_locate(counted, inside, bounds, pos))
-
-    in_bracket, chosen, missed = count_and_locate()
-    if missed:
-        # The brackets hold the wanted ranks by the sketch's error bound; if one
-        # ever misses, its column is recounted over its whole range rather than
-        # a wrong quartile returned.
-        for x in missed:
-            for i in range(k):
-                bounds[i][x] = list(whole)
-        in_bracket, chosen, missed = count_and_locate()
+    result = "j int, " + ", ".join(f"q{i} double" for i in range(k))
+    filled = [x for x, c in enumerate(names) if summary[f"{c}_n"]]
+    if not filled:
+        return wide.sparkSession.createDataFrame([], result)
+    ranks = {(x, i): p * (summary[f"c{x}_n"] - 1) for x in filled for i, p in enumerate(QUARTILES)}
+    each = len(_cut_probabilities()) // k
+    cuts = {x: [summary[f"c{x}_cuts"][i * each:(i + 1) * each] for i in range(k)] for x in filled}
+    found = _locate(wide, cuts, ranks)
+
+    held = []
+    for (x, i), (low, high, _) in found.items():
+        v = F.col(f"c{x}")
+        inside = (v >= low if low is not None else F.lit(True)) & (v < high if high is not None else F.lit(True))
+        held.append(F.struct(F.lit(x).alias("j"), F.lit(i).alias("i"), F.when(inside, v).alias("v")))
+    values = wide.select(F.inline(F.array(*held))).where("v IS NOT NULL").groupBy("j", "i", "v").agg(F.count("*").alias("cnt"))
 
-    targets = wide.sparkSession.createDataFrame(
-        [(x, i, lo_sub, hi_sub, before, float(pos[i][x])) for (x, i), (lo_sub, hi_sub, before) in chosen.items()],
-        "j int, i int, sub_lo int, sub_hi int, before bigint, pos double",
-    )
     # One row per column and quartile: a bounded broadcast.
-    ranked = in_bracket.join(F.broadcast(targets), ["j", "i"]).where(
-        F.col("sub").between(F.col("sub_lo"), F.col("sub_hi"))
+    targets = wide.sparkSession.createDataFrame(
+        [(x, i, before, float(ranks[x, i])) for (x, i), (_, _, before) in found.items()],
+        "j int, i int, before bigint, pos double",
     )
     w = Window.partitionBy("j", "i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("cum", F.col("before") + F.sum("cnt").over(w))
-    found = ranked.groupBy("j", "i").agg(
+    ranked = values.join(F.broadcast(targets), ["j", "i"]).withColumn("cum", F.col("before") + F.sum("cnt").over(w))
+    around = ranked.groupBy("j", "i").agg(
         F.min(F.when(F.col("cum") > F.floor("pos"), F.col("v"))).alias("v_lo"),
         F.min(F.when(F.col("cum") > F.ceil("pos"), F.col("v"))).alias("v_hi"),
         F.first("pos").alias("pos"),
     )
     q = F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))
-    per_quartile = found.select("j", "i", q.alias("q"))
-    return per_quartile.groupBy("j").pivot("i", list(range(k))).agg(F.first("q")).select(
-        "j", *[F.col(str(x)).alias(f"q{x}") for x in range(k)]
+    return around.select("j", "i", q.alias("q")).groupBy("j").pivot("i", list(range(k))).agg(F.first("q")).select(
+        "j", *[F.col(str(i)).alias(f"q{i}") for i in range(k)]
     )
 
 
@@ -319,11 +226,7 @@ def describe(
             F.max(c).alias(f"{c}_max"),
         ]
     if exact:
-        delta = BRACKET_MARGIN / BRACKET_ACCURACY
-        probs = []
-        for p in QUARTILES:
-            probs += [min(1.0, max(0.0, p - delta + 2 * delta * s / SUB_BUCKETS)) for s in range(SUB_BUCKETS + 1)]
-        aggs += [F.percentile_approx(c, probs, BRACKET_ACCURACY).alias(f"{c}_br") for c in names]
+        aggs += [F.percentile_approx(c, _cut_probabilities(), APPROX_ACCURACY).alias(f"{c}_cuts") for c in names]
     else:
         aggs += [F.percentile_approx(c, list(QUARTILES), APPROX_ACCURACY).alias(f"{c}_q") for c in names]
     first = wide.agg(*aggs)
@@ -345,8 +248,8 @@ def describe(
         ])))
         return rows
 
-    # The first pass yields one row of a few numbers per column. The second
-    # pass needs its brackets as constants, and the per-column statistics are
+    # The first pass yields one row of a few numbers per column. The later
+    # passes need its quantiles as constants, and the per-column statistics are
     # returned from these numbers rather than by running the pass again.
     summary = first.first()
     base = df.sparkSession.createDataFrame(

@@ -147,17 +147,12 @@ def test_counts_per_class_and_camera(spark, sf):
     assert per_cam == {(None if isinstance(k[0], float) else k[0], k[1]): (v.d, v.f) for k, v in expected.iterrows()}
 
 
-def test_repeated_frames_count_once_on_both_paths(spark, sf):
+def test_repeated_frames_count_once(spark, sf):
     outputs = spark.read.parquet(f"{sf}/model_outputs.parquet").select("frame_id", "frame_w", "frame_h", "layers")
+    once = outputs.dropDuplicates(["frame_id"])
     doubled = outputs.unionByName(outputs).repartition(16)
-    wide, unique = detection.spread_frames(doubled, 4)
-    assert not unique
-    narrow, unique_narrow = detection.spread_frames(doubled.coalesce(1), 8)
-    assert unique_narrow and narrow.count() == outputs.select("frame_id").distinct().count()
-    once = as_rows(detection.suppress_overlaps(outputs).collect())
-    assert as_rows(detection.suppress_overlaps(wide).collect()) == once
-    assert as_rows(detection.suppress_overlaps(narrow, unique_frames=True).collect()) == once
-    assert as_rows(detection.best_class(wide).collect()) == as_rows(detection.best_class(narrow, True).collect())
+    for step in (detection.suppress_overlaps, detection.best_class):
+        assert as_rows(step(doubled).collect()) == as_rows(step(once).collect())
 
 
 def test_scan_class_names_from_files(spark, workdir):

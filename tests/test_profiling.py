@@ -35,46 +35,37 @@ def test_describe_matches_reference_sql(spark, sf, duck):
     assert_same_rows(housing.describe_numeric(spark, sf), duck, profiling.DESCRIBE_NUMERIC_SQL)
 
 
-def test_exact_quartiles_through_brackets(spark, data_dir, monkeypatch):
-    # Force the bracketed path (normally used only for large columns) and a
-    # coarse sketch, so that brackets are wide and many values repeat.
-    monkeypatch.setattr(profiling, "WHOLE_RANGE_ROWS", 0)
-    monkeypatch.setattr(profiling, "BRACKET_ACCURACY", 200)
+@pytest.mark.parametrize("accuracy", [10_000, 200, 20])
+def test_exact_quartiles_of_whole_table(spark, data_dir, monkeypatch, accuracy):
+    # A coarse sketch cuts slices far from the wanted ranks.
+    monkeypatch.setattr(profiling, "APPROX_ACCURACY", accuracy)
     df = read_table(spark, f"{data_dir}/sf0.1", "housing")
     cols = [c for c in df.columns if c != "row_id"]
     got = {r.column: r for r in profiling.describe(df, cols).collect()}
     pdf = df.toPandas()
     for c in cols:
-        s = pdf[c].dropna()
-        q = np.quantile(s.to_numpy(), [0.25, 0.5, 0.75])
-        assert got[c]["count"] == len(s)
-        for x, name in zip(q, ("q25", "q50", "q75")):
-            assert math.isclose(got[c][name], x, rel_tol=1e-12, abs_tol=1e-12), (c, name)
+        values = pdf[c].dropna().to_numpy()
+        assert got[c]["count"] == len(values)
+        expected = list(np.quantile(values, [0.25, 0.5, 0.75]))
+        assert [got[c].q25, got[c].q50, got[c].q75] == pytest.approx(expected, rel=1e-12), c
 
 
-def test_sliced_brackets_with_many_repeated_values(spark, monkeypatch):
-    monkeypatch.setattr(profiling, "WHOLE_RANGE_ROWS", 0)
-    monkeypatch.setattr(profiling, "BRACKET_ACCURACY", 100)
+def test_exact_quartiles_with_many_repeated_values(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "APPROX_ACCURACY", 100)
     rng = np.random.default_rng(4)
-    xs = np.concatenate([rng.integers(0, 7, 3000), rng.normal(3, 2, 500)]).astype(float)
+    xs = np.concatenate([rng.integers(0, 7, 3000), rng.normal(3, 2, 500), [np.inf, -np.inf]]).astype(float)
     df = spark.createDataFrame([(float(x),) for x in xs], "x double").repartition(6)
     r = profiling.describe(df, ["x"]).first()
     assert [r.q25, r.q50, r.q75] == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.75])), rel=1e-12)
 
 
-def test_missed_brackets_are_recounted(spark, data_dir, monkeypatch):
-    # Zero-width brackets from a coarse sketch miss their ranks; the columns
-    # concerned must be recounted over their whole range, still exactly.
-    monkeypatch.setattr(profiling, "WHOLE_RANGE_ROWS", 0)
-    monkeypatch.setattr(profiling, "BRACKET_ACCURACY", 20)
-    monkeypatch.setattr(profiling, "BRACKET_MARGIN", 0.0)
-    df = read_table(spark, f"{data_dir}/sf0.01", "housing")
-    cols = [c for c in df.columns if c != "row_id"]
-    got = {r.column: r for r in profiling.describe(df, cols).collect()}
-    pdf = df.toPandas()
-    for c in cols:
-        q = np.quantile(pdf[c].dropna().to_numpy(), [0.25, 0.5, 0.75])
-        assert [got[c].q25, got[c].q50, got[c].q75] == pytest.approx(list(q), rel=1e-12), c
+def test_quartiles_rank_only_the_slices_that_hold_them(spark):
+    wide = spark.range(200_000).select(F.col("id").cast("double").alias("c0"))
+    cuts = {0: [[49_000.0, 51_000.0], [99_000.0, 101_000.0], [149_000.0, 150_000.0]]}
+    ranks = {(0, i): p * 199_999 for i, p in enumerate(profiling.QUARTILES)}
+    # The last quartile lies between two slices: both are kept.
+    assert profiling._locate(wide, cuts, ranks) == {
+        (0, 0): (49_000.0, 51_000.0, 49_000), (0, 1): (99_000.0, 101_000.0, 99_000), (0, 2): (149_000.0, None, 149_000)}
 
 
 def test_approximate_quartiles_are_close_in_rank(spark, sf):
