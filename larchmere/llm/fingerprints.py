@@ -130,10 +130,14 @@ def likeness(a: Paragraphs, b: Paragraphs, size: int = CELLS) -> np.ndarray:
     total = a.count + b.count
     differing, todo = np.zeros(len(total), np.int64), np.arange(len(total))
     while len(todo):
-        own_a, own_b = _pick(a, todo), _pick(b, todo)
-        found, whole = peel(sketch(own_a, size).minus(sketch(own_b, size)))
-        differing[todo[whole]] = found[whole]
-        todo, size = todo[~whole], size * 2
+        # Each digest recovered empties a cell, so fewer cells than that can't do.
+        large = np.abs(a.count - b.count)[todo] > size
+        now, todo = todo[~large], todo[large]
+        if len(now):
+            found, whole = peel(sketch(_pick(a, now), size).minus(sketch(_pick(b, now), size)))
+            differing[now[whole]] = found[whole]
+            todo = np.concatenate((todo, now[~whole]))
+        size *= 2
     return np.where(total > 0, (total - differing) / np.maximum(total + differing, 1), 1.0)
 
 
