@@ -78,3 +78,12 @@ def test_shared_passages_are_found_and_cut(spark, docs, no_docs):
     assert cut[61].split(", ")[:12] == _words(12, 8) and "changed" not in cut[61]
     assert all(cut[r.doc_id] == r.text for r in table.collect() if r.doc_id != 61)
     assert repeated_passages(spark, no_docs).count() == 0
+
+
+def test_passages_of_lines_that_stand_in_various_earlier_documents(spark):
+    lines = [_words(9, 100 + k) for k in range(6)]
+    passage = sum(lines, [])
+    rows = [(k, _words(20, 200 + k) + line + _words(20, 300 + k)) for k, line in enumerate(lines)]
+    rows += [(10, _words(15, 20) + passage[:45] + _words(9, 21)), (11, _words(30, 22) + passage), (12, passage + _words(30, 23))]
+    found = repeated_passages(spark, spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
+    assert (12, 11, 0, 54, 30, 84) in [tuple(r) for r in found.collect()]
