@@ -87,3 +87,9 @@ def test_passages_of_lines_that_stand_in_various_earlier_documents(spark):
     rows += [(10, _words(15, 20) + passage[:45] + _words(9, 21)), (11, _words(30, 22) + passage), (12, passage + _words(30, 23))]
     found = repeated_passages(spark, spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
     assert (12, 11, 0, 54, 30, 84) in [tuple(r) for r in found.collect()]
+
+
+def test_neighbouring_lines_of_different_documents_are_no_passage(spark):
+    lines = [_words(22, 400 + k) for k in range(3)]
+    rows = [(k, _words(20, 500 + k) + line + _words(20, 600 + k)) for k, line in enumerate(lines)] + [(9, sum(lines, []))]
+    assert repeated_passages(spark, spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")).count() == 0
