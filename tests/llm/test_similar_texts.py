@@ -93,3 +93,13 @@ def test_neighbouring_lines_of_different_documents_are_no_passage(spark):
     lines = [_words(22, 400 + k) for k in range(3)]
     rows = [(k, _words(20, 500 + k) + line + _words(20, 600 + k)) for k, line in enumerate(lines)] + [(9, sum(lines, []))]
     assert repeated_passages(spark, spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")).count() == 0
+
+
+def test_passages_with_inserted_and_deleted_words_are_found(spark):
+    rows = []
+    for k in range(20):
+        own = _words(64, 700 + k)
+        edited = own[:15] + ["added"] + own[15:30] + own[31:46] + ["added"] + own[46:]
+        rows += [(k, _words(20, 800 + k) + own + _words(20, 900 + k)), (100 + k, _words(20, 1000 + k) + edited)]
+    found = repeated_passages(spark, spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
+    assert {(r.doc_id, r.other) for r in found.collect()} == {(100 + k, k) for k in range(20)}
