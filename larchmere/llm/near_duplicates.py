@@ -176,7 +176,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = MIN_PER
     parts = stored(spark, components(spark, links), "components")
 
     # Shingles whose groups, expanded to their members, still lie in several components.
-    expanded = shared.join(members.toDF("set_id", "member"), "set_id", "left").select(
+    # Members of a group that shares no shingle with others meet at their first one.
+    alone = postings.where("position = 0").join(members.where("leader != set_id").select(F.col("leader").alias("set_id")).distinct(), "set_id").join(
+        shared.select("set_id"), "set_id", "left_anti")
+    expanded = shared.unionByName(alone).join(members.toDF("set_id", "member"), "set_id", "left").select(
         "shingle", F.coalesce("member", "set_id").alias("set_id"), "n", "position")
     labelled = expanded.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", F.coalesce("component", "set_id"))
     split = labelled.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")

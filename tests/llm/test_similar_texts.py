@@ -48,6 +48,15 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+def test_short_texts_that_differ_at_the_end_link_without_a_common_leader(spark):
+    # Of 12 shingles, the first two texts of each three share 11, and 10 with the last.
+    stems = {k: " ".join(_words(14, 2000 + k)) for k in range(60)}
+    parts = [spark.createDataFrame([(3 * k + n, f"{stem} {end}") for k, stem in stems.items()], "doc_id long, text string")
+             for n, end in enumerate(["a b", "a c", "d e"])]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark, parts[0].union(parts[1]).union(parts[2])).collect()}
+    assert got == {i: i - (i % 3 == 1) for i in range(180)}
+
+
 def test_contamination_equals_brute_force(spark, docs, no_docs):
     item = _words(25, 1)
     items = [(1, " ".join(item)), (2, "Fox, jumps"), (3, None), (4, ""), (5, " ".join(item)), (None, "lazy dog")]
