@@ -2,7 +2,7 @@
 
 Every license below gives three rules, from surest to weakest: an SPDX tag, a
 grant ("licensed under ..."), and the bare name. A rule's pattern runs only on
-texts that hold the license's keyword. Where detections overlap, the surer one
+texts that hold the words of the license's keyword. Where detections overlap, the surer one
 stays and whatever lies inside it is dropped.
 """
 
@@ -26,7 +26,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# SPDX identifier, a keyword that every mention holds in lower case, and how
+# SPDX identifier, words that every mention holds in lower case, and how
 # texts write the name. Versioned names stand before the general ones.
 LICENSES = [
     ("AGPL-3.0", "affero", r"(?:GNU )?Affero (?:General Public|GPL) Licen[sc]e,? ?(?:version |v\.? ?)?3(?:\.0)?"),
@@ -158,7 +158,7 @@ class LicenseScanner:
         """Detections in ``text``, which in lower case is ``lower``, by position."""
         found = [
             (rule.priority, m.start(), m.end(), rule)
-            for keyword, rules in self.by_keyword.items() if keyword in lower
+            for keyword, rules in self.by_keyword.items() if all(word in lower for word in keyword.split())
             for rule, pattern in rules
             for m in pattern.finditer(text)
         ]

@@ -32,6 +32,12 @@ def test_licenses(spark, docs):
     assert len(signature_rules()) > 200 and scan_licenses(docs).count() == docs.count()
 
 
+def test_license_names_across_lines(spark):
+    texts = ["GNU General\nPublic License version 3", "Creative  Commons Attribution 4.0", "Open\tDatabase License"]
+    rows = scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [[d.label for d in r.detections] for r in rows] == [["gpl-3.0"], ["cc-by"], ["odbl-1.0"]]
+
+
 def test_toxicity_on_made_up_insults(spark, docs, no_docs):
     filler = "the weather over there was fine again and nobody saw the boat leave"
     rows = [(i, f"{filler} {'you wretched nincompoop' if i % 3 == 0 else 'my friend'} {i}", int(i % 3 == 0)) for i in range(120)]
