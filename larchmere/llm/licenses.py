@@ -31,14 +31,23 @@ PHRASES = {
 LICENSES = [
     ("AGPL-3.0", "affero", r"(?:GNU )?Affero (?:General Public|GPL) Licen[sc]e,? ?(?:version |v\.? ?)?3(?:\.0)?"),
     ("AGPL-1.0", "affero", r"Affero General Public Licen[sc]e,? ?(?:version |v\.? ?)?1(?:\.0)?"),
+    ("AGPL-3.0", "affero", r"(?:GNU )?Affero General Public Licen[sc]e,? as published by the Free Software Foundation[,;:]? (?:either )?version 3(?:\.0)?"),
+    ("AGPL", "affero", r"(?:GNU )?Affero General Public Licen[sc]e"),
     ("AGPL", "agpl", r"(?:GNU )?AGPL(?:[- ]?v?\d(?:\.\d)?)?"),
     ("LGPL-3.0", "lesser", r"(?:GNU )?Lesser General Public Licen[sc]e,? ?(?:version |v\.? ?)?3(?:\.0)?"),
     ("LGPL-2.1", "lesser", r"(?:GNU )?Lesser General Public Licen[sc]e,? ?(?:version |v\.? ?)?2\.1"),
     ("LGPL-2.0", "library", r"(?:GNU )?Library General Public Licen[sc]e(?:,? ?(?:version |v\.? ?)?2(?:\.0)?)?"),
+    ("LGPL-3.0", "lesser", r"(?:GNU )?Lesser General Public Licen[sc]e,? as published by the Free Software Foundation[,;:]? (?:either )?version 3(?:\.0)?"),
+    ("LGPL-2.1", "lesser", r"(?:GNU )?Lesser General Public Licen[sc]e,? as published by the Free Software Foundation[,;:]? (?:either )?version 2\.1"),
+    ("LGPL", "lesser", r"(?:GNU )?Lesser General Public Licen[sc]e"),
     ("LGPL", "lgpl", r"(?:GNU )?LGPL(?:[- ]?v?\d(?:\.\d)?)?"),
     ("GPL-3.0", "general public", r"(?:GNU )?General Public Licen[sc]e,? ?(?:version |v\.? ?)?3(?:\.0)?"),
     ("GPL-2.0", "general public", r"(?:GNU )?General Public Licen[sc]e,? ?(?:version |v\.? ?)?2(?:\.0)?"),
     ("GPL-1.0", "general public", r"(?:GNU )?General Public Licen[sc]e,? ?(?:version |v\.? ?)?1(?:\.0)?"),
+    ("GPL-3.0", "general public", r"(?:GNU )?General Public Licen[sc]e,? as published by the Free Software Foundation[,;:]? (?:either )?version 3(?:\.0)?"),
+    ("GPL-2.0", "general public", r"(?:GNU )?General Public Licen[sc]e,? as published by the Free Software Foundation[,;:]? (?:either )?version 2(?:\.0)?"),
+    ("GPL-1.0", "general public", r"(?:GNU )?General Public Licen[sc]e,? as published by the Free Software Foundation[,;:]? (?:either )?version 1(?:\.0)?"),
+    ("GPL", "general public", r"(?:GNU )?General Public Licen[sc]e"),
     ("GPL", "gpl", r"(?:GNU )?GPL(?:[- ]?v?\d(?:\.\d)?)?"),
     ("GFDL-1.3", "documentation", r"(?:GNU )?Free Documentation Licen[sc]e,? ?(?:version |v\.? ?)?1\.3"),
     ("GFDL", "documentation", r"(?:GNU )?Free Documentation Licen[sc]e"),
@@ -57,6 +66,7 @@ LICENSES = [
     ("MPL-2.0", "mozilla", r"Mozilla Public Licen[sc]e,? ?(?:version |v\.? ?)?2(?:\.0)?"),
     ("MPL-1.1", "mozilla", r"Mozilla Public Licen[sc]e,? ?(?:version |v\.? ?)?1\.1"),
     ("MPL-1.0", "mozilla", r"Mozilla Public Licen[sc]e,? ?(?:version |v\.? ?)?1\.0"),
+    ("MPL", "mozilla", r"Mozilla Public Licen[sc]e"),
     ("EPL-2.0", "eclipse", r"Eclipse Public Licen[sc]e,? ?(?:version |v\.? ?|- v ?)?2(?:\.0)?"),
     ("EPL-1.0", "eclipse", r"Eclipse Public Licen[sc]e(?:,? ?(?:version |v\.? ?|- v ?)?1(?:\.0)?)?"),
     ("CDDL-1.1", "common development", r"Common Development and Distribution Licen[sc]e,? ?(?:version |v\.? ?)?1\.1"),

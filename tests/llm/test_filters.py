@@ -38,6 +38,15 @@ def test_license_names_across_lines(spark):
     assert [[d.label for d in r.detections] for r in rows] == [["gpl-3.0"], ["cc-by"], ["odbl-1.0"]]
 
 
+def test_license_headers_and_names_without_version(spark):
+    header = "the GNU {}General Public License as published by the Free Software\nFoundation; either version {} of the License, or any later version"
+    texts = {header.format("Lesser ", "2.1"): "lgpl-2.1", header.format("Lesser ", 3): "lgpl-3.0", header.format("Affero ", 3): "agpl-3.0",
+             header.format("", 2): "gpl-2.0", "the Lesser General Public License": "lgpl", "GNU Affero General Public License": "agpl",
+             "the Mozilla Public License": "mpl", "Mozilla Public License, v. 2.0": "mpl-2.0", "a General Public License": "gpl"}
+    rows = scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [[d.label for d in r.detections] for r in rows] == [[label] for label in texts.values()]
+
+
 def test_toxicity_on_made_up_insults(spark, docs, no_docs):
     filler = "the weather over there was fine again and nobody saw the boat leave"
     rows = [(i, f"{filler} {'you wretched nincompoop' if i % 3 == 0 else 'my friend'} {i}", int(i % 3 == 0)) for i in range(120)]
