@@ -28,10 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the least id."""
-    groups = near_duplicates(spark, docs)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies, the one with the least id.
+    Rows are told apart by number: ids may be null or repeated."""
+    # Stored, so that a row has the same number each time it is read.
+    rows = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(spark, rows.select(order.alias("place"), "text"), key="place")
+    copies = groups.where("component_id != place").select("place._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+from corpus_pipeline import drop_near_duplicates
 from larchmere.llm.decontamination import find_contamination
 from larchmere.llm.linking import components, repeated_values
 from larchmere.llm.near_duplicates import near_duplicates
@@ -57,6 +58,13 @@ def test_short_texts_that_differ_at_the_end_link_without_a_common_leader(spark):
     assert got == {i: i - (i % 3 == 1) for i in range(180)}
 
 
+def test_one_copy_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(_words(40, 3000 + k)) for k in range(3))
+    rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three), (3, ""), (3, "")]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, kept.collect())) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [(1, one), (2, two), (None, three), (3, ""), (3, "")])
+
+
 def test_contamination_equals_brute_force(spark, docs, no_docs):
     item = _words(25, 1)
     items = [(1, " ".join(item)), (2, "Fox, jumps"), (3, None), (4, ""), (5, " ".join(item)), (None, "lazy dog")]
