@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larchmere.llm.alignment import align_tokens
 from larchmere.llm.decontamination import find_contamination
 from larchmere.llm.licenses import scan_licenses
 from larchmere.llm.near_duplicates import near_duplicates
 from larchmere.llm.packing import pack_documents
 from larchmere.llm.passages import repeated_passages
-from larchmere.llm.token_counts import count_tokens, read_tokenizer
+from larchmere.llm.suffix_index import remove_repeated_bytes
+from larchmere.llm.token_counts import count_tokens, read_tokenizer, read_tokenizer_model
 from larchmere.llm.toxicity import score_toxicity, train_toxicity
 from larchmere.llm.url_filter import UrlRule, judge_urls
 from larchmere.sources.tables import read_table
@@ -79,3 +81,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that stand, perhaps edited, in an earlier document too."""
     return repeated_passages(spark, read_table(spark, root, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier documents."""
+    cut = remove_repeated_bytes(spark, read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Which tokens of two vocabularies cover the same bytes of each document."""
+    return align_tokens(spark, read_table(spark, root, "documents"), read_tokenizer("byte_bpe_50k.json"),
+                        read_tokenizer_model("piece_bpe_32k.model"))

@@ -138,3 +138,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     that the environment variable TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
+
+
+def read_tokenizer_model(name: str, folder: str | None = None) -> bytes:
+    """As :func:`read_tokenizer`, for files that aren't text."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
