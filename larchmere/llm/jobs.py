@@ -1,8 +1,8 @@
 """Jobs over a folder of Parquet tables: each takes ``(spark, root)``.
 
 The tables are ``documents`` (doc_id, text), ``benchmark`` (item_id, text),
-``labels`` (doc_id, toxic), ``conversations`` (conv_id, turn, role, text) and
-``pages`` (page_id, url). Tokenizer files come from the folder that the
+``labels`` (doc_id, toxic), ``conversations`` (conv_id, turn, role, text),
+``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). Tokenizer files come from the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -21,6 +21,7 @@ from larchmere.llm.suffix_index import remove_repeated_bytes
 from larchmere.llm.token_counts import count_tokens, read_tokenizer, read_tokenizer_model
 from larchmere.llm.toxicity import score_toxicity, train_toxicity
 from larchmere.llm.url_filter import UrlRule, judge_urls
+from larchmere.llm.whitening import whiten_embeddings
 from larchmere.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -93,3 +94,10 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Which tokens of two vocabularies cover the same bytes of each document."""
     return align_tokens(spark, read_table(spark, root, "documents"), read_tokenizer("byte_bpe_50k.json"),
                         read_tokenizer_model("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the four leading principal components. A deviation
+    that passes a long is null."""
+    white = whiten_embeddings(spark, read_table(spark, root, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))

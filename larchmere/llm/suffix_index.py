@@ -287,7 +287,7 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = MA
         .withColumn("crowded", F.count_if(~F.col("known")).over(near) > _CROWDED)
         .where("known OR contested").select("seed", "order", "tag", "place", "known", "crowded"))
     met = stored(spark, met, "stretches")
-    parts = _contested(spark, rows, met.where("NOT known"), length)
+    parts = stored(spark, _contested(spark, rows, met.where("NOT known"), length), "repeated-parts")
     found = met.where("known").select("order", "tag", "place").union(parts)
     spans = found.groupBy("order", "tag").agg(F.collect_list("place").alias("places"))
 
