@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larchmere.operators import profiling, regression
+from larchmere.operators import linear_model, profiling, regression
 from larchmere.sources.housing import scan_csv_inferred
 from larchmere.sources.tables import read_table
 
@@ -92,10 +92,11 @@ def housing_profile_report(spark: SparkSession, csv_uri: str, seed: int = SEED)
     """Profiles housing CSV (header, inferred types) as read (``raw``) and after a
     seeded random reordering with the label divided by 1,000 (``scaled``).
 
-    The non-missing values are counted before anything else; they are the
-    ``count`` column. The reordered rows are stored once for the profile's passes.
+    The typed rows are stored once, so that the text is parsed once, and so are the
+    reordered ones. The non-missing values are counted before anything else; they
+    are the ``count`` column.
     """
-    raw = scan_csv_inferred(spark, csv_uri)
+    raw = scan_csv_inferred(spark, csv_uri).checkpoint()
     counted = profiling.count_non_null(raw)
     non_null = spark.createDataFrame(counted.collect(), counted.schema)  # one row per column
     prepared = profiling.scale_column(profiling.random_order(raw, seed), LABEL, LABEL_DIVISOR).checkpoint()
@@ -109,6 +110,14 @@ def housing_profile_report(spark: SparkSession, csv_uri: str, seed: int = SEED)
     )
 
 
+def housing_value_model(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """House values in thousands, fitted on all other measures of four in five
+    blocks and predicted for all, so that the error on the others shows."""
+    df = _housing(spark, root)
+    features = [c for c in _profiled_columns(df) if c != LABEL]
+    return linear_model.value_model(df, features, LABEL, "row_id", LABEL_DIVISOR, seed)
+
+
 # Reference query in DuckDB SQL over a ``housing`` view.
 HOUSING_PROFILE_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{stage}' AS stage, * FROM ({profiling.describe_sql(expr, column)})"
