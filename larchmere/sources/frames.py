@@ -1,40 +1,33 @@
 """Camera frames: image files landing in a folder, and stored frame files.
 
-Landing files are decoded on the JVM by Spark's ``image`` source, in batch or
-as a stream; files that do not decode are dropped silently. Stored frame files
-(a binary column) are checked with :func:`png_is_complete`, so broken files
-can be quarantined and reported.
+One rule says which files are images: :func:`read_png`. Landing files that break
+it are passed over, in batch and as a stream, and stored frame files that do can
+be quarantined and reported.
 """
 
 from __future__ import annotations
 
-import sys
 import struct
+import sys
 import zlib
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType, IntegerType, StringType, StructField, StructType,
-)
 
 # The functions here run in Python workers. Pickling them by value ships their
 # code with each task, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spark's image struct: origin, height, width, nChannels, mode (OpenCV type
-# code) and data (pixels row by row, channels in BGR order).
-IMAGE_STRUCT = StructType([
-    StructField("origin", StringType(), True),
-    StructField("height", IntegerType(), True),
-    StructField("width", IntegerType(), True),
-    StructField("nChannels", IntegerType(), True),
-    StructField("mode", IntegerType(), True),
-    StructField("data", BinaryType(), True),
-])
-IMAGE_SCHEMA = StructType([StructField("image", IMAGE_STRUCT, True)])
+# What Spark's binary file source gives for each file.
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Decoded frames are about 1 MB each.
+_DECODED_TOGETHER = 8
 
 
 def read_frames(
@@ -46,13 +39,15 @@ def read_frames(
     recursive: bool = True,
 ) -> DataFrame:
     """Decoded images from the files at ``uri``: ``origin, height, width,
-    n_channels, data``. Files are found in every subfolder (cameras nest
-    retries and backfills at any depth) when ``recursive``; ``file_pattern``
-    restricts their names. As a stream, each new file is read once (the
-    source remembers the paths it has seen) and ``max_files_per_trigger``
-    bounds a micro-batch; invalid images are dropped."""
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.format("image").schema(IMAGE_SCHEMA).option("dropInvalid", True)
+    n_channels, data`` (pixels row by row, channels in the order blue, green,
+    red). Files are found in every subfolder (cameras nest retries and backfills
+    at any depth) when ``recursive``; ``file_pattern`` restricts their names. As
+    a stream, each new file is read once (the source remembers the paths it has
+    seen) and ``max_files_per_trigger`` bounds a micro-batch. Files that aren't
+    complete PNG images are passed over; :func:`invalid_frame_files` reports the
+    same ones."""
+    reader = spark.readStream.schema(_FILE_SCHEMA) if streaming else spark.read
+    reader = reader.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if file_pattern:
@@ -61,14 +56,23 @@ def read_frames(
         reader = reader.option("maxFileAge", "36500d")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    images = reader.load(uri)
-    return images.select(
-        F.col("image.origin").alias("origin"),
-        F.col("image.height").alias("height"),
-        F.col("image.width").alias("width"),
-        F.col("image.nChannels").alias("n_channels"),
-        F.col("image.data").alias("data"),
-    )
+    return decode_frames(reader.load(uri).select(F.col("path").alias("origin"), "content"))
+
+
+def decode_frames(files: DataFrame) -> DataFrame:
+    """``origin, height, width, n_channels, data`` of the complete PNG images in
+    ``content``, in batch or as a stream."""
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, _DECODED_TOGETHER):
+                part = batch.slice(k, _DECODED_TOGETHER)
+                images = [(o.as_py(), decode_png(c.as_py())) for o, c in zip(*part.columns, strict=True)]
+                rows = [(o, *i.shape, i.tobytes()) for o, i in images if i is not None]
+                columns = zip(*rows, strict=True) if rows else [[]] * 5
+                kinds = (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["origin", "height", "width", "n_channels", "data"])
+
+    return files.select("origin", "content").mapInArrow(decode, "origin string, height int, width int, n_channels int, data binary")
 
 
 def frame_id_from_path(path: Column | str) -> Column:
@@ -85,36 +89,48 @@ _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 
 
-def _scanline_bytes(width: int, height: int, bits_per_pixel: int, interlaced: bool) -> int:
-    def size(w: int, h: int) -> int:
-        return 0 if w == 0 or h == 0 else h * (1 + (w * bits_per_pixel + 7) // 8)
-    if not interlaced:
-        return size(width, height)
-    return sum(
-        size((width - x0 + dx - 1) // dx if width > x0 else 0, (height - y0 + dy - 1) // dy if height > y0 else 0)
-        for x0, y0, dx, dy in _ADAM7
-    )
+class PngImage(NamedTuple):
+    """A complete PNG: its header, its colour table if any, and its filtered rows."""
 
+    width: int
+    height: int
+    depth: int
+    color: int
+    passes: list[tuple[int, int, int, int]]  # x start, y start, x step, y step
+    palette: bytes
+    rows: bytes
 
-def png_is_complete(data: bytes | None) -> bool:
-    """True for a complete PNG: signature, a header chunk first, image data that
-    inflates to exactly the size the header declares, an end chunk, and a
-    correct checksum on every chunk."""
+
+def _pass_sizes(image: PngImage) -> list[tuple[int, int, int]]:
+    """The rows of each pass, the pixels in a row, and its bytes."""
+    out = []
+    for x0, y0, dx, dy in image.passes:
+        w, h = max(0, -(-(image.width - x0) // dx)), max(0, -(-(image.height - y0) // dy))
+        out.append((h if w else 0, w, -(-w * image.depth * _CHANNELS[image.color] // 8)))
+    return out
+
+
+def read_png(data: bytes | None) -> PngImage | None:
+    """The image in ``data`` if it is a complete PNG, else None: signature, a
+    header chunk first, image data that inflates to exactly the size the header
+    declares, an end chunk, and a correct checksum on every chunk."""
     if not data or data[:8] != _SIGNATURE:
-        return False
-    pos, header, idat, ended = 8, None, [], False
+        return None
+    pos, header, palette, idat, ended = 8, None, b"", [], False
     while pos + 12 <= len(data):
         length, kind = struct.unpack(">I4s", data[pos:pos + 8])
         end = pos + 12 + length
         if end > len(data):
-            return False
+            return None
         body = data[pos + 8:pos + 8 + length]
         if zlib.crc32(kind + body) != struct.unpack(">I", data[end - 4:end])[0]:
-            return False
+            return None
         if header is None and kind != b"IHDR":
-            return False
+            return None
         if kind == b"IHDR":
             header = body
+        elif kind == b"PLTE":
+            palette = body
         elif kind == b"IDAT":
             idat.append(body)
         elif kind == b"IEND":
@@ -122,17 +138,79 @@ def png_is_complete(data: bytes | None) -> bool:
             break
         pos = end
     if not ended or header is None or len(header) != 13 or not idat:
-        return False
+        return None
     width, height, depth, color, _, _, interlace = struct.unpack(">IIBBBBB", header)
     if color not in _CHANNELS:
-        return False
-    expected = _scanline_bytes(width, height, depth * _CHANNELS[color], interlace == 1)
+        return None
+    image = PngImage(width, height, depth, color, list(_ADAM7) if interlace == 1 else [(0, 0, 1, 1)], palette, b"")
+    expected = sum(h * (1 + size) for h, _, size in _pass_sizes(image))
     try:
         inflater = zlib.decompressobj()
-        pixels = inflater.decompress(b"".join(idat), expected + 1)
+        rows = inflater.decompress(b"".join(idat), expected + 1)
     except zlib.error:
-        return False
-    return len(pixels) == expected and inflater.eof
+        return None
+    return image._replace(rows=rows) if len(rows) == expected and inflater.eof else None
+
+
+def png_is_complete(data: bytes | None) -> bool:
+    """Whether :func:`read_png` finds an image."""
+    return read_png(data) is not None
+
+
+def _unfiltered(rows: np.ndarray, step: int) -> np.ndarray:
+    """Bytes of an image from rows that each begin with their filter: a byte is
+    stored less a guess from the bytes ``step`` to the left, above, and above
+    left. All pixels on a diagonal are done at once: their neighbours are known."""
+    filters, size = rows[:, 0], rows.shape[1] - 1
+    if not filters.any():
+        return rows[:, 1:]
+    high, wide = len(rows), -(-size // step)
+    stored = np.zeros((high, wide * step), np.int16)
+    stored[:, :size] = rows[:, 1:]
+    stored, out = stored.reshape(high, wide, step), np.zeros((high + 1, wide + 1, step), np.int16)
+    for diagonal in range(high + wide - 1):
+        y = np.arange(max(0, diagonal - wide + 1), min(high, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        near_left, near_up, near_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where((near_left <= near_up) & (near_left <= near_corner), left, np.where(near_up <= near_corner, up, corner))
+        guess = np.choose(filters[y][:, None], (np.zeros_like(left), left, up, (left + up) // 2, nearest))
+        out[y + 1, x + 1] = (stored[y, x] + guess) & 255
+    return out[1:, 1:].reshape(high, -1)[:, :size].astype(np.uint8)
+
+
+def decode_png(data: bytes | None) -> np.ndarray | None:
+    """Pixels of a complete PNG as an array (height, width, channels): gray, or
+    blue, green and red, with alpha if the file has it beside three colours.
+    Samples of 16 bits keep their upper half; None if the file isn't complete."""
+    image = read_png(data)
+    if image is None:
+        return None
+    channels, at = _CHANNELS[image.color], 0
+    pixels = np.zeros((image.height, image.width, channels), np.uint8)
+    for (x0, y0, dx, dy), (h, w, size) in zip(image.passes, _pass_sizes(image), strict=True):
+        if not h:
+            continue
+        rows = np.frombuffer(image.rows, np.uint8, h * (1 + size), at).reshape(h, 1 + size)
+        at += h * (1 + size)
+        if rows[:, 0].max() > 4:
+            return None
+        own = _unfiltered(rows, max(1, channels * image.depth // 8))
+        if image.depth == 16:
+            own = own[:, ::2]
+        elif image.depth < 8:
+            bits = np.unpackbits(own, axis=1)[:, : w * image.depth].reshape(h, w, image.depth)
+            own = bits @ (1 << np.arange(image.depth)[::-1]).astype(np.uint8)
+            if image.color == 0:
+                own = own * (255 // ((1 << image.depth) - 1))
+        pixels[y0::dy, x0::dx] = own.reshape(h, w, channels)
+    if image.color == 3:
+        table = np.zeros((256, 3), np.uint8)
+        table[: len(image.palette) // 3] = np.frombuffer(image.palette, np.uint8).reshape(-1, 3)
+        pixels = table[pixels[..., 0]]
+    if image.color == 4:
+        pixels = pixels[..., :1]
+    return pixels if pixels.shape[2] == 1 else pixels[..., [2, 1, 0, *range(3, pixels.shape[2])]]
 
 
 def png_complete(content: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Continuous detection on camera frames landing as image files.
 
-Each micro-batch decodes the new files on the JVM, preprocesses and scores
+Each micro-batch decodes the new files, then preprocesses and scores
 them in one Python pass with the caller's model (loaded once per task), and
 runs the detection chain as per-frame array expressions. Nothing is grouped
 across frames, so the stream keeps no state beyond the file source's list of

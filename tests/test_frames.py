@@ -1,4 +1,6 @@
 import os
+import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -6,7 +8,7 @@ from larchmere.operators import frames as frame_ops
 from larchmere.plans import frames as frame_jobs
 from larchmere.sources import frames as frame_source
 from larchmere.sources.tables import read_table
-from tests.pngs import png_bytes, solid_png
+from tests.pngs import chunk, png_bytes, solid_png
 
 
 def test_png_completeness():
@@ -140,3 +142,58 @@ def test_gray_and_alpha_frames_give_three_planes():
     bgra = bytes([0, 51, 255, 7] * (2 * 2))
     t = frame_ops.frame_tensor(bgra, 2, 2, 4, size=(2, 2))
     assert np.allclose(t[0], 1.0) and np.allclose(t[1], 0.2) and np.allclose(t[2], 0.0)
+
+
+def damaged_copies() -> dict[str, bytes]:
+    """Copies of one made-up frame, damaged in ways that a decoder may not mind."""
+    good = png_bytes(np.random.default_rng(3).integers(0, 256, (9, 7, 3)))
+    end, data = good.index(b"IEND"), good.index(b"IDAT")
+    flipped = bytearray(good)
+    flipped[-1] ^= 1  # checksum of the end chunk
+    summed = bytearray(good)
+    summed[end - 8] ^= 1  # checksum of the image data
+    return {"half": good[: len(good) // 2], "no-end": good[: end - 4], "cut-end": good[:-3], "end-sum": bytes(flipped),
+            "data-sum": bytes(summed), "no-data": good[: data - 4], "empty": b"", "good": good}
+
+
+def test_batch_stream_preprocessing_and_quarantine_agree(spark, workdir):
+    files = damaged_copies()
+    _land(workdir + "/landing", {f"cam/{k:016x}.png": data for k, data in enumerate(files.values())})
+    whole = [k for k, name in enumerate(files) if name == "good"]
+    images = frame_jobs.landed_images(spark, workdir + "/landing")
+    streamed = frame_jobs.ingest_frames(spark, workdir + "/landing", workdir + "/out", workdir + "/ckpt")
+    assert [r.frame_id for r in images.collect()] == whole
+    assert [r.frame_id for r in streamed.select(frame_source.frame_id_from_path("origin").alias("frame_id")).collect()] == whole
+    assert [r.frame_id for r in frame_jobs.preprocess_frames(spark, workdir + "/landing").collect()] == whole
+    stored = spark.createDataFrame(
+        [(k, "cam", "p", len(d), bytearray(d)) for k, d in enumerate(files.values())], "frame_id long, camera_id string, path string, length long, content binary")
+    assert sorted(r.frame_id for r in frame_source.invalid_frame_files(stored).collect()) == [k for k in range(len(files)) if k not in whole]
+
+
+@pytest.mark.parametrize("color, depth, interlace", [(2, 8, 0), (2, 8, 1), (0, 8, 0), (0, 2, 1), (3, 4, 0), (6, 8, 0), (4, 8, 1), (2, 16, 0)])
+def test_decoding_undoes_every_filter(color, depth, interlace):
+    """Encodes made-up pixels with each row filter in turn and decodes them."""
+    channels, rng = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[color], np.random.default_rng(color + depth)
+    high, wide, step = 11, 13, max(1, channels * depth // 8)
+    samples = rng.integers(0, 1 << depth, (high, wide, channels))
+    raw = b""
+    for x0, y0, dx, dy in frame_source._ADAM7 if interlace else [(0, 0, 1, 1)]:
+        part, above = samples[y0::dy, x0::dx], None
+        for k, row in enumerate(part if part.shape[1] else []):
+            bits = (row.reshape(-1, 1) >> np.arange(depth)[::-1]) & 1
+            line = [0] * step + np.packbits(bits).astype(int).tolist()
+            above = above or [0] * len(line)
+            raw += bytes([k % 5])
+            for i in range(step, len(line)):
+                a, b, c = line[i - step], above[i], above[i - step]
+                p = a + b - c
+                near = min((abs(p - a), 0, a), (abs(p - b), 1, b), (abs(p - c), 2, c))[2]
+                raw += bytes([(line[i] - (0, a, b, (a + b) // 2, near)[k % 5]) % 256])
+            above = line
+    palette = rng.integers(0, 256, (16, 3)).astype(np.uint8)
+    header = struct.pack(">IIBBBBB", wide, high, depth, color, 0, 0, interlace)
+    data = b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + (chunk(b"PLTE", palette.tobytes()) if color == 3 else b"")
+    data += chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+    expected = palette[samples[..., 0]] if color == 3 else samples >> 8 if depth == 16 else samples * (255 // ((1 << depth) - 1))
+    expected = expected[..., :1] if color in (0, 4) else expected[..., [2, 1, 0, *range(3, expected.shape[2])]]
+    assert np.array_equal(frame_source.decode_png(data), expected)
