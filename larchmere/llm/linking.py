@@ -3,7 +3,8 @@ and connected components."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,36 @@ from pyspark.sql import functions as F
 from larchmere.session import scratch_path
 
 
+# Tables that :func:`stored` wrote for the result now being worked out, if it is
+# one that :func:`settled` keeps.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def stored(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` written below the shared checkpoint folder and read again."""
-    path = scratch_path(spark, purpose)
+    path, passing = scratch_path(spark, purpose), _passing.get()
+    if passing is not None:
+        passing.append(path)
     frame.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """What ``build`` returns, stored. The tables that were stored on the way to it
+    are removed: they are often larger than the corpus."""
+    made: list[str] = []
+    before = _passing.set(made)
+    try:
+        path = scratch_path(spark, purpose)
+        build().write.parquet(path)
+    finally:
+        _passing.reset(before)
+        for table in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(table)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.read.parquet(path)
+
+
 def repeated_values(rows: DataFrame, column: str, spread_by: str | None = None) -> DataFrame:
     """The rows whose value in ``column`` occurs again. All columns are longs
     without nulls, and rows with equal values lie together in the result.

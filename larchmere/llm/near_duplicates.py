@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larchmere.llm.linking import components, repeated_values, stored
+from larchmere.llm.linking import components, repeated_values, settled, stored
 from larchmere.llm.words import SPACED, WordScanner, blocks, hash_filter, mix, passes, text_shingles
 
 SHINGLE_WORDS = 5
@@ -28,7 +28,8 @@ MIN_PERCENT = 75
 # times or more may be common. The order needs no exact counts, only to be the
 # same for every document.
 _COUNTED_TOGETHER = 1 << 22
-_MOST_COMMON = 1 << 18
+# At most so many are told from the others; beyond that, only the more common.
+_MOST_COMMON = 1 << 25
 # Words of the signature that rules out most pairs before their sets are read.
 _SIGNATURE_WORDS = 8
 # Sets with more shingles than this also have a wider one, which tells them
@@ -37,8 +38,8 @@ _WIDE_FROM = 400
 _WIDE_WORDS = 128
 
 
-def common_shingles(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """The ``shingle`` hashes that ``text`` holds most often."""
+def common_shingles(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
+    """The ``shingle`` hashes that ``text`` holds often."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan, held, size = WordScanner(SPACED), [], 0
 
@@ -56,7 +57,16 @@ def common_shingles(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             yield often()
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return counted.orderBy(F.desc("n"), "shingle").limit(_MOST_COMMON).select("shingle")
+    counted = stored(spark, counted, "common-shingles")
+    # One row for each doubling of the count.
+    sizes = counted.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
+    least, held = 0, 0
+    for r in sizes:
+        held += r["count"]
+        if held > _MOST_COMMON:
+            least = 2 ** (r["size"] + 1)
+            break
+    return counted.where(F.col("n") >= least).select("shingle")
 
 
 def _parities(shingles: np.ndarray, words: int) -> np.ndarray:
@@ -155,8 +165,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = MIN_PER
     a component of its own. Null keys are kept, but never name a component that
     has another key. Sets are told apart by a 64-bit hash.
     """
+    return settled(spark, lambda: _linked_groups(spark, docs, percent, width, key, text), "near-duplicates")
+
+
+def _linked_groups(spark: SparkSession, docs: DataFrame, percent: int, width: int, key: str, text: str) -> DataFrame:
     docs = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
-    sets = stored(spark, shingle_sets(docs, hash_filter(common_shingles(docs, width)), percent, width), "prefixes")
+    sets = stored(spark, shingle_sets(docs, hash_filter(common_shingles(spark, docs, width)), percent, width), "prefixes")
     full = sets.where("n > 0").withColumn("prefix_id", F.xxhash64("shingles"))
     texts = full.groupBy("set_id", "n", "prefix_id").agg(F.min("text_id").alias("text_id"), F.min("signature").alias("signature"), F.min("wide").alias("wide"))
     texts = stored(spark, texts, "set-texts")

@@ -18,6 +18,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,6 @@ CAPACITY = 4096
 # Token ids kept for words seen before; past this many, the memory is emptied.
 _REMEMBERED = 1 << 18
 _ENCODED_TOGETHER = 200
-# Pieces ranked together; the number of ranking groups grows with the corpus.
-_RANKED_TOGETHER = 50_000
 
 PLACES = "length long, first_rank long, last_rank long, sequence_id long, per_sequence long, offset long"
 
@@ -218,9 +217,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, end_token: int = 1, ca
                     keep_ids: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's token ids and ``end_token``, cut into pieces of at most
     ``capacity``: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32`` and,
-    with ``keep_ids``, the ``ids`` themselves."""
+    with ``keep_ids``, the ``ids`` themselves. ``task`` and ``nth``, its number
+    among the task's pieces of equal length, tell the pieces of a length apart."""
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer_json, end_token)
+        encode, task = TextEncoder(tokenizer_json, end_token), TaskContext.get().partitionId()
+        seen = np.zeros(capacity + 1, np.int64)
         for batch in blocks(batches, "text", 1 << 20):
             rows = [
                 (k, a // capacity, a, ids[a : a + capacity])
@@ -228,11 +229,18 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, end_token: int = 1, ca
                 for a in range(0, len(ids), capacity)
             ]
             owner, piece, start, ids = zip(*rows, strict=True) if rows else ([], [], [], [])
+            length = np.fromiter(map(len, ids), np.int64, len(ids))
+            order = np.argsort(length, kind="stable")
+            sizes = np.bincount(length, minlength=capacity + 1)
+            nth = np.empty_like(length)
+            nth[order] = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes - seen, sizes)
+            seen += sizes
             columns = {
                 "key": batch.column("key").take(pa.array(owner, pa.int64())),
                 "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
-                "length": pa.array(map(len, ids), pa.int64()),
+                "length": length,
                 "ids_crc32": pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64()),
+                "task": np.full(len(ids), task, np.int64), "nth": nth,
             }
             if keep_ids:
                 columns["ids"] = pa.array([x.view(np.int32) for x in ids], pa.list_(pa.int32()))
@@ -240,38 +248,31 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, end_token: int = 1, ca
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    schema = f"key {kind}, piece int, start long, length long, ids_crc32 long, task long, nth long" + ", ids array<int>" * keep_ids
     return rows.mapInArrow(pieces, schema).withColumnRenamed("key", key)
 
 
 def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``.
+    """``pieces`` with ``sequence_id`` and ``offset`` instead of ``task`` and ``nth``.
 
-    ``pieces`` needs a ``length`` from 1 to ``capacity`` and is read twice, so
-    pass a stored table. Sequences have no gaps before their end, and no piece
-    is cut, dropped or moved between equal lengths by its content.
+    ``pieces`` is read twice, so pass a stored table. Its ``length`` is from 1 to
+    ``capacity``, and ``nth`` counts from 0 within each ``task`` and length.
+    Places are given to each task's pieces of a length together; only then do the
+    pieces themselves move, once. Sequences have no gaps before their end, and no
+    piece is cut or dropped.
     """
-    groups = Window.partitionBy("length").orderBy("_group")
-    chunk = F.floor(F.monotonically_increasing_id() / _RANKED_TOGETHER)
-    numbered = pieces.withColumn("_group", chunk)
-    sizes = numbered.groupBy("length", "_group").agg(F.count("*").alias("_n"))
-    before = sizes.select("length", "_group", (F.sum("_n").over(groups) - F.col("_n")).alias("_before"))
+    runs = pieces.groupBy("length", "task").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("length").orderBy("task")) - F.col("_n")
+    runs = runs.withColumn("_before", before)
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    places = spark.createDataFrame(plan_places(counts, capacity), PLACES)
-    within = Window.partitionBy("length", "_group").orderBy(F.monotonically_increasing_id())
-    rank = F.col("_before") + F.col("_row")
-    return (
-        numbered.withColumn("_row", F.row_number().over(within) - 1)
-        .join(before, ["length", "_group"])
-        .withColumn("_rank", rank)
-        .join(places.withColumnsRenamed({"sequence_id": "_sequence", "offset": "_offset"}), "length")
-        .where("_rank BETWEEN first_rank AND last_rank")
-        .select(
-            *[c for c in pieces.columns],
-            (F.col("_sequence") + F.expr("(_rank - first_rank) DIV per_sequence")).alias("sequence_id"),
-            (F.col("_offset") + (F.col("_rank") - F.col("first_rank")) % F.col("per_sequence") * F.col("length")).alias("offset"),
-        )
-    )
+    # A few rows for each length, of which there are at most `capacity`.
+    places = spark.createDataFrame(plan_places(counts, capacity), PLACES).withColumnsRenamed({"sequence_id": "_sequence", "offset": "_offset"})
+    runs = runs.join(F.broadcast(places), "length").where("first_rank < _before + _n AND last_rank >= _before")
+    rank = F.col("_before") + F.col("nth") - F.col("first_rank")
+    return pieces.join(runs, ["length", "task"]).where("_before + nth BETWEEN first_rank AND last_rank").select(
+        *[c for c in pieces.columns if c not in ("task", "nth")],
+        (F.col("_sequence") + F.floor(rank / F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("_offset") + rank % F.col("per_sequence") * F.col("length")).alias("offset"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_json: str, end_token: int = 1,

@@ -22,7 +22,8 @@ PUNCTUATED = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61),
 SPACED = b" \t\n\r\x0b\x0c"
 
 BLOCK_BYTES = 4 << 20
-FILTER_BITS = 22
+FEWEST_FILTER_BITS, MOST_FILTER_BITS = 18, 28
+_BITMAP_BYTES = 4096  # of Spark's bitmap functions
 _SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -135,18 +136,26 @@ def text_shingles(words: Words, width: int) -> Iterator[np.ndarray]:
 
 
 def hash_filter(hashes: DataFrame) -> np.ndarray:
-    """Which slots the 64-bit values of the only column of ``hashes`` fall into.
+    """Which slots the 64-bit values of the only column of ``hashes`` fall into,
+    one bit each.
 
     Values are tested by :func:`passes`; a few others pass too, so exact joins
-    follow. The filter has ``2 ** FILTER_BITS`` slots however many values there
-    are, which bounds what reaches the driver and the executors.
+    follow. There are at least eight slots for each value, up to
+    ``2 ** MOST_FILTER_BITS``, which bounds what reaches the driver and the
+    executors.
     """
-    slot = F.col(hashes.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1).alias("slot")
-    held = np.zeros(1 << FILTER_BITS, bool)
-    held[hashes.select(slot).dropna().distinct().toArrow().column("slot").to_numpy()] = True
-    return held
+    value = hashes.select(F.col(hashes.columns[0]).alias("value")).dropna()
+    bits = min(MOST_FILTER_BITS, max(FEWEST_FILTER_BITS, (8 * value.count()).bit_length()))
+    slot = F.col("value").bitwiseAND((1 << bits) - 1) + 1  # bitmaps count from 1
+    parts = value.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    held = np.zeros((1 << bits) // 8, np.uint8).reshape(-1, _BITMAP_BYTES)
+    for part in parts.toArrow().to_batches():
+        for at, found in zip(part.column("part").to_numpy(), part.column("bits"), strict=True):
+            held[at - 1] = np.frombuffer(found.as_buffer(), np.uint8)
+    return held.ravel()
 
 
 def passes(held: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit value may be among those of ``held``."""
-    return held[(values & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)]
+    slot = values & np.uint64(8 * len(held) - 1)
+    return (held[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
