@@ -8,7 +8,7 @@ out of the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larchmere.llm.decontamination import find_contamination
@@ -27,33 +27,43 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the least id.
-    Rows are told apart by number: ids may be null or repeated."""
-    # Stored, so that a row has the same number each time it is read.
-    rows = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicates(spark, rows.select(order.alias("place"), "text"), key="place")
-    copies = groups.where("component_id != place").select("place._row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    Of rows with one id and text, one stays."""
+    rows = docs.withColumn("_place", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _text_hash().alias("hash")))
+    groups = near_duplicates(spark, rows.select("_place", "text"), key="_place").groupBy("_place").agg(
+        F.count("*").alias("copies"), F.first("component_id").alias("least"))
+    single = rows.join(groups.where("copies > 1 OR least != _place").select("_place"), "_place", "left_anti")
+    repeated = rows.join(groups.where("copies > 1 AND least = _place").select("_place"), "_place").dropDuplicates(["_place"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too; a document with nothing
-    else in it goes."""
-    passages = repeated_passages(spark, docs)
-    cut = cut_passages(docs, passages.select("doc_id", "start", "end"))
-    emptied = passages.select("doc_id").distinct().withColumn("_cut", F.lit(True))
+    else in it goes. Documents whose id is missing or not their own are told
+    apart by their text, and have no fixed place in the order."""
+    shared = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("_shared"))
+    own = F.when(F.col("_shared").isNull(), F.col("doc_id").cast("long"))
+    rows = docs.join(shared, "doc_id", "left").withColumn("_key", F.coalesce(own, F.xxhash64("doc_id", _text_hash()))).drop("_shared")
+    passages = repeated_passages(spark, rows, key="_key")
+    cut = cut_passages(rows, passages.select("_key", "start", "end"), key="_key")
+    emptied = passages.select("_key").distinct().withColumn("_cut", F.lit(True))
     has_words = F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")
-    kept = cut.join(emptied, "doc_id", "left").where(F.col("_cut").isNull() | has_words)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    kept = cut.join(emptied, "_key", "left").where(F.col("_cut").isNull() | has_words)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_contamination(spark, docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_text", _text_hash())
+    found = find_contamination(spark, rows, read_table(spark, sf_dir, "benchmark"), key="_text")
+    return rows.join(found.where("n_hit > 0").select("_text").distinct(), "_text", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
