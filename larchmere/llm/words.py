@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 PUNCTUATED = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 SPACED = b" \t\n\r\x0b\x0c"
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 FEWEST_FILTER_BITS, MOST_FILTER_BITS = 18, 28
 _BITMAP_BYTES = 4096  # of Spark's bitmap functions
 _SLICE_BYTES = 1 << 19
@@ -140,12 +140,13 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     one bit each.
 
     Values are tested by :func:`passes`; a few others pass too, so exact joins
-    follow. There are at least eight slots for each value, up to
+    follow. There are about eight slots or more for each value, up to
     ``2 ** MOST_FILTER_BITS``, which bounds what reaches the driver and the
     executors.
     """
     value = hashes.select(F.col(hashes.columns[0]).alias("value")).dropna()
-    bits = min(MOST_FILTER_BITS, max(FEWEST_FILTER_BITS, (8 * value.count()).bit_length()))
+    count = value.agg(F.approx_count_distinct("value")).first()[0]
+    bits = min(MOST_FILTER_BITS, max(FEWEST_FILTER_BITS, (8 * count).bit_length()))
     slot = F.col("value").bitwiseAND((1 << bits) - 1) + 1  # bitmaps count from 1
     parts = value.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     held = np.zeros((1 << bits) // 8, np.uint8).reshape(-1, _BITMAP_BYTES)
