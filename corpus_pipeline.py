@@ -46,9 +46,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that an earlier document holds too; a document with nothing
     else in it goes. Documents whose id is missing or not their own are told
     apart by their text, and have no fixed place in the order."""
+    own, by_text = F.col("doc_id").cast("long"), F.xxhash64("doc_id", _text_hash())
     shared = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("_shared"))
-    own = F.when(F.col("_shared").isNull(), F.col("doc_id").cast("long"))
-    rows = docs.join(shared, "doc_id", "left").withColumn("_key", F.coalesce(own, F.xxhash64("doc_id", _text_hash()))).drop("_shared")
+    if shared.isEmpty():
+        rows = docs.withColumn("_key", F.coalesce(own, by_text))
+    else:
+        own = F.when(F.col("_shared").isNull(), own)
+        rows = docs.join(shared, "doc_id", "left").withColumn("_key", F.coalesce(own, by_text)).drop("_shared")
     passages = repeated_passages(spark, rows, key="_key")
     cut = cut_passages(rows, passages.select("_key", "start", "end"), key="_key")
     emptied = passages.select("_key").distinct().withColumn("_cut", F.lit(True))
