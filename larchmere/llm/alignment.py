@@ -1,9 +1,9 @@
 """Align the tokens that two tokenizers give the same text.
 
 Both tokenizers' tokens tile the bytes of a text. Where tokens of both end at
-one byte, the text is cut into groups; tokens that share bytes are linked. The
-libraries' spans give coarse cuts: several tokens may share one character, and
-then the bytes that they stand for say where in it each of them ends.
+one byte, the text is cut into groups; tokens that share bytes are linked.
+Several tokens may share one character, so ends are counted in the bytes that
+the tokens stand for.
 
 Neither vocabulary has tokens that go on past a word into white space, so each
 distinct word with the white space before it is encoded and aligned once.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,28 +29,40 @@ from larchmere.llm.token_counts import byte_symbols
 from larchmere.llm.words import WordScanner, blocks, mix, utf8
 
 # Links kept for words seen before; past this many, the memory is emptied.
-_REMEMBERED = 1 << 21
-_ENCODED_TOGETHER = 1000
+_REMEMBERED = 1 << 22
+_ENCODED_TOGETHER = 10_000
 _SPACES = [*range(0x09, 0x0E), *range(0x1C, 0x21)]
 # Last two bytes of the other white-space characters. Some other characters end
 # like them; no word begins after those either.
 _WIDE_SPACES = [0xC285, 0xC2A0, 0x9A80, 0x819F, *range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF]
 
 
-def token_ends(coarse: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The byte after each token of a word. ``coarse`` is where the library has
-    its last character end. If those spans aren't as long as the bytes that the
-    tokens stand for (``size``), tokens share characters, and the bytes count."""
-    return coarse if np.array_equal(np.diff(coarse, prepend=0), size) else np.cumsum(size)
-
-
 class Encoded(NamedTuple):
-    """The tokens of one word: ids, the byte after each, and whether the bytes
-    that they stand for are the word."""
+    """The tokens of several words: ids, the byte after each (counted through all
+    words), each word's number of tokens, and whether they stand for its bytes."""
 
     ids: np.ndarray
     ends: np.ndarray
-    whole: bool
+    count: np.ndarray
+    whole: np.ndarray
+
+
+def encoded(words: list[bytes], ids: list[list[int]], token_bytes: list[bytes]) -> Encoded:
+    """Each token ends after the bytes that it stands for. Spans in characters
+    would not tell where tokens end that share one."""
+    count = np.fromiter(map(len, ids), np.int64, len(ids))
+    flat = list(chain.from_iterable(ids))
+    parts = [token_bytes[i] for i in flat]
+    size = np.fromiter(map(len, parts), np.int64, len(parts))
+    cuts = np.append(0, np.cumsum(count))
+    if b"".join(parts) == b"".join(words):
+        whole = np.ones(len(words), bool)
+    else:
+        whole = np.array([b"".join(parts[i:j]) == w for i, j, w in zip(cuts.tolist(), cuts[1:].tolist(), words, strict=False)], bool)
+    begin = np.cumsum([0, *map(len, words)])
+    before = np.append(0, np.cumsum(size))
+    ends = before[1:] - np.repeat(before[cuts[:-1]] - begin[:-1], count)
+    return Encoded(np.array(flat, np.int64), ends, count, whole)
 
 
 class ByteLevelTokens:
@@ -62,17 +75,14 @@ class ByteLevelTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         byte = {c: b for b, c in enumerate(byte_symbols())}
-        vocab = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.bytes = {i: bytes(map(byte.__getitem__, t)) for t, i in vocab.items() if set(t) <= byte.keys()}
+        self.bytes = [b""] * self.tokenizer.get_vocab_size()
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            if set(token) <= byte.keys():
+                self.bytes[i] = bytes(map(byte.__getitem__, token))
 
-    def __call__(self, words: list[bytes]) -> Iterator[Encoded]:
-        texts = [w.decode() for w in words]
-        for word, text, e in zip(words, texts, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-            own = [self.bytes.get(i, b"") for i in e.ids]
-            ends = np.fromiter((b for _, b in e.offsets), np.int64, len(own))
-            if len(text) < len(word):
-                ends = np.cumsum([0, *(len(c.encode()) for c in text)])[ends]
-            yield Encoded(np.array(e.ids, np.int64), token_ends(ends, np.fromiter(map(len, own), np.int64, len(own))), b"".join(own) == word)
+    def __call__(self, words: list[bytes]) -> Encoded:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return encoded(words, [e.ids for e in found], self.bytes)
 
 
 class PieceTokens:
@@ -82,19 +92,18 @@ class PieceTokens:
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_proto=model)
+        self.mark = self.model.piece_to_id("▁")
         size = range(self.model.get_piece_size())
         self.bytes = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i)
                       else self.model.id_to_piece(i).replace("▁", " ").encode() for i in size]
 
-    def __call__(self, words: list[bytes]) -> Iterator[Encoded]:
+    def __call__(self, words: list[bytes]) -> Encoded:
         spaced = [w.startswith(b" ") for w in words]
-        found = self.model.encode([w[s:].decode() for w, s in zip(words, spaced, strict=True)], return_type="proto", num_threads=1)
-        for word, space, e in zip(words, spaced, found, strict=True):
-            # A lone space has no text after it to put one before.
-            pieces = [(p.id, p.end) for p in e.pieces] if word != b" " else [(self.model.piece_to_id("▁"), 0)]
-            ids, ends = np.array(pieces, np.int64).reshape(-1, 2)[0 if space else 1 :].T
-            own = [self.bytes[i] for i in ids]
-            yield Encoded(ids, token_ends(ends + space, np.fromiter(map(len, own), np.int64, len(own))), b"".join(own) == word)
+        texts = [w[s:].decode() for w, s in zip(words, spaced, strict=True)]
+        ids = self.model.encode(texts, num_threads=1)
+        # A lone space has no text after it to put one before.
+        ids = [i[0 if s else 1 :] if t else [self.mark] for i, s, t in zip(ids, spaced, texts, strict=True)]
+        return encoded(words, ids, self.bytes)
 
 
 class Words(NamedTuple):
@@ -105,24 +114,28 @@ class Words(NamedTuple):
     groups: np.ndarray  # text such as "12,7|30;", word by word
 
 
-def align(words: list[bytes], first: Iterator[Encoded], second: Iterator[Encoded]) -> Words:
-    sizes, pairs, groups = [], [np.zeros(0, np.int64)], []
-    for a, b in zip(first, second, strict=True):
-        if not (a.whole and b.whole):
-            sizes.append((0, 0, 0, 0, 0, 0))
-            continue
-        # Between neighbouring ends lies one token of either kind: a link.
-        ends = np.union1d(a.ends, b.ends)
-        in_a, in_b = np.searchsorted(a.ends, ends), np.searchsorted(b.ends, ends)
-        pairs.append(a.ids[in_a] << 32 | b.ids[in_b])
-        common = ends[(a.ends[in_a] == ends) & (b.ends[in_b] == ends)]
-        text, i, j, ids_a, ids_b = "", 0, 0, [*map(str, a.ids.tolist())], [*map(str, b.ids.tolist())]
-        for k, m in zip(np.searchsorted(a.ends, common, "right").tolist(), np.searchsorted(b.ends, common, "right").tolist(), strict=True):
-            text += f"{','.join(ids_a[i:k])}|{','.join(ids_b[j:m])};"
-            i, j = k, m
-        groups.append(text)
-        sizes.append((len(a.ids), len(b.ids), len(common), len(ends), len(text), 1))
-    return Words(np.array(sizes, np.int64).reshape(-1, 6), np.concatenate(pairs), np.frombuffer("".join(groups).encode(), np.uint8))
+def align(words: list[bytes], a: Encoded, b: Encoded) -> Words:
+    """All words at once: they lie end to end, and both kinds of tokens end with each."""
+    whole = a.whole & b.whole
+    (ids_a, ends_a), (ids_b, ends_b) = ((x.ids[np.repeat(whole, x.count)], x.ends[np.repeat(whole, x.count)]) for x in (a, b))
+    # Between neighbouring ends lies one token of either kind: a link.
+    ends = np.union1d(ends_a, ends_b)
+    common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    pairs = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
+    group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+    marks = [",|"[last] for last in (common[group_a] == ends_a).tolist()] + [",;"[last] for last in (common[group_b] == ends_b).tolist()]
+    order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+    text = [str(i) + mark for i, mark in zip(np.concatenate((ids_a, ids_b)).tolist(), marks, strict=True)]
+    text = [text[k] for k in order.tolist()]
+    letters = np.append(0, np.cumsum(np.fromiter(map(len, text), np.int64, len(text))))
+    word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+
+    def held(places: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(places, word_ends, "right"), prepend=0)
+
+    tokens = held(ends_a) + held(ends_b)
+    sizes = np.stack((held(ends_a), held(ends_b), held(common), held(ends), np.diff(letters[np.cumsum(tokens)], prepend=0), whole), 1)
+    return Words(sizes.astype(np.int64), pairs, np.frombuffer("".join(text).encode(), np.uint8))
 
 
 class Aligner:
