@@ -125,6 +125,11 @@ def district_lookup_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.district_lookup_gaps(_sales(spark, root), read_table(spark, root, "district_colors"))
 
 
+def district_color_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The lookup names spelled most like each district that has no colour."""
+    return lookups.nearest_names(district_lookup_gaps(spark, root), read_table(spark, root, "district_colors"), "district", "color")
+
+
 def sales_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Writes the quarantined rows to a side table below the shared checkpoint
     folder and returns them as read back."""
