@@ -32,8 +32,6 @@ URL_RULES = [
     UrlRule("allow", "com/fr/"),
     UrlRule("block", "com/de/"),
 ]
-# Names in hosts that mark advertising, gambling and other junk sites.
-LISTED_HOST_NAMES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
@@ -49,9 +47,9 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_tokens(read_table(spark, root, "documents"), read_tokenizer("byte_bpe_50k.json"), TOKEN_LIMIT)
 
 
-def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each page's URL is allowed, by rule or by its listed host."""
-    return judge_urls(spark, read_table(spark, root, "pages"), URL_RULES, LISTED_HOST_NAMES)
+def url_verdicts(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the table ``listed`` of hosts."""
+    return judge_urls(spark, read_table(spark, root, "pages"), URL_RULES, listed)
 
 
 def license_statements(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Listed keys are held in a cascade of Bloom filters. The first level encodes the
 listed keys; each further level encodes the keys that the level before it lets
 through by mistake, taken from the complete set of keys in the corpus. No key of
-that set is misjudged, and the pages need no join to be tested.
+that set is misjudged, and the pages need no join to be tested. Keys are dealt by
+hash into as many cascades as keep each filter small, whatever their number.
 """
 
 from __future__ import annotations
@@ -17,8 +18,11 @@ from larchmere.session import scratch_path
 
 BITS_PER_KEY = 10
 HASHES = 7
-# Above this size, pages are matched with the listed keys by a join instead.
-MAX_CASCADE_BYTES = 64 << 20
+# A filter of this size is sent to every task at once. More listed keys make more
+# cascades, which are used one after the other.
+FILTER_BYTES = 8 << 20
+# A DNS name has no more characters than this.
+LONGEST_NAME = 253
 
 
 class UrlRule(NamedTuple):
@@ -107,26 +111,47 @@ def in_cascade(spark: SparkSession, levels: list[CascadeLevel], key: Column) ->
     return listed
 
 
-def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[UrlRule], listed_words: list[str],
-               key: str = "page_id", url: str = "url") -> DataFrame:
+def _names_above(host: Column) -> Column:
+    """``host`` and the domains above it, as far as they can be DNS names."""
+    whole = F.length(host) <= LONGEST_NAME
+    labels = F.split(F.substring(host, -LONGEST_NAME - 1, LONGEST_NAME + 1), r"\.")
+    names = F.transform(labels, lambda _, k: F.array_join(F.slice(labels, k + 1, F.size(labels)), "."))
+    # The first label of a longer text may have been cut.
+    return F.when(whole, names).otherwise(F.slice(names, 2, LONGEST_NAME))
+
+
+def listed_hosts(pages_hosts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``key`` of ``pages_hosts`` with ``listed``: whether it or a domain above
+    it is a ``host`` of the table ``listed``, in whatever case that is written."""
+    names = pages_hosts.select("key", F.explode(_names_above(F.col("key"))).alias("name"))
+    entries = listed.select(F.lower("host").alias("name")).where("name != ''").distinct()
+    found = names.join(entries, "name", "left_semi").select("key").distinct().withColumn("listed", F.lit(True))
+    return pages_hosts.join(found, "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed"))
+
+
+def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[UrlRule], listed: DataFrame,
+               key: str = "page_id", url: str = "url", filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """``key``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
-    The longest fitting rule decides. Without one, a page is blocked if its
-    host is listed: if one of the names between its dots is in
-    ``listed_words``. A null URL, or one without ``://``, has an empty host and
+    The longest fitting rule decides. Without one, a page is blocked if its host or
+    a domain above it is a ``host`` of the table ``listed``; null and empty entries
+    there list nothing. A null URL, or one without ``://``, has an empty host and
     path, fits no rule and is allowed. Each row gives one row; an empty table
     gives none; other columns are ignored.
     """
-    hosts = pages.select(url_host(F.col(url)).alias("key")).distinct()
-    path = scratch_path(spark, "url-hosts")
-    hosts.select("key", F.arrays_overlap(F.split("key", r"\."), F.array(*map(F.lit, listed_words))).alias("listed")).write.parquet(path)
+    path, judged_path = scratch_path(spark, "url-hosts"), scratch_path(spark, "url-verdicts")
+    listed_hosts(pages.select(url_host(F.col(url)).alias("key")).distinct(), listed).write.parquet(path)
     keys = spark.read.parquet(path)
+    shares = max(1, -(-keys.where("listed").count() * BITS_PER_KEY // (8 * filter_bytes)))
+
+    def share(host: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit("share"), host), F.lit(shares))
+
     judged = pages.select(F.col(key), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    if keys.where("listed").count() * BITS_PER_KEY <= MAX_CASCADE_BYTES * 8:
-        judged = judged.withColumn("_listed", in_cascade(spark, build_cascade(spark, keys), F.col("host")))
-    else:
-        judged = judged.join(keys.where("listed").withColumnsRenamed({"key": "host", "listed": "_listed"}), "host", "left")
     rule = matching_rule(rules, F.col("host"), F.col("path"))
-    other = F.when(F.col("_listed"), "block").otherwise("allow")
-    return judged.withColumn("_rule", rule).select(
-        key, "host", "path", F.col("_rule.pattern").alias("rule"), F.coalesce("_rule.verdict", other).alias("verdict"))
+    for k in range(shares):
+        held = in_cascade(spark, build_cascade(spark, keys.where(share("key") == k)), F.col("host"))
+        verdict = F.coalesce("_rule.verdict", F.when(held, "block").otherwise("allow"))
+        judged.where(share("host") == k).withColumn("_rule", rule).select(
+            key, "host", "path", F.col("_rule.pattern").alias("rule"), verdict.alias("verdict")).write.mode("append").parquet(judged_path)
+    return spark.read.parquet(judged_path)

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from larchmere.llm.fingerprints import compare_versions
@@ -15,11 +16,27 @@ def test_no_key_of_the_corpus_is_misjudged(spark):
 
 def test_urls(spark):
     rules = [UrlRule("allow", "org/"), UrlRule("block", "a.org/en/1")]
-    urls = ["http://WWW.A.org/en/12?x#y", "http://a.org/en/2", "http://xa.org/en/12", "http://junk.net", "ftp://x.net/p://q", "a.org/en/1", None, "http://a.org"]
-    rows = judge_urls(spark, spark.createDataFrame(enumerate(urls), "page_id int, url string"), rules, ["junk"]).orderBy("page_id").collect()
+    urls = ["http://WWW.A.org/en/12?x#y", "http://a.org/en/2", "http://xa.org/en/12", "http://m.junk.net", "ftp://x.net/p://q", "a.org/en/1", None, "http://a.org"]
+    listed = spark.createDataFrame([("Junk.net",), ("",), (None,)], "host string")
+    rows = judge_urls(spark, spark.createDataFrame(enumerate(urls), "page_id int, url string"), rules, listed).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in rows] == [
         ("www.a.org", "/en/12", "a.org/en/1", "block"), ("a.org", "/en/2", "org/", "allow"), ("xa.org", "/en/12", "org/", "allow"),
-        ("junk.net", "", None, "block"), ("x.net", "/p://q", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("a.org", "", None, "allow")]
+        ("m.junk.net", "", None, "block"), ("x.net", "/p://q", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("a.org", "", None, "allow")]
+
+
+@pytest.mark.parametrize("filter_bytes", [64, 1 << 20])
+def test_listed_hosts_and_all_below_them(spark, filter_bytes):
+    # Made-up hosts, a third of the pages on one of them, and some far longer than a DNS name.
+    listed = {f"s{k}.net" for k in range(0, 400, 3)} | {"a.b.c", "long.net"}
+    hosts = [f"{'www.' * (k % 4)}s{k}.net" for k in range(400)] + ["s3.net"] * 200
+    hosts += ["b.c", "x.a.b.c", "xa.b.c", "s3.net.org", ".".join("ab" * 9000) + ".long.net", "x" * 250 + "long.net", ".", "..s3.net"]
+    pages = spark.createDataFrame([(k, f"http://{h}/p") for k, h in enumerate(hosts)], "page_id int, url string")
+    table = spark.createDataFrame([(h,) for h in listed], "host string")
+    got = {r.page_id: r.verdict for r in judge_urls(spark, pages, [], table, filter_bytes=filter_bytes).collect()}
+    parents = [{h.split(".", k)[-1] for k in range(min(h.count("."), 9) + 1)} | {".".join(h.split(".")[-k:]) for k in (1, 2, 3)} for h in hosts]
+    assert [got[k] for k in range(len(hosts))] == ["block" if p & listed else "allow" for p in parents]
+    assert judge_urls(spark, pages.limit(0), [], table).isEmpty()
+    assert judge_urls(spark, pages, [], table.limit(0)).where("verdict = 'block'").isEmpty()
 
 
 def test_licenses(spark, docs):
