@@ -9,10 +9,12 @@ camera are followed one after the other, different cameras at once.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from larchmere.operators.detection import CONFIDENCE_THRESHOLD, IOU_THRESHOLD, decoded_array, suppressed_array
 
+# Ships this module's code with each task, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TRACK_SCHEMA = "frame_id long, cand_idx int, camera_id string, track_id string, step int"
 _STATE_SCHEMA = "frame_id long, captured long, boxes string"
 _ORDER = ["landed", "frame_id"]
