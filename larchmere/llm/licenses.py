@@ -1,9 +1,10 @@
 """Find license statements in documents with ordered signature rules.
 
-Every license below gives three rules, from surest to weakest: an SPDX tag, a
-grant ("licensed under ..."), and the bare name. A rule's pattern runs only on
-texts that hold the words of the license's keyword. Where detections overlap, the surer one
-stays and whatever lies inside it is dropped.
+Rules come from two lists written by hand: the names of licenses, and the wording of
+their texts and notices, which often stand without a name. From surest to weakest: an
+SPDX tag, a license's own wording, a grant ("licensed under ..."), and the bare name.
+A rule's pattern runs only on texts that hold the words of its keyword. Where
+detections overlap, the surer one stays and whatever lies inside it is dropped.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ LICENSES = [
     ("GPL", "gpl", r"(?:GNU )?GPL(?:[- ]?v?\d(?:\.\d)?)?"),
     ("GFDL-1.3", "documentation", r"(?:GNU )?Free Documentation Licen[sc]e,? ?(?:version |v\.? ?)?1\.3"),
     ("GFDL", "documentation", r"(?:GNU )?Free Documentation Licen[sc]e"),
-    ("Apache-2.0", "apache", r"Apache(?: Software)?(?: Licen[sc]e)?,? ?(?:version |v\.? ?|-)?2(?:\.0)?"),
+    ("Apache-2.0", "apache", r"Apache(?: Software)? Licen[sc]e,? ?(?:version |v\.? ?|-)?2(?:\.0)?"),
+    ("Apache-2.0", "apache", r"Apache,? ?(?:version |v\.? ?|-)?2(?:\.0|(?:\.0)? Licen[sc]e)"),
     ("Apache-1.1", "apache", r"Apache(?: Software)? Licen[sc]e,? ?(?:version |v\.? ?)?1\.1"),
     ("Apache-1.0", "apache", r"Apache(?: Software)? Licen[sc]e,? ?(?:version |v\.? ?)?1(?:\.0)?"),
     ("MIT-0", "mit", r"MIT No Attribution(?: Licen[sc]e)?"),
@@ -121,10 +123,135 @@ LICENSES = [
     ("NCSA", "ncsa", r"(?:University of Illinois/)?NCSA Open Source Licen[sc]e"),
 ]
 
+# SPDX identifier, words that every such text holds in lower case, and wording of the
+# license or of its standard notice. A blank stands for white space and comment signs.
+WORDINGS = [
+    ("MIT", "permission charge associated", r"Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", "substantial portions", r"The above copyright notice and this permission notice(?: \(including the next paragraph\))? shall be included in all copies or substantial portions of the Software"),
+    ("MIT", "mit-style governed", r"Use of this source code is governed by an MIT-style licen[sc]e"),
+    ("X11", "advertising contained", r"Except as contained in this notice, the names? of [^;]{1,120}? shall not be used in advertising or otherwise to promote"),
+    ("NCSA", "deal software restriction", r"to deal with the Software without restriction"),
+    ("JSON", "good evil", r"The Software shall be used for Good, not Evil"),
+    ("ISC", "permission fee granted", r"Permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided that"),
+    ("0BSD", "permission fee granted", r"Permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted\."),
+    ("HPND", "permission fee documentation", r"Permission to use, copy, modify,? and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("NTP", "permission fee documentation", r"Permission to use, copy, modify,? and distribute this software and its documentation for any purpose with or without fee is hereby granted"),
+    ("PostgreSQL", "fee written agreement", r"for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("libtiff", "permission sell fee", r"Permission to use, copy, modify, distribute, and sell this software and its documentation for any purpose is hereby granted without fee"),
+    ("BSD", "redistribution binary permitted", r"Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD", "redistributions retain", r"Redistributions of source code must retain the (?:above )?copyright notice"),
+    ("BSD", "redistributions reproduce", r"Redistributions in binary form must reproduce the (?:above )?copyright notice"),
+    ("BSD", "bsd-style governed", r"Use of this source code is governed by a BSD-style licen[sc]e"),
+    ("BSD-3-Clause", "neither endorse", r"Neither the names? of [^;]{1,160}? may be used to endorse or promote products derived from this software"),
+    ("BSD-3-Clause", "author endorse", r"The names? of the authors? may not be used to endorse or promote products derived from this software"),
+    ("BSD-4-Clause", "advertising acknowled", r"All advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("BSD-3-Clause-Clear", "patent express", r"No express or implied licen[sc]es to any party's patent rights are granted by this licen[sc]e"),
+    ("Apache-2.0", "contributor agreements asf", r"Licensed to the Apache Software Foundation \(ASF\) under one or more contributor licen[sc]e agreements"),
+    ("Apache-2.0", "except compliance", r"you may not use this file except in compliance with the Licen[sc]e"),
+    ("Apache-2.0", "required applicable basis", r"Unless required by applicable law or agreed to in writing, software distributed under the Licen[sc]e is distributed on an .{1,6}AS IS.{1,6} BASIS"),
+    ("Apache-2.0", "contributor perpetual", r"each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright licen[sc]e"),
+    ("Apache-2.0", "apache.org", r"apache\.org/licenses/LICENSE-2\.0"),
+    ("Apache-1.1", "includes apache", r"This product includes software developed by the Apache Software Foundation"),
+    ("Apache-1.0", "includes apache", r"This product includes software developed by the Apache Group"),
+    ("GPL-3.0", "june 2007", r"GNU General Public License,? Version 3, 29 June 2007"),
+    ("GPL-2.0", "june 1991", r"GNU General Public License,? Version 2, June 1991"),
+    ("GPL-1.0", "february 1989", r"GNU General Public License,? Version 1, February 1989"),
+    ("GPL-3.0", "copyleft kinds", r"The GNU General Public License is a free, copyleft license for software and other kinds of works"),
+    ("GPL-2.0", "freedom designed", r"The licenses for most software are designed to take away your freedom to share and change it"),
+    ("GPL-3.0", "gnu.org", r"gnu\.org/licenses/gpl-3\.0"),
+    ("GPL-2.0", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
+    ("LGPL-3.0", "june 2007", r"GNU Lesser General Public License,? Version 3, 29 June 2007"),
+    ("LGPL-2.1", "february 1999", r"GNU Lesser General Public License,? Version 2\.1, February 1999"),
+    ("LGPL-2.0", "june 1991", r"GNU Library General Public License,? Version 2, June 1991"),
+    ("LGPL-3.0", "gnu.org", r"gnu\.org/licenses/lgpl-3\.0"),
+    ("LGPL-2.1", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
+    ("AGPL-3.0", "november 2007", r"GNU Affero General Public License,? Version 3, 19 November 2007"),
+    ("AGPL-3.0", "copyleft cooperation", r"a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community"),
+    ("AGPL-3.0", "gnu.org", r"gnu\.org/licenses/agpl-3\.0"),
+    ("GFDL", "invariant", r"with no Invariant Sections, no Front-Cover Texts,? and no Back-Cover Texts"),
+    ("GFDL", "gnu.org", r"gnu\.org/(?:licenses|copyleft)/fdl"),
+    ("MPL-2.0", "form mozilla", r"This Source Code Form is subject to the terms of the Mozilla Public Licen[sc]e, v\. 2\.0"),
+    ("MPL-2.0", "mpl obtain", r"If a copy of the MPL was not distributed with this file, you can obtain one at"),
+    ("MPL-2.0", "mozilla.org", r"mozilla\.org/(?:en-US/)?MPL/2\.0"),
+    ("MPL-1.1", "contents mozilla", r"The contents of this file are subject to the Mozilla Public Licen[sc]e Version 1\.1"),
+    ("MPL-1.1", "mozilla.org", r"mozilla\.org/MPL/MPL-1\.1"),
+    ("EPL-2.0", "secondary licenses", r"This Source Code may also be made available under the following Secondary Licenses"),
+    ("EPL-2.0", "eclipse.org", r"eclipse\.org/(?:legal/epl-2\.0|legal/epl-v20|org/documents/epl-2\.0)"),
+    ("EPL-1.0", "eclipse.org", r"eclipse\.org/(?:legal/epl-v10|org/documents/epl-v10)"),
+    ("CDDL-1.0", "cddl header", r"When distributing Covered Code, include this CDDL HEADER in each file"),
+    ("BSL-1.0", "organization accompanying", r"Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("BSL-1.0", "boost.org", r"boost\.org/LICENSE_1_0\.txt"),
+    ("Zlib", "as-is provided", r"This software is provided .as-is., without any express or implied warranty"),
+    ("Zlib", "misrepresented", r"The origin of this software must not be misrepresented"),
+    ("Zlib", "altered marked", r"Altered source versions must be plainly marked as such"),
+    ("Libpng", "png supplied", r"The PNG Reference Library is supplied .AS IS."),
+    ("Unlicense", "unencumbered", r"This is free and unencumbered software released into the public domain"),
+    ("Unlicense", "anyone compile", r"Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("Unlicense", "unlicense.org", r"(?<![\w.])unlicense\.org"),
+    ("WTFPL", "wtfpl.net", r"(?<!\w)wtfpl\.net"),
+    ("WTFPL", "want public", r"Do What The F\w+ You Want To Public Licen[sc]e"),
+    ("Beerware", "retain stuff", r"As long as you retain this notice you can do whatever you want with this stuff"),
+    ("CC0-1.0", "waived neighb", r"waived all copyright and related or neighbou?ring rights"),
+    ("CC0-1.0", "dedicated waiving", r"dedicated the work to the public domain by waiving all of"),
+    ("CC0-1.0", "creativecommons.org", r"creativecommons\.org/publicdomain/zero/1\.0"),
+    ("CC-PDM-1.0", "creativecommons.org", r"creativecommons\.org/publicdomain/mark/1\.0"),
+    ("CC-BY-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by/4\.0"),
+    ("CC-BY-3.0", "creativecommons.org", r"creativecommons\.org/licenses/by/3\.0"),
+    ("CC-BY-2.0", "creativecommons.org", r"creativecommons\.org/licenses/by/2\.0"),
+    ("CC-BY-SA-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by-sa/4\.0"),
+    ("CC-BY-SA-3.0", "creativecommons.org", r"creativecommons\.org/licenses/by-sa/3\.0"),
+    ("CC-BY-SA-2.0", "creativecommons.org", r"creativecommons\.org/licenses/by-sa/2\.0"),
+    ("CC-BY-NC-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nc/4\.0"),
+    ("CC-BY-NC-3.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nc/3\.0"),
+    ("CC-BY-ND-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nd/4\.0"),
+    ("CC-BY-ND-3.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nd/3\.0"),
+    ("CC-BY-NC-SA-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nc-sa/4\.0"),
+    ("CC-BY-NC-SA-3.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nc-sa/3\.0"),
+    ("CC-BY-NC-ND-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nc-nd/4\.0"),
+    ("CC-BY-NC-ND-3.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nc-nd/3\.0"),
+    ("CC-BY", "appropriate credit", r"You must give appropriate credit, provide a link to the licen[sc]e, and indicate if changes were made"),
+    ("CC-BY-SA", "contributions original", r"you must distribute your contributions under the same licen[sc]e as the original"),
+    ("CC-BY-ND", "remix modified", r"If you remix, transform, or build upon the material, you may not distribute the modified material"),
+    ("ODbL-1.0", "opendatacommons.org", r"opendatacommons\.org/licenses/odbl"),
+    ("ODC-By-1.0", "opendatacommons.org", r"opendatacommons\.org/licenses/by"),
+    ("PDDL-1.0", "opendatacommons.org", r"opendatacommons\.org/licenses/pddl"),
+    ("OGL-UK-3.0", "encouraged re-use", r"You are encouraged to use and re-use the Information that is available under this licen[sc]e freely and flexibly"),
+    ("OGL-UK-3.0", "nationalarchives.gov.uk", r"nationalarchives\.gov\.uk/doc/open-government-licence/version/3"),
+    ("OFL-1.1", "fonts bundled", r"The fonts, including any derivative works, can be bundled, embedded, redistributed and/or sold with any software"),
+    ("OFL-1.1", "sil.org", r"(?:scripts|openfontlicense)\.sil\.org/OFL"),
+    ("Artistic-1.0", "intent package", r"The intent of this document is to state the conditions under which a Package may be copied"),
+    ("Artistic-2.0", "establishes package", r"This licen[sc]e establishes the terms under which a given free software Package may be copied"),
+    ("PSF-2.0", "psf licensee", r"PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide licen[sc]e"),
+    ("OpenSSL", "openssl toolkit", r"This product includes software developed by the OpenSSL Project for use in the OpenSSL Toolkit"),
+    ("PHP-3.01", "php includes", r"This product includes PHP(?: software)?, freely available from"),
+    ("Ruby", "verbatim copies", r"You may make and give away verbatim copies of the source form of the software without restriction"),
+    ("IJG", "jpeg independent", r"This software is based in part on the work of the Independent JPEG Group"),
+    ("FTL", "freetype portions", r"Portions of this software are copyright [^;]{1,60}? The FreeType Project"),
+    ("UPL-1.0", "condition forth", r"Subject to the condition set forth below, permission is hereby granted to any person obtaining a copy of this software, associated documentation and/or data"),
+    ("Unicode-3.0", "unicode data", r"to any person obtaining a copy of (?:the Unicode )?data files and any associated documentation"),
+    ("W3C", "obtaining licensee", r"By obtaining(?:, using)? and/or copying this work, you \(the licensee\) agree"),
+    ("CECILL-2.1", "cecill governed", r"This software is governed by the CeCILL licen[sc]e"),
+    ("EUPL-1.2", "eupl", r"Licensed under the EUPL(?:,? (?:version |v\.? ?)?1\.2)?"),
+    ("MulanPSL-2.0", "mulan", r"licensed under Mulan PSL v2"),
+    ("MS-PL", "governs accompanying", r"This licen[sc]e governs use of the accompanying software\. If you use the software, you accept this licen[sc]e"),
+    ("Elastic-2.0", "hosted managed", r"You may not provide the software to third parties as a hosted or managed service"),
+    ("SSPL-1.0", "functionality service", r"If you make the functionality of the Program or a modified version available to third parties as a service"),
+    ("BUSL-1.1", "non-production", r"redistribute, and make non-production use of the Licensed Work"),
+    ("MIT", "opensource.org", r"opensource\.org/licen[sc]es?/mit(?![\w-])"),
+    ("BSD-3-Clause", "opensource.org", r"opensource\.org/licen[sc]es?/BSD-3-Clause"),
+    ("BSD-2-Clause", "opensource.org", r"opensource\.org/licen[sc]es?/BSD-2-Clause"),
+    ("ISC", "opensource.org", r"opensource\.org/licen[sc]es?/ISC"),
+    ("Zlib", "opensource.org", r"opensource\.org/licen[sc]es?/Zlib"),
+]
+
 _GRANT = (r"(?:licen[sc]ed|released|distributed|available|published|provided|covered)\s+(?:to you\s+)?(?:under|by)\s+"
           r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+)?")
 
 
+# What may stand between two words: white space, and the signs that start comment lines.
+_GAP = r"[\s*#/;%!>|\-]+"
+
+
 class Rule(NamedTuple):
     """A signature: lower ``priority`` wins where detections overlap."""
 
@@ -142,15 +269,20 @@ class Detection(NamedTuple):
     confidence: float
 
 
+def _spaced(pattern: str) -> str:
+    """``pattern`` with its blanks matching what may stand between words; one in
+    brackets, or followed by a question mark, matches one white space."""
+    return re.sub(r" (?![^\[]*\]|\?)", lambda _: _GAP, pattern).replace(" ", r"\s")
+
+
 def signature_rules() -> list[Rule]:
     """All rules, in order of priority."""
-    rules = []
+    rules = [(1, name, keyword, _spaced(wording), 0.95) for name, keyword, wording in WORDINGS]
     for name, keyword, pattern in LICENSES:
-        spaced = pattern.replace(" ?", r"\s?").replace(" ", r"\s+")
         rules += [
             (0, name, "spdx", rf"SPDX-License-Identifier:\s*{re.escape(name)}(?:-only|-or-later)?(?![\w.-])", 1.0),
-            (1, name, keyword, rf"{_GRANT}{spaced}(?!\w)", 0.9),
-            (2, name, keyword, rf"(?<!\w){spaced}(?!\w)", 0.6),
+            (2, name, keyword, rf"{_GRANT}{_spaced(pattern)}(?!\w)", 0.9),
+            (3, name, keyword, rf"(?<!\w){_spaced(pattern)}(?!\w)", 0.6),
         ]
     rules.sort(key=lambda rule: rule[0])
     return [Rule(k, name.lower(), keyword, pattern, sure) for k, (_, name, keyword, pattern, sure) in enumerate(rules)]

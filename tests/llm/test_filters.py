@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larchmere.llm.fingerprints import compare_versions
-from larchmere.llm.licenses import scan_licenses, signature_rules
+from larchmere.llm.licenses import LICENSES, WORDINGS, scan_licenses, signature_rules
 from larchmere.llm.toxicity import score_toxicity, train_toxicity
 from larchmere.llm.url_filter import UrlRule, build_cascade, in_cascade, judge_urls
 
@@ -64,6 +64,44 @@ def test_license_headers_and_names_without_version(spark):
     assert [[d.label for d in r.detections] for r in rows] == [[label] for label in texts.values()]
 
 
+# Opening words of standard notices, as source files and data sets carry them.
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files (the \"Software\"), to deal\n * in the Software without restriction",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted, provided that the above",
+    "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "bsd": "Redistribution and use in source and binary forms, with or without\n// modification, are permitted provided that the following conditions are met:",
+    "bsd-3-clause": "Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software",
+    "apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in compliance with the License.",
+    "gpl-3.0": "it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License",
+    "lgpl-2.1": "modify it under the terms of the GNU Lesser General Public\n; License as published by the Free Software Foundation; either version 2.1",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. The authors",
+    "bsl-1.0": "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software and accompanying documentation covered by",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "cc-by-sa-4.0": "See https://creativecommons.org/licenses/by-sa/4.0/ for what you may do",
+    "cc0-1.0": "the author has waived all copyright and related or neighboring rights to this work",
+}
+OTHER_TEXTS = [
+    "Permission to enter was granted free of charge to any person with a copy of the ticket", "The software is provided by the school as is",
+    "Public transport: general rules, version 3", "He must retain the notice; redistribution of wealth was permitted", "an apache 2 miles away; MIT opened in 1861",
+]
+
+
+def test_notices_without_a_name_and_texts_about_other_things(spark):
+    texts = [*NOTICES.values(), *OTHER_TEXTS]
+    # Long texts of one word or blank, on which no pattern may take long.
+    texts += ["permission granted charge associated " + " " * 200_000, "neither endorse " + "Neither the name of " * 5_000]
+    rows = scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [sorted({d.label for d in r.detections}) for r in rows] == [*([label] for label in NOTICES), *[[]] * 7]
+
+
+def test_rules_are_hundreds_and_their_keywords_hold():
+    patterns = {pattern for _, _, pattern in [*LICENSES, *WORDINGS]}
+    assert len(patterns) == len(LICENSES) + len(WORDINGS) >= 200
+    for _, keyword, wording in WORDINGS:  # or texts that match would never be looked at
+        assert all(word in wording.replace("\\", "").lower() for word in keyword.split()), wording
+
+
 def test_toxicity_on_made_up_insults(spark, docs, no_docs):
     filler = "the weather over there was fine again and nobody saw the boat leave"
     rows = [(i, f"{filler} {'you wretched nincompoop' if i % 3 == 0 else 'my friend'} {i}", int(i % 3 == 0)) for i in range(120)]
