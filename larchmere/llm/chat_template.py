@@ -6,7 +6,10 @@
 
 A template is parsed into a syntax tree, its constant parts are folded, and each
 node becomes a closure. Templates see only the values passed to them: names,
-keys of mappings, literals, ``== != and or not +`` and the filters below.
+keys of mappings (``m.role`` or ``m['role']``), literals, ``== != and or not +`` and
+the filters below. ``{% set x = ... %}`` names a value until its loop's turn ends, and
+``loop`` tells where a loop is. A ``-`` inside a tag's brackets removes the white space
+next to it, and ``{# ... #}`` is left out. Anything else is refused with a ValueError.
 Rendering yields pieces of text, each marked as generated by the model or not,
 and reads ``messages`` once, so a conversation need not fit in memory.
 """
@@ -17,8 +20,12 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, NamedTuple
 
-_TAG = re.compile(r"\{%-?\s*(?P<statement>.*?)\s*-?%\}|\{\{\s*(?P<output>.*?)\s*\}\}", re.DOTALL)
-_TOKEN = re.compile(r"\s*(?:(?P<text>'[^']*'|\"[^\"]*\")|(?P<number>\d+)|(?P<name>[A-Za-z_]\w*)|(?P<sign>==|!=|[|.+()]))")
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+_INSIDE = rf"""(?:{_QUOTED}|[^'"])*?"""
+_TAG = re.compile(rf"\{{%-?\s*(?P<statement>{_INSIDE})\s*-?%\}}|\{{\{{-?\s*(?P<output>{_INSIDE})\s*-?\}}\}}|\{{#(?P<comment>.*?)#\}}", re.DOTALL)
+_TOKEN = re.compile(rf"\s*(?:(?P<text>{_QUOTED})|(?P<number>\d+)|(?P<name>[A-Za-z_]\w*)|(?P<sign>==|!=|[|.+()\[\]]))", re.DOTALL)
+_BACKSLASHED = {"n": "\n", "t": "\t", "r": "\r", "\\": "\\", "'": "'", '"': '"'}
+_LOOP_KEYS = ("index", "index0", "first", "last")
 _CONTROL, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
 
 
@@ -72,6 +79,11 @@ class For(NamedTuple):
     body: tuple
 
 
+class Set(NamedTuple):
+    name: str
+    value: Any
+
+
 class Generation(NamedTuple):
     body: tuple
 
@@ -82,6 +94,17 @@ _OPERATORS: dict[str, Callable] = {
 }
 _FUNCTIONS = _OPERATORS | FILTERS
 _Segments = Iterator[tuple[str, bool]]
+_END = object()
+
+
+def _literal(quoted: str) -> str:
+    """The text that a literal stands for."""
+    def character(m: re.Match) -> str:
+        if m[1] not in _BACKSLASHED:
+            raise ValueError(f"unknown escape {m[0]!r} in {quoted!r}")
+        return _BACKSLASHED[m[1]]
+
+    return re.sub(r"\\(.)", character, quoted[1:-1], flags=re.DOTALL)
 
 
 class _Expression:
@@ -119,8 +142,14 @@ class _Expression:
 
     def filtered(self):
         value = self.value()
-        while sign := self.take("|", "."):
+        while sign := self.take("|", ".", "["):
             kind, name = self.tokens.pop(0) if self.tokens else ("", "")
+            if sign == "[":
+                if kind != "text" or not self.take("]"):
+                    raise ValueError(f"a key in brackets must be a text in {self.source!r}")
+                kind, name = "name", _literal(name)
+            if value == Name("loop") and name not in _LOOP_KEYS:
+                raise ValueError(f"loop has no {name!r} in {self.source!r}")
             if kind != "name" or sign == "|" and name not in FILTERS:
                 raise ValueError(f"no such filter or key: {name!r} in {self.source!r}")
             value = Apply(name, (value,)) if sign == "|" else Key(value, name)
@@ -134,7 +163,7 @@ class _Expression:
             return value
         kind, token = self.tokens.pop(0) if self.tokens else ("", "")
         if kind in ("text", "number"):
-            return Const(token[1:-1] if kind == "text" else int(token))
+            return Const(_literal(token) if kind == "text" else int(token))
         if kind != "name":
             raise ValueError(f"a value is missing in {self.source!r}")
         return Const(token == "true") if token in ("true", "false") else Name(token)
@@ -142,11 +171,18 @@ class _Expression:
 
 def parse(source: str) -> tuple:
     """The syntax tree of a template."""
-    pieces, at = [], 0
+    pieces, at, trimmed = [], 0, False
+
+    def text(end: int, trim: bool) -> tuple[str, str]:
+        between = source[at:end].lstrip() if trimmed else source[at:end]
+        if tag := re.search(r"\{[%{#]", between):
+            raise ValueError(f"{between[tag.start():][:40]!r} is not closed")
+        return "text", between.rstrip() if trim else between
+
     for m in _TAG.finditer(source):
-        pieces += [("text", source[at : m.start()]), (m.lastgroup, m[m.lastgroup])]
-        at = m.end()
-    pieces.append(("text", source[at:]))
+        pieces += [text(m.start(), m[0][2] == "-"), (m.lastgroup, m[m.lastgroup])]
+        at, trimmed = m.end(), m[0][-3] == "-"
+    pieces.append(text(len(source), False))
     body, end = _block(iter(pieces))
     if end:
         raise ValueError(f"{end} closes nothing")
@@ -157,18 +193,22 @@ def _block(pieces: Iterator[tuple[str, str]]) -> tuple[tuple, str]:
     """Nodes up to the statement that ends or divides the block, and that statement."""
     nodes: list = []
     for kind, content in pieces:
-        word, _, rest = content.partition(" ") if kind == "statement" else ("", "", "")
+        word, rest = [*content.split(None, 1), "", ""][:2] if kind == "statement" else ("", "")
         if kind == "text":
             nodes.append(Output(Const(content)))
+        elif kind == "comment":
+            continue
         elif kind == "output":
             nodes.append(Output(_Expression(content).whole()))
         elif word in ("else", "elif") or word.startswith("end"):
             return tuple(nodes), content
         elif word == "generation":
             nodes.append(Generation(_closed(pieces, "endgeneration")))
-        elif word == "for" and (m := re.fullmatch(r"(\w+)\s+in\s+(.+)", rest)):
+        elif word == "for" and (m := re.fullmatch(r"([A-Za-z_]\w*)\s+in\s+(.+)", rest, re.DOTALL)):
             nodes.append(For(m[1], _Expression(m[2]).whole(), _closed(pieces, "endfor")))
-        elif word == "if":
+        elif word == "set" and (m := re.fullmatch(r"([A-Za-z_]\w*)\s*=(?!=)\s*(.+)", rest, re.DOTALL)):
+            nodes.append(Set(m[1], _Expression(m[2]).whole()))
+        elif word == "if" and rest:
             nodes.append(_branches(pieces, rest))
         else:
             raise ValueError(f"unknown statement {content!r}")
@@ -184,8 +224,8 @@ def _closed(pieces: Iterator[tuple[str, str]], wanted: str) -> tuple:
 
 def _branches(pieces: Iterator[tuple[str, str]], test: str) -> If:
     then, end = _block(pieces)
-    if end.startswith("elif "):
-        return If(_Expression(test).whole(), then, (_branches(pieces, end[5:]),))
+    if end.split(None, 1)[:1] == ["elif"]:
+        return If(_Expression(test).whole(), then, (_branches(pieces, end[4:]),))
     if end == "else":
         return If(_Expression(test).whole(), then, _closed(pieces, "endif"))
     if end != "endif":
@@ -206,6 +246,8 @@ def fold(node):
         return Key(fold(node.of), node.name)
     if isinstance(node, If):
         return If(fold(node.test), fold_all(node.then), fold_all(node.other))
+    if isinstance(node, Set):
+        return Set(node.name, fold(node.value))
     if isinstance(node, For):
         return For(node.name, fold(node.over), fold_all(node.body))
     return Generation(fold_all(node.body)) if isinstance(node, Generation) else node
@@ -270,15 +312,30 @@ def _step(node) -> Callable[[Mapping], _Segments]:
     if isinstance(node, If):
         test, then, other = _value(node.test), _renderer(node.then), _renderer(node.other)
         return lambda scope: then(scope) if test(scope) else other(scope)
+    if isinstance(node, Set):
+        named, name = _value(node.value), node.name
+
+        def remember(scope: dict) -> _Segments:
+            scope[name] = named(scope)
+            return iter(())
+
+        return remember
     over, body, name = _value(node.over), _renderer(node.body), node.name
 
-    def loop(scope: Mapping) -> _Segments:
-        for item in over(scope):
-            yield from body({**scope, name: item})
+    def loop(scope: dict) -> _Segments:
+        # One item is read ahead, to know the last one.
+        items = iter(over(scope))
+        ahead, k = next(items, _END), 0
+        while ahead is not _END:
+            item, ahead = ahead, next(items, _END)
+            place = {"index": k + 1, "index0": k, "first": k == 0, "last": ahead is _END}
+            yield from body({**scope, name: item, "loop": place})
+            k += 1
 
     return loop
 
 
 def compile_template(source: str) -> Callable[[Mapping], _Segments]:
     """A function from the names in scope to marked pieces of text."""
-    return _renderer(fold_all(parse(source)))
+    render = _renderer(fold_all(parse(source)))
+    return lambda scope: render(dict(scope))

@@ -19,11 +19,45 @@ def test_templates():
     assert "".join(t for t, _ in rendered) == "[X]b-"
     assert [t for t, generated in rendered if generated] == ["-"]
     assert len(fold_all(parse("a{{ 'b' + 'c' }}{% if 1 == 2 %}d{% endif %}e"))) == 1
-    for wrong in ("{% if x %}", "{{ x | open }}", "{{ x.__class__() }}", "{% endfor %}", "{% import os %}"):
+    for wrong in ("{% if x %}", "{{ x | open }}", "{{ x.__class__() }}", "{% endfor %}", "{% import os %}", "{{ loop.cycle }}", "{{ m[0] }}",
+                  "{{ x", "{% set a.b = 1 %}", "{% for m in xs if m %}{% endfor %}", "{{ '\\q' }}", "{{ x - 1 }}", "{% if %}{% endif %}"):
         with pytest.raises(ValueError):
             compile_template(wrong)
 
 
+# Three common chat formats, and what they make of two made-up turns.
+FORMATS = {
+    r"""{%- for m in messages %}
+        {{- '<|im_start|>' + m['role'] + '\n' + m['text'] + '<|im_end|>' + '\n' }}
+    {%- endfor %}
+    {%- if add_generation_prompt %}{{- '<|im_start|>assistant\n' }}{%- endif %}""":
+        "<|im_start|>user\nhi {{ x }}<|im_end|>\n<|im_start|>assistant\n yes <|im_end|>\n<|im_start|>assistant\n",
+    r"""{# Headers name the speaker. #}
+    {%- for m in messages -%}
+        {%- set content = '<|start_header_id|>' + m.role + "<|end_header_id|>\n\n" + m.text | trim + '<|eot_id|>' -%}
+        {%- if loop.first %}{% set content = '<|begin_of_text|>' + content %}{% endif -%}
+        {{- content -}}
+    {%- endfor -%}""":
+        "<|begin_of_text|><|start_header_id|>user<|end_header_id|>\n\nhi {{ x }}<|eot_id|><|start_header_id|>assistant<|end_header_id|>\n\nyes<|eot_id|>",
+    r"""<s>{% for m in messages %}{% if m['role'] == 'user' %}[INST] {{ m['text'] }} [/INST]
+        {%- else %}{% generation %}{{ m['text'] }}{% endgeneration %}{% if loop.last %}</s>{% endif %}{% endif %}{% endfor %}""":
+        "<s>[INST] hi {{ x }} [/INST] yes </s>",
+}
+
+
+@pytest.mark.parametrize("source", FORMATS)
+def test_common_formats(source):
+    turns = [{"role": "user", "text": "hi {{ x }}"}, {"role": "assistant", "text": " yes "}]
+    rendered = compile_template(source)({"messages": iter(turns), "add_generation_prompt": True})
+    assert "".join(t for t, _ in rendered) == FORMATS[source]
+
+
+def test_loops_and_values_set_in_them():
+    source = "{% set a = 1 %}{% for x in xs %}{{ a }}{% set a = x %}{{ a }}{{ loop.index }}{{ loop.last }} {% endfor %}{{ a }}"
+    assert "".join(t for t, _ in compile_template(source)({"xs": ["p", "q"]})) == "1p1False 1q2True 1"
+    assert not list(compile_template("{% for x in xs %}{{ x }}{% endfor %}")({"xs": []}))
+
+
 @pytest.mark.parametrize("part_chars", [1 << 20, 30])
 def test_conversations_are_read_back(spark, part_chars):
     # Made-up turns: control strings inside texts, nulls, equal turns, no key.
