@@ -28,7 +28,7 @@ from larchmere.llm.packing import ragged_take
 from larchmere.llm.token_counts import byte_symbols
 from larchmere.llm.words import WordScanner, blocks, mix, utf8
 
-# Links kept for words seen before; past this many, the memory is emptied.
+# Links kept for words seen before; past this many, callers empty the memory.
 _REMEMBERED = 1 << 22
 _ENCODED_TOGETHER = 10_000
 _SPACES = [*range(0x09, 0x0E), *range(0x1C, 0x21)]
@@ -138,8 +138,23 @@ def align(words: list[bytes], a: Encoded, b: Encoded) -> Words:
     return Words(sizes.astype(np.int64), pairs, np.frombuffer("".join(text).encode(), np.uint8))
 
 
+class Growing:
+    """An array that grows at its end, in place as long as there is room."""
+
+    def __init__(self, empty: np.ndarray):
+        self.held, self.size = empty, 0
+
+    def extend(self, more: np.ndarray) -> None:
+        if (needed := self.size + len(more)) > len(self.held):
+            wider = np.empty((max(needed, 2 * len(self.held)), *self.held.shape[1:]), self.held.dtype)
+            wider[: self.size] = self.held[: self.size]
+            self.held = wider
+        self.held[self.size : needed] = more
+        self.size = needed
+
+
 class Aligner:
-    """Aligns texts, each distinct word once."""
+    """Aligns texts, each distinct word once until :meth:`forget`."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
         self.first, self.second = ByteLevelTokens(tokenizer_json), PieceTokens(model)
@@ -153,7 +168,15 @@ class Aligner:
 
     def forget(self) -> None:
         self.known, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.words = Words(np.zeros((0, 6), np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8))
+        self.memory = [Growing(a) for a in (np.zeros((0, 6), np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8))]
+
+    @property
+    def words(self) -> Words:
+        return Words(*(part.held[: part.size] for part in self.memory))
+
+    @property
+    def full(self) -> bool:
+        return self.memory[1].size > _REMEMBERED
 
     def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where words begin, with the white space before them."""
@@ -172,17 +195,16 @@ class Aligner:
         start = self.starts(data, offsets)
         end = np.append(start[1:], len(data))[: len(start)]
         hashes, where, which = np.unique(self.scan.hashes(data, start, end), return_index=True, return_inverse=True)
-        if len(self.words.pairs) > _REMEMBERED:
-            self.forget()
-        new = where[~np.isin(hashes, self.known, assume_unique=True)]
-        raw, parts = data.tobytes(), [self.words]
+        place = np.searchsorted(self.known, hashes)
+        unseen = np.append(self.known, np.uint64(0))[place] != hashes
+        unseen[place == len(self.known)] = True
+        new, raw = where[unseen], data.tobytes()
         for k in range(0, len(new), _ENCODED_TOGETHER):
             words = [raw[a:b] for a, b in zip(start[new[k : k + _ENCODED_TOGETHER]].tolist(), end[new[k : k + _ENCODED_TOGETHER]].tolist(), strict=True)]
-            parts.append(align(words, self.first(words), self.second(words)))
-        known = np.concatenate((self.known, hashes[~np.isin(hashes, self.known, assume_unique=True)]))
-        order = np.argsort(known, kind="stable")
-        self.at = np.concatenate((self.at, len(self.at) + np.arange(len(new))))[order]
-        self.known, self.words = known[order], Words(*map(np.concatenate, zip(*parts, strict=True)))
+            for part, more in zip(self.memory, align(words, self.first(words), self.second(words)), strict=True):
+                part.extend(more)
+        self.at = np.insert(self.at, place[unseen], len(self.at) + np.arange(len(new)))
+        self.known = np.insert(self.known, place[unseen], hashes[unseen])
         return self.at[np.searchsorted(self.known, hashes)][which], np.searchsorted(start, offsets)
 
 
@@ -198,16 +220,25 @@ def _settled(words: Words, which: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 
 def pair_counts(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
     """How often each pair of ids, ``a`` and ``b``, is linked in all texts."""
+    def linked(words: Words, seen: np.ndarray) -> pa.RecordBatch:
+        pairs, at = np.unique(words.pairs, return_inverse=True)
+        n = np.bincount(at, np.repeat(seen, words.sizes[:, 3]), len(pairs)).astype(np.int64)
+        return pa.record_batch({"a": pairs[n > 0] >> 32, "b": pairs[n > 0] & 0xFFFFFFFF, "n": n[n > 0]})
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(tokenizer_json, model)
+        # Words are counted as long as they are remembered, then their links at once.
+        aligner, seen = Aligner(tokenizer_json, model), np.zeros(0, np.int64)
         for batch in blocks(batches, "text"):
+            if aligner.full:
+                yield linked(aligner.words, seen)
+                aligner.forget()
+                seen = np.zeros(0, np.int64)
             which, cuts = aligner(batch.column("text"))
-            words = aligner.words
-            valid = np.repeat(_settled(words, which, cuts), np.diff(cuts))
-            seen = np.bincount(which[valid], minlength=len(words.sizes))
-            pairs, at = np.unique(words.pairs, return_inverse=True)
-            n = np.bincount(at, np.repeat(seen, words.sizes[:, 3]), len(pairs)).astype(np.int64)
-            yield pa.record_batch({"a": pairs[n > 0] >> 32, "b": pairs[n > 0] & 0xFFFFFFFF, "n": n[n > 0]})
+            valid = np.repeat(_settled(aligner.words, which, cuts), np.diff(cuts))
+            now = np.bincount(which[valid], minlength=len(aligner.words.sizes))
+            now[: len(seen)] += seen
+            seen = now
+        yield linked(aligner.words, seen)
 
     return docs.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
@@ -239,6 +270,8 @@ def align_tokens(spark: SparkSession, docs: DataFrame, tokenizer_json: str, mode
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, (pair, value) = Aligner(tokenizer_json, model), shared.value
         for batch in blocks(batches, "text", 1 << 20):
+            if aligner.full:
+                aligner.forget()
             which, cuts = aligner(batch.column("text"))
             words, valid = aligner.words, _settled(aligner.words, which, cuts)
             own, which = np.unique(which, return_inverse=True)
