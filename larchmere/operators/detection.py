@@ -223,12 +223,13 @@ def with_labels(df: DataFrame, named: bool = True) -> DataFrame:
     return df.withColumn("label", label_text("class_name" if named else None, "confidence"))
 
 
-def labelled_detections(kept: DataFrame, names: DataFrame | None) -> DataFrame:
-    """Kept boxes with ``class_name`` and ``label``, in the detection row layout."""
+def labelled_detections(kept: DataFrame, names: DataFrame | None, *also: str) -> DataFrame:
+    """Kept boxes with ``class_name`` and ``label``, in the detection row layout,
+    followed by the columns ``also``."""
     if names is None:
         named = kept.withColumn("class_name", F.lit(None).cast("string"))
-        return with_labels(named, named=False).select(*DETECTION_COLUMNS)
-    return with_labels(join_class_names(kept, names)).select(*DETECTION_COLUMNS)
+        return with_labels(named, named=False).select(*DETECTION_COLUMNS, *also)
+    return with_labels(join_class_names(kept, names)).select(*DETECTION_COLUMNS, *also)
 
 
 DETECTION_COLUMNS = (

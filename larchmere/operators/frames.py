@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
-    ArrayType, FloatType, IntegerType, LongType, StructField, StructType,
+    ArrayType, FloatType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 # The functions here run in Python workers. Pickling them by value ships their
@@ -119,10 +119,11 @@ def _as_layers(layers) -> list | None:
 def score_images(
     images: DataFrame, load_model: ModelLoader, size: tuple[int, int] = INPUT_SIZE,
     scale: float = 1 / 255, mean: tuple[float, float, float] = (0.0, 0.0, 0.0), swap_rb: bool = True,
+    with_origin: bool = False,
 ) -> DataFrame:
     """Preprocesses and scores decoded frames in one Python pass (the tensor
-    never goes back to the JVM): ``frame_id, frame_w, frame_h, layers``.
-    Frames the model does not score give no row."""
+    never goes back to the JVM): ``frame_id, frame_w, frame_h, layers``, and the
+    file's ``origin`` if asked for. Frames the model does not score give no row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = load_model()
         for batch in batches:
@@ -138,13 +139,14 @@ def score_images(
                     ],
                 })
                 outputs = [_as_layers(x) for x in model(frames)]
-                scored = frames.drop(columns=["tensor"]).assign(layers=outputs)
+                scored = frames.drop(columns=["tensor"]).assign(layers=outputs, **{c: part[c].to_numpy() for c in origin})
                 scored = scored[scored["layers"].notna()]
                 if len(scored):
                     yield scored
 
-    cols = images.select("frame_id", "height", "width", "n_channels", "data")
-    return cols.mapInPandas(run, SCORED_SCHEMA)
+    origin = ["origin"] if with_origin else []
+    cols = images.select("frame_id", "height", "width", "n_channels", "data", *origin)
+    return cols.mapInPandas(run, StructType(SCORED_SCHEMA.fields + [StructField(c, StringType()) for c in origin]))
 
 
 def score_frames(tensors: DataFrame, load_model: ModelLoader, size: tuple[int, int] = INPUT_SIZE) -> DataFrame:

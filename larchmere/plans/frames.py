@@ -4,13 +4,15 @@ folder, preprocessing, scoring and batch detection on landed frames."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larchmere.operators import frames as frame_ops
 from larchmere.operators.frames import ModelLoader
 from larchmere.session import scratch_path
 from larchmere.sources import frames as frame_source
 from larchmere.sources.tables import read_table
-from larchmere.streaming.detection import detect_stream
+from larchmere.streaming.detection import detect, detect_stream
+from larchmere.streaming.redelivery import first_complete_files
 
 
 def invalid_frame_files(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +72,21 @@ def realtime_frame_detection(
     images = frame_source.read_frames(spark, landing, streaming=True)
     detect_stream(images, load_model, names, target, checkpoint).awaitTermination()
     return spark.read.parquet(target)
+
+
+def redelivered_frame_detection(
+    spark: SparkSession, landing: str, load_model: ModelLoader, names: DataFrame | None,
+    target: str, checkpoint: str, max_files_per_trigger: int = 200,
+) -> DataFrame:
+    """Like :func:`realtime_frame_detection`, for cameras that send frames again
+    under other paths: only a frame's first complete file is scored. Returns
+    ``frame_id, cand_idx, label`` and the ``path`` of that file below ``landing``."""
+    files = frame_source.read_files(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    images = frame_source.decode_frames(first_complete_files(files))
+    # File names come back without the host part of the folder's address.
+    folder = landing.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    found = detect(images, load_model, names, with_origin=True).select(
+        "frame_id", "cand_idx", "label", F.substring_index("origin", folder, -1).alias("path"))
+    (found.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start(target).awaitTermination())
+    return spark.read.parquet(target)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larchmere.operators import linear_model, profiling, regression
+from larchmere.operators import linear_model, neighbourhood, profiling, regression
 from larchmere.sources.housing import scan_csv_inferred
 from larchmere.sources.tables import read_table
 
@@ -118,6 +118,11 @@ def housing_value_model(spark: SparkSession, root: str, seed: int = SEED) -> Dat
     return linear_model.value_model(df, features, LABEL, "row_id", LABEL_DIVISOR, seed)
 
 
+def housing_neighbourhood_values(spark: SparkSession, root: str) -> DataFrame:
+    """Each block's value in thousands beside the mean of the blocks within 10 km."""
+    return neighbourhood.neighbourhood_values(_housing(spark, root), LABEL, divisor=LABEL_DIVISOR)
+
+
 # Reference query in DuckDB SQL over a ``housing`` view.
 HOUSING_PROFILE_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{stage}' AS stage, * FROM ({profiling.describe_sql(expr, column)})"

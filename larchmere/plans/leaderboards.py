@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larchmere.operators import charts, lookups, quality, ranking, sales
+from larchmere.operators import charts, lookups, quality, ranking, sales, successions
 from larchmere.operators.sales import DEFAULT_COUNTY, FIRST_YEAR, LAST_YEAR
 from larchmere.session import scratch_path
 from larchmere.sources import leaderboard_store as store
@@ -130,6 +130,11 @@ def district_color_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return lookups.nearest_names(district_lookup_gaps(spark, root), read_table(spark, root, "district_colors"), "district", "color")
 
 
+def district_successions(spark: SparkSession, root: str) -> DataFrame:
+    """Districts that stopped, each with those that took over from it."""
+    return successions.district_successions(_sales(spark, root))
+
+
 def sales_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Writes the quarantined rows to a side table below the shared checkpoint
     folder and returns them as read back."""

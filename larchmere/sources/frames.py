@@ -30,7 +30,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _DECODED_TOGETHER = 8
 
 
-def read_frames(
+def read_files(
     spark: SparkSession,
     uri: str,
     streaming: bool = True,
@@ -38,14 +38,11 @@ def read_frames(
     file_pattern: str | None = None,
     recursive: bool = True,
 ) -> DataFrame:
-    """Decoded images from the files at ``uri``: ``origin, height, width,
-    n_channels, data`` (pixels row by row, channels in the order blue, green,
-    red). Files are found in every subfolder (cameras nest retries and backfills
-    at any depth) when ``recursive``; ``file_pattern`` restricts their names. As
-    a stream, each new file is read once (the source remembers the paths it has
-    seen) and ``max_files_per_trigger`` bounds a micro-batch. Files that aren't
-    complete PNG images are passed over; :func:`invalid_frame_files` reports the
-    same ones."""
+    """``origin, landed, content`` of the files at ``uri``. Files are found in every
+    subfolder (cameras nest retries and backfills at any depth) when ``recursive``;
+    ``file_pattern`` restricts their names. As a stream, each new file is read once
+    (the source remembers the paths it has seen), in the order of landing, and
+    ``max_files_per_trigger`` bounds a micro-batch."""
     reader = spark.readStream.schema(_FILE_SCHEMA) if streaming else spark.read
     reader = reader.format("binaryFile")
     if recursive:
@@ -56,7 +53,16 @@ def read_frames(
         reader = reader.option("maxFileAge", "36500d")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return decode_frames(reader.load(uri).select(F.col("path").alias("origin"), "content"))
+    return reader.load(uri).select(F.col("path").alias("origin"), F.col("modificationTime").alias("landed"), "content")
+
+
+def read_frames(spark: SparkSession, uri: str, streaming: bool = True, **options) -> DataFrame:
+    """Decoded images from the files at ``uri``: ``origin, height, width,
+    n_channels, data`` (pixels row by row, channels in the order blue, green,
+    red). ``options`` are those of :func:`read_files`. Files that aren't
+    complete PNG images are passed over; :func:`invalid_frame_files` reports the
+    same ones."""
+    return decode_frames(read_files(spark, uri, streaming, **options))
 
 
 def decode_frames(files: DataFrame) -> DataFrame:

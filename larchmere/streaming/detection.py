@@ -33,17 +33,19 @@ def detect(
     threshold: float = CONFIDENCE_THRESHOLD,
     iou_threshold: float = IOU_THRESHOLD,
     size: tuple[int, int] = INPUT_SIZE,
+    with_origin: bool = False,
 ) -> DataFrame:
     """Kept, labelled detections of decoded frames (batch or stream); the frame
-    id is read from the file name."""
+    id is read from the file name. With ``with_origin`` each one names its file."""
     with_ids = images.withColumn("frame_id", frame_id_from_path("origin")).where(F.col("frame_id").isNotNull())
-    scored = score_images(with_ids, load_model, size)
+    origin = ["origin"] if with_origin else []
+    scored = score_images(with_ids, load_model, size, with_origin=with_origin)
     boxes = decoded_array(F.col("layers"), F.col("frame_w"), F.col("frame_h"), threshold)
-    kept = scored.select("frame_id", F.inline(suppressed_array(boxes, iou_threshold))).select(
+    kept = scored.select("frame_id", *origin, F.inline(suppressed_array(boxes, iou_threshold))).select(
         "frame_id", F.col("cand_idx").cast("int").alias("cand_idx"), "class_id", "confidence",
-        "left", "top", "width", "height", "right", "bottom",
+        "left", "top", "width", "height", "right", "bottom", *origin,
     )
-    return labelled_detections(kept, names)
+    return labelled_detections(kept, names, *origin)
 
 
 def detect_stream(
