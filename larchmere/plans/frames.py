@@ -14,6 +14,9 @@ from larchmere.sources.tables import read_table
 from larchmere.streaming.detection import detect, detect_stream
 from larchmere.streaming.redelivery import first_complete_files
 
+# Encoded files that are shuffled together.
+MICRO_BATCH_BYTES = 512 << 20
+
 
 def invalid_frame_files(spark: SparkSession, root: str) -> DataFrame:
     """Writes the rows of frame files that are not complete PNG images to a
@@ -76,12 +79,15 @@ def realtime_frame_detection(
 
 def redelivered_frame_detection(
     spark: SparkSession, landing: str, load_model: ModelLoader, names: DataFrame | None,
-    target: str, checkpoint: str, max_files_per_trigger: int = 200,
+    target: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Like :func:`realtime_frame_detection`, for cameras that send frames again
     under other paths: only a frame's first complete file is scored. Returns
-    ``frame_id, cand_idx, label`` and the ``path`` of that file below ``landing``."""
-    files = frame_source.read_files(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    ``frame_id, cand_idx, label`` and the ``path`` of that file below ``landing``.
+    A micro-batch takes files up to ``MICRO_BATCH_BYTES``, or ``max_files_per_trigger``
+    if given: each one visits the state of all frames, so many small ones are slow."""
+    files = frame_source.read_files(
+        spark, landing, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=MICRO_BATCH_BYTES)
     images = frame_source.decode_frames(first_complete_files(files))
     # File names come back without the host part of the folder's address.
     folder = landing.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"

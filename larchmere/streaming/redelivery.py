@@ -32,8 +32,7 @@ def first_complete_files(files: DataFrame, hours: int = REMEMBERED_HOURS) -> Dat
     that was passed on. Incomplete files are dropped before and leave no trace.
     Files have to come roughly as they landed: one that landed more than ``hours``
     before the newest file of an earlier micro-batch is passed over. A task holds
-    the files of one frame in one micro-batch, which the reader's
-    ``max_files_per_trigger`` bounds.
+    the files of one frame in one micro-batch, which the reader bounds.
     """
     remembered = hours * 3_600_000_000
 

@@ -44,3 +44,11 @@ def test_a_frame_is_scored_once(spark, workdir):
         expected |= more
         assert {(r.frame_id, r.path) for r in got} == expected and len(got) == len(expected)
     assert {(r.cand_idx, r.label) for r in got} == {(0, "0.90")}
+
+
+def test_many_small_files_are_one_micro_batch(spark, workdir):
+    image = solid_png(9, 8, 7)
+    land(workdir + "/landing", [(f"{folder}/{k:03x}.png", image, hours) for folder, hours in (("cam", 0), ("again", 1)) for k in range(150)])
+    got = redelivered_frame_detection(spark, workdir + "/landing", one_box_model, None, workdir + "/out", workdir + "/ckpt").collect()
+    assert sorted(r.path for r in got) == [f"cam/{k:03x}.png" for k in range(150)]
+    assert [name for name in os.listdir(workdir + "/ckpt/sources/0") if name.isdigit()] == ["0"]
