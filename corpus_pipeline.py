@@ -33,9 +33,10 @@ def _text_hash() -> Column:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the least id.
-    Of rows with one id and text, one stays."""
+    Of rows with one id and text, one stays. Texts without words are copies of
+    nothing, so their rows all stay."""
     rows = docs.withColumn("_place", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _text_hash().alias("hash")))
-    groups = near_duplicates(spark, rows.select("_place", "text"), key="_place").groupBy("_place").agg(
+    groups = near_duplicates(spark, rows.select("_place", "text"), key="_place").where("n_shingles > 0").groupBy("_place").agg(
         F.count("*").alias("copies"), F.first("component_id").alias("least"))
     single = rows.join(groups.where("copies > 1 OR least != _place").select("_place"), "_place", "left_anti")
     repeated = rows.join(groups.where("copies > 1 AND least = _place").select("_place"), "_place").dropDuplicates(["_place"])
