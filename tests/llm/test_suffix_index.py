@@ -76,3 +76,14 @@ def test_each_byte_is_kept_or_removed(spark, sf):
     out = remove_repeated_bytes(spark, docs)
     assert out.count() == docs.count()
     assert out.where(F.col("n_bytes") != F.col("n_removed") + F.length("kept")).count() == 0
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    rows = [(k, f"line {k} " + "the same sixty bytes stand in every one of these short texts") for k in range(50)]
+    remove_repeated_bytes(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert shuffled() <= before
