@@ -106,6 +106,15 @@ def test_passages_of_lines_that_stand_in_various_earlier_documents(spark):
     assert (12, 11, 0, 54, 30, 84) in [tuple(r) for r in found.collect()]
 
 
+def test_edited_passages_whose_every_part_stands_earlier_elsewhere(spark):
+    passage = _words(70, 40)
+    edited = [*passage[:35], "changed", *passage[36:]]
+    rows = [(k, _words(20, 2200 + k) + passage[8 * k : 8 * k + 20] + _words(20, 2300 + k)) for k in range(8)]
+    rows += [(20, _words(15, 41) + passage + _words(9, 42)), (21, _words(30, 43) + edited), (22, edited[:30] + _words(40, 44))]
+    found = repeated_passages(spark, spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(21, 20, 30, 100, 15, 85)]
+
+
 def test_neighbouring_lines_of_different_documents_are_no_passage(spark):
     lines = [_words(22, 400 + k) for k in range(3)]
     rows = [(k, _words(20, 500 + k) + line + _words(20, 600 + k)) for k, line in enumerate(lines)] + [(9, sum(lines, []))]
