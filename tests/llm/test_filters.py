@@ -1,9 +1,13 @@
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from larchmere.llm.fingerprints import compare_versions
 from larchmere.llm.licenses import LICENSES, WORDINGS, scan_licenses, signature_rules
-from larchmere.llm.toxicity import score_toxicity, train_toxicity
+from larchmere.llm.toxicity import fit, score_toxicity, train_toxicity
 from larchmere.llm.url_filter import UrlRule, build_cascade, in_cascade, judge_urls
 
 
@@ -113,6 +117,20 @@ def test_toxicity_on_made_up_insults(spark, docs, no_docs):
     assert score_toxicity(docs, untrained).where("score < 0.5").count() == docs.count()
 
 
+def test_fitting_holds_few_ngrams_at_a_time():
+    # Made-up texts of random letters: 4 MB, hardly an n-gram of which tells anything.
+    letters = np.random.default_rng(3).integers(97, 123, (400, 10_000), np.uint8)
+    toxic = np.arange(len(letters)) % 4 == 0
+    texts = pa.array([row.tobytes().decode() + " you nincompoop" * int(t) for row, t in zip(letters, toxic, strict=True)])
+    tracemalloc.start()
+    try:
+        model = fit(texts, toxic, steps=5)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+    assert np.count_nonzero(model.weights) >= 10
+
+
 def test_fingerprints_recover_what_differs(spark, docs):
     text = ". ".join(f"sentence number {i} of this text" for i in range(200))
     rows = [(text, text), (text, text.replace("number 7 ", "number 8 ")), (text, "nothing of it"), (None, ""), ("", "x")]
