@@ -2,10 +2,11 @@ import random
 import re
 
 from corpus_pipeline import drop_near_duplicates
+from larchmere.llm import passages
 from larchmere.llm.decontamination import find_contamination
 from larchmere.llm.linking import components, repeated_values
 from larchmere.llm.near_duplicates import near_duplicates
-from larchmere.llm.passages import chain, cut_passages, repeated_passages
+from larchmere.llm.passages import chain, cut_passages, further_matches, repeated_passages, seed_pairs
 
 
 def _words(n, seed):
@@ -115,6 +116,19 @@ def test_edited_passages_whose_every_part_stands_earlier_elsewhere(spark):
     assert [tuple(r) for r in found.collect()] == [(21, 20, 30, 100, 15, 85)]
 
 
+def test_only_seeds_of_sought_pairs_are_paired_in_earlier_documents(spark, monkeypatch):
+    # Made-up seeds: document 1 says a line five times, then the one that follows it in document 5.
+    line, other, between = 11, 12, 13
+    earlier = [(line, 1, 10 * k) for k in range(5)] + [(between, 1, 10 * k + 7) for k in range(5)] + [(other, 1, 60)]
+    later = [(line, 5, 0), (other, 5, 30)]
+    seeds = spark.createDataFrame(earlier + later + [(between, k, 40 * k) for k in range(2, 5)], "seed long, key long, position long")
+    paired = []
+    monkeypatch.setattr(passages, "seed_pairs", lambda rows, *rest: paired.append(rows) or seed_pairs(rows, *rest))
+    found = further_matches(spark, seeds, seeds.where("key = 5"), spark.createDataFrame([], "key long, start long, end long"), 50)
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [(5, 1, 0, 10), (5, 1, 0, 20), (5, 1, 0, 30), (5, 1, 30, 60)]
+    assert {r.seed for r in paired[1].collect()} == {line, other}
+
+
 def test_neighbouring_lines_of_different_documents_are_no_passage(spark):
     lines = [_words(22, 400 + k) for k in range(3)]
     rows = [(k, _words(20, 500 + k) + line + _words(20, 600 + k)) for k, line in enumerate(lines)] + [(9, sum(lines, []))]
