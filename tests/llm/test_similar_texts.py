@@ -2,10 +2,11 @@ import random
 import re
 
 from corpus_pipeline import drop_near_duplicates
+from larchmere.llm import near_duplicates as near_copies
 from larchmere.llm import passages
 from larchmere.llm.decontamination import find_contamination
 from larchmere.llm.linking import components, repeated_values
-from larchmere.llm.near_duplicates import near_duplicates
+from larchmere.llm.near_duplicates import first_meetings, near_duplicates, plausible
 from larchmere.llm.passages import chain, cut_passages, further_matches, repeated_passages, seed_pairs
 
 
@@ -59,6 +60,27 @@ def test_short_texts_that_differ_at_the_end_link_without_a_common_leader(spark):
     assert got == {i: i - (i % 3 == 1) for i in range(180)}
 
 
+def test_copies_edited_too_much_to_link_are_not_all_paired(spark, monkeypatch):
+    # Seven other words in each copy leave any two of them 71 % alike.
+    words, rows = _words(380, 4000), []
+    for k in range(12):
+        own = list(words)
+        for place in [*range(5 + 5 * k, 360, 60), 377]:
+            own[place] = f"own{k}x{place}"
+        rows.append((k, " ".join(own)))
+    paired = []
+    monkeypatch.setattr(near_copies, "plausible", lambda pairs, *rest: paired.append(pairs.count()) or plausible(pairs, *rest))
+    got = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k for k in range(12)}
+    assert len(paired) == 2 and paired[1] < 6
+
+
+def test_sets_meet_once_where_the_same_sets_hold_several_shingles(spark):
+    rows = [(s, k, 100, s, k) for s in (1, 2, 3) for k in (7, 8)] + [(4, k, 100, 4, k) for k in (7, 8, 9)] + [(5, k, 100, 5, 7) for k in (7, 10)]
+    table = spark.createDataFrame(rows, "shingle long, set_id long, n long, position long, part long")
+    assert {(r.shingle, r.set_id) for r in first_meetings(table).collect()} == {(1, 7), (1, 8), (4, 7), (4, 8), (4, 9)}
+
+
 def test_one_copy_stays_whatever_its_id(spark):
     one, two, three = (" ".join(_words(40, 3000 + k)) for k in range(3))
     rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three), (3, ""), (3, "")]
